@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only behind a checked size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``small`` with a broadcast hint if it holds at most ``max_rows`` rows.
+
+    The row count is measured (one cheap job over the small side only); above
+    the bound the side is returned unhinted, so the planner shuffles both sides
+    and adaptive execution may still split skewed partitions.
+    """
+    rows = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if rows <= max_rows else small
