@@ -65,14 +65,18 @@ def triage_report(triaged: DataFrame) -> DataFrame:
     return triaged.select("response_id", "request_id", "status", "reason", F.col("entries").cast("int").alias("entries"))
 
 
-def explode_accepted(triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone") -> DataFrame:
-    """One row per time entry of each accepted response, measures by name, UTC dates."""
-    arrays = accepted(triaged).select(
+def accepted_arrays(triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone") -> DataFrame:
+    """Accepted responses reduced to their time axis and one ``array<double>`` per measure."""
+    return accepted(triaged).select(
         *id_cols,
         F.col(zone_col).alias("_zone"),
         P.time_strings().alias("_times"),
         *[P.measure_array(m).alias(f"_a_{m}") for m in MEASURES],
     )
+
+
+def explode_arrays(arrays: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """One row per time entry: 0-based ``hour_index``, UTC ``date`` and the measures by name."""
     exploded = arrays.select(
         *id_cols, "_zone", *[f"_a_{m}" for m in MEASURES], F.posexplode("_times").alias("hour_index", "_time")
     )
@@ -84,6 +88,11 @@ def explode_accepted(triaged: DataFrame, id_cols: Sequence[str], zone_col: str =
     )
 
 
+def explode_accepted(triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone") -> DataFrame:
+    """One row per time entry of each accepted response, measures by name, UTC dates."""
+    return explode_arrays(accepted_arrays(triaged, id_cols, zone_col), id_cols)
+
+
 def decode_json_hourly(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Every accepted JSON response as hourly rows, whatever kind of request it answers."""
     triaged = triage(with_requests(responses, requests, ["hourly", "timezone"]))

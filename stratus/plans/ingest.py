@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import decode
+from stratus.schemas import MEASURES
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -17,23 +18,40 @@ def _positional_value(m: str) -> str:
     return f"CASE WHEN {_POS.format(m=m)} > 0 THEN (CASE WHEN isnan({v}) THEN NULL ELSE {v} END) END AS {m}"
 
 
-# Reference SQL (DuckDB) for the positional decode: every decodable block, one row per step.
-POSITIONAL_STEPS_SQL = f"""
+
+def _positional_sql(select_keys: str, measures: list[str], where: str = "true", latest_only: bool = False) -> str:
+    chosen = (
+        "SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY block_id DESC) AS rn FROM ok) "
+        "WHERE rn = 1"
+        if latest_only
+        else "SELECT * FROM ok"
+    )
+    return f"""
 WITH b AS (
-  SELECT p.*, q.hourly,
+  SELECT p.*, q.hourly, q.location_id,
          CASE WHEN p.time_end > p.time_start AND p.interval_seconds > 0
               THEN CAST(ceil((p.time_end - p.time_start) / p.interval_seconds) AS BIGINT) ELSE 0 END AS n
   FROM positional_blocks p JOIN fetch_requests q ON q.request_id = p.request_id
+  WHERE {where}
 ), ok AS (
   SELECT * FROM b
   WHERE len(variables) = len(hourly)
     AND coalesce(list_bool_and(list_transform(variables, lambda a: a IS NOT NULL AND len(a) = n)), true)
-)
-SELECT block_id, CAST(i AS INTEGER) AS hour_index, to_timestamp(time_start + i * interval_seconds) AS date,
-       {", ".join(_positional_value(m) for m in decode.POSITIONAL_MEASURES)}
-FROM ok, range(n) AS r(i)
+), chosen AS ({chosen})
+SELECT {select_keys}, CAST(i AS INTEGER) AS hour_index, to_timestamp(time_start + i * interval_seconds) AS date,
+       {", ".join(_positional_value(m) for m in measures)}
+FROM chosen, range(n) AS r(i)
 """
 
+
+# Reference SQL (DuckDB): every decodable block, one row per step.
+POSITIONAL_STEPS_SQL = _positional_sql("block_id", decode.POSITIONAL_MEASURES)
+
+# Reference SQL (DuckDB): rows of the latest valid block of each hourly backfill request.
+POSITIONAL_BACKFILL_SQL = _positional_sql(
+    "request_id, location_id", MEASURES, "q.temporal_resolution IS NULL", latest_only=True
+)
+
 BLOCK_METADATA_SQL = """
 SELECT block_id, request_id, latitude, longitude,
        CASE WHEN isnan(elevation) THEN NULL ELSE elevation END AS elevation,

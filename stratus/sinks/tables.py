@@ -56,3 +56,58 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions present in ``df``; other partitions stay as they are."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly remote) file system of the session."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+class VersionedTable:
+    """A table whose content is switched between immutable versions.
+
+    Each write goes to a fresh ``v-<id>`` folder; a one-line pointer names
+    the current version.  A rewrite therefore never overwrites the folder it
+    reads from, and readers see either the old or the new version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/_current"
+
+    def current(self) -> str | None:
+        if not path_exists(self.spark, self._pointer):
+            return None
+        row = self.spark.read.text(self._pointer).first()
+        return f"{self.root}/{row[0]}" if row else None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no current version under {self.root}")
+        return read_back(self.spark, version, schema)
+
+    def write(self, df: DataFrame) -> str:
+        import uuid
+
+        name = f"v-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
+        self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer)
+        return f"{self.root}/{name}"
