@@ -355,7 +355,7 @@ def _month_key(ts: str = "date") -> Column:
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Store the fact partitioned by UTC month so merges rewrite only touched months."""
-    replace_table(fact.select(*FACT_COLUMNS, _month_key()), path, [FACT_PARTITION])
+    replace_table(fact.select(*FACT_COLUMNS, _month_key()).repartition(FACT_PARTITION, "location_id"), path, [FACT_PARTITION])
 
 
 def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw: DataFrame, codes: DataFrame, work: str) -> None:
@@ -376,12 +376,12 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
     touched = bounded_broadcast(new_fact.select(FACT_PARTITION).distinct())
     stored = read_back(spark, fact_path).join(touched, FACT_PARTITION, "left_semi")
     kept = stored.join(new_fact.select("location_id", "date"), ["location_id", "date"], "left_anti")
-    merged = kept.unionByName(new_fact)
+    merged = kept.unionByName(new_fact).repartition(FACT_PARTITION, "location_id")
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
     replace_table(merged, side, [FACT_PARTITION])
     merged_back = read_back(spark, side)
     overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
-    month_mart = marts.dm_monthly_weather(merged_back).select(*MART_COLUMNS, _month_key("date_month"))
+    month_mart = marts.dm_monthly_weather(merged_back).select(*MART_COLUMNS, _month_key("date_month")).repartition(FACT_PARTITION)
     overwrite_partitions(month_mart, mart_path, [FACT_PARTITION])
 
 
@@ -402,7 +402,9 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
     old = raw.filter(F.col("ingest_seq") <= watermark)
     write_fact(code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path)
     replace_table(
-        marts.dm_monthly_weather(read_back(spark, fact_path)).select(*MART_COLUMNS, _month_key("date_month")),
+        marts.dm_monthly_weather(read_back(spark, fact_path))
+        .select(*MART_COLUMNS, _month_key("date_month"))
+        .repartition(FACT_PARTITION),
         mart_path,
         [FACT_PARTITION],
     )
