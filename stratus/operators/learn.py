@@ -16,6 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def temperature_forecast(staged: DataFrame, cutoff: date | str) -> DataFrame:
     train = feats.filter(F.col("day") < F.lit(c))
     test = feats.filter(F.col("day") >= F.lit(c))
     assembler = VectorAssembler(inputCols=["prev1", "prev2", "week", "doy_sin", "doy_cos", "level"], outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(labelCol="actual", regParam=0.0)]).fit(train)
+    model = fit_on(Pipeline(stages=[assembler, LinearRegression(labelCol="actual", regParam=0.0)]), train)
     return model.transform(test).select("location_id", "day", F.col("prediction").alias("predicted"), "actual")
 
 
@@ -85,6 +86,18 @@ def code_training_rows(staged: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.dropna(subset=feats).select("location_id", "date", "weather_code", *feats)
 
 
+def fit_on(pipeline: Pipeline, train: DataFrame):
+    """Fit with the training rows persisted (memory, spilling to disk) for the optimiser's passes.
+
+    Persisted blocks are recomputed from lineage if an executor is lost.
+    """
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 def holdout(df: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
     """Deterministic train/test split by a hash of (location_id, date)."""
     bucket = F.pmod(F.xxhash64("location_id", "date"), F.lit(1000))
@@ -103,10 +116,10 @@ def weather_code_classifier(staged: DataFrame, codes: DataFrame, trees: int = 20
     rows = code_training_rows(staged, codes).withColumn("code_label", F.col("weather_code").cast("int").cast("string"))
     train, test = holdout(rows)
     feats = ["temperature", "rain", "snowfall", "humidity", "precipitation"]
-    indexer = StringIndexer(inputCol="code_label", outputCol="label", handleInvalid="keep").fit(train)
+    indexer = StringIndexer(inputCol="code_label", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc").fit(train)
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=7)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    model = Pipeline(stages=[indexer, VectorAssembler(inputCols=feats, outputCol="features"), forest, to_code]).fit(train)
+    model = fit_on(Pipeline(stages=[indexer, VectorAssembler(inputCols=feats, outputCol="features"), forest, to_code]), train)
     scored = model.transform(test)
     return scored.select(
         "location_id",
@@ -148,13 +161,16 @@ def rain_nowcast(staged: DataFrame) -> DataFrame:
     rows = nowcast_rows(staged)
     train, test = holdout(rows)
     feats = ["rain_now", "precip_now", "humidity_now", "temperature_now", "rain_prev", "humidity_change", "wet_code"]
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=feats, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=50),
-        ]
-    ).fit(train)
+    model = fit_on(
+        Pipeline(
+            stages=[
+                VectorAssembler(inputCols=feats, outputCol="raw_features"),
+                StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
+                LogisticRegression(labelCol="label", featuresCol="features", maxIter=25),
+            ]
+        ),
+        train,
+    )
     return model.transform(test).select(
         "location_id",
         "date",

@@ -24,6 +24,7 @@ from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
     VersionedTable,
     append_rows,
+    cluster_for_partitioned_write,
     create_empty,
     overwrite_partitions,
     path_exists,
@@ -353,9 +354,23 @@ def _month_key(ts: str = "date") -> Column:
     return F.date_format(ts, "yyyy-MM").alias(FACT_PARTITION)
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
-    """Store the fact partitioned by UTC month so merges rewrite only touched months."""
-    replace_table(fact.select(*FACT_COLUMNS, _month_key()).repartition(FACT_PARTITION, "location_id"), path, [FACT_PARTITION])
+def _clustered(df: DataFrame) -> DataFrame:
+    """Cluster by (month, location bucket) before a month-partitioned write."""
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(FACT_PARTITION).alias("months")).first()
+    return cluster_for_partitioned_write(df, FACT_PARTITION, "location_id", stats["rows"], stats["months"] or 1)
+
+
+def write_fact(spark: SparkSession, fact: DataFrame, path: str, work: str) -> None:
+    """Store the fact partitioned by UTC month so merges rewrite only touched months.
+
+    The rows land once unpartitioned (cutting the lineage back to the raw
+    scan and giving exact sizes), then are clustered and written by month.
+    """
+    import uuid
+
+    side = f"{work}/fact-{uuid.uuid4().hex[:8]}"
+    replace_table(fact.select(*FACT_COLUMNS, _month_key()), side)
+    replace_table(_clustered(read_back(spark, side)), path, [FACT_PARTITION])
 
 
 def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw: DataFrame, codes: DataFrame, work: str) -> None:
@@ -376,10 +391,10 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
     touched = bounded_broadcast(new_fact.select(FACT_PARTITION).distinct())
     stored = read_back(spark, fact_path).join(touched, FACT_PARTITION, "left_semi")
     kept = stored.join(new_fact.select("location_id", "date"), ["location_id", "date"], "left_anti")
-    merged = kept.unionByName(new_fact).repartition(FACT_PARTITION, "location_id")
+    merged = kept.unionByName(new_fact)
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
-    replace_table(merged, side, [FACT_PARTITION])
-    merged_back = read_back(spark, side)
+    replace_table(merged, side)
+    merged_back = _clustered(read_back(spark, side))
     overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
     month_mart = marts.dm_monthly_weather(merged_back).select(*MART_COLUMNS, _month_key("date_month")).repartition(FACT_PARTITION)
     overwrite_partitions(month_mart, mart_path, [FACT_PARTITION])
@@ -400,7 +415,7 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
         watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
     fact_path, mart_path = f"{wh}/fact_weather_data", f"{wh}/dm_monthly_weather"
     old = raw.filter(F.col("ingest_seq") <= watermark)
-    write_fact(code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path)
+    write_fact(spark, code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path, f"{wh}/work")
     replace_table(
         marts.dm_monthly_weather(read_back(spark, fact_path))
         .select(*MART_COLUMNS, _month_key("date_month"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -111,3 +112,22 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
         self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer)
         return f"{self.root}/{name}"
+
+
+# Target rows per written file of a partitioned table (about 100-200 MB of Parquet for these rows).
+ROWS_PER_FILE = 4_000_000
+
+
+def cluster_for_partitioned_write(
+    df: DataFrame, partition_col: str, spread_col: str, rows: int, partitions: int, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Shuffle rows so each task writes few partition folders, with bounded file sizes.
+
+    Rows go to tasks by (partition value, bucket of ``spread_col``).  The
+    bucket count is sized so one partition value spreads over enough tasks to
+    keep files near ``rows_per_file`` rows: one bucket for a small table, many
+    when a single month holds a large share of the data.
+    """
+    buckets = max(1, -(-rows // max(1, partitions * rows_per_file)))
+    bucket = F.pmod(F.xxhash64(spread_col), F.lit(buckets))
+    return df.repartition(F.col(partition_col), bucket)

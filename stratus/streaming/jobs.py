@@ -17,7 +17,7 @@ from stratus.operators import decode, marts, staging
 from stratus.plans.loads import daily_rows, _raw_rows, DECODED_COLUMNS
 from stratus.schemas import MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import overwrite_partitions, path_exists, read_back, replace_table
+from stratus.sinks.tables import cluster_for_partitioned_write, overwrite_partitions, path_exists, read_back, replace_table
 from stratus.sources import tables
 from stratus.streaming.sources import stream_table
 
@@ -98,13 +98,14 @@ def merge_latest_hours(spark: SparkSession, batch: DataFrame, store: str, mart:
         candidates = stored.unionByName(latest)
     else:
         candidates = latest
-    # Cluster by (month, location) so each task writes few month folders,
-    # while a month of many locations still spreads over many tasks.
-    merged = staging.dedup_latest(candidates).repartition(MONTH, "location_id")
+    merged = staging.dedup_latest(candidates)
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
-    replace_table(merged, side, [MONTH])
+    replace_table(merged, side)
     merged = read_back(spark, side)
-    overwrite_partitions(merged, store, [MONTH])
+    stats = merged.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(MONTH).alias("months")).first()
+    overwrite_partitions(
+        cluster_for_partitioned_write(merged, MONTH, "location_id", stats["rows"], stats["months"] or 1), store, [MONTH]
+    )
     month_mart = (
         marts.dm_monthly_weather(staging.project_staging(merged.drop(MONTH)))
         .select(*MART_COLUMNS, F.date_format("date_month", "yyyy-MM").alias(MONTH))
