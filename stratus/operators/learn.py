@@ -66,7 +66,8 @@ def temperature_forecast(staged: DataFrame, cutoff: date | str) -> DataFrame:
     evaluation day (on or after ``cutoff``) whose previous day has a mean.
     """
     c = as_date(cutoff)
-    daily = daily_means(staged)
+    # One row per location-day (a few thousand per location); reused by the fit and the forecast.
+    daily = daily_means(staged).persist(StorageLevel.MEMORY_AND_DISK)
     feats = forecast_features(daily)
     train = feats.filter(F.col("day") < F.lit(c))
     level = bounded_broadcast(train.groupBy("location_id").agg(F.avg("actual").alias("level")))
@@ -205,7 +206,8 @@ def location_climate_clusters(staged: DataFrame, locations: DataFrame, k: int =
     ``k`` is capped at the number of profiled locations.  Columns:
     location_id, name, cluster, annual_mean_temperature, annual_precipitation.
     """
-    profiles = climate_profiles(staged)
+    # One small row per location; kept in memory for the scaler and k-means passes.
+    profiles = climate_profiles(staged).persist(StorageLevel.MEMORY_AND_DISK)
     n = profiles.count()
     feats = [f"t{m:02d}" for m in range(1, 13)] + [f"p{m:02d}" for m in range(1, 13)]
     pipeline = Pipeline(

@@ -93,11 +93,19 @@ def duplicate_report(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     NaN equal to NaN.  Per measure that is: smallest and largest value differ
     (Spark orders NaN above every number and treats NaN = NaN), or the group
     mixes null and non-null values.
+
+    Rows are shuffled once on (location_id, date); the per-load and per-hour
+    aggregates both run on that partitioning, so counting distinct loads
+    needs no second exchange.
     """
-    aggs = [F.count(F.lit(1)).alias("copies"), F.countDistinct("ingest_seq").alias("loads")]
+    per_load_aggs = [F.count(F.lit(1)).alias("_copies")]
+    for m in measures:
+        per_load_aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}"), F.count(m).alias(f"_n_{m}")]
+    per_load = raw.repartition("location_id", "date").groupBy("location_id", "date", "ingest_seq").agg(*per_load_aggs)
+    aggs = [F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("loads")]
     for m in measures:
-        aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}"), F.count(m).alias(f"_n_{m}")]
-    grouped = raw.groupBy("location_id", "date").agg(*aggs).filter(F.col("copies") >= 2)
+        aggs += [F.min(f"_min_{m}").alias(f"_min_{m}"), F.max(f"_max_{m}").alias(f"_max_{m}"), F.sum(f"_n_{m}").alias(f"_n_{m}")]
+    grouped = per_load.groupBy("location_id", "date").agg(*aggs).filter(F.col("copies") >= 2)
     differs = [
         (~F.col(f"_min_{m}").eqNullSafe(F.col(f"_max_{m}")))
         | ((F.col(f"_n_{m}") > 0) & (F.col(f"_n_{m}") < F.col("copies")))
