@@ -146,14 +146,32 @@ def rejects_counts(responses: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def run_rejects_monitor(spark: SparkSession, responses: DataFrame, requests: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Running counts kept in the checkpointed state store; each batch rewrites the small result table."""
+def run_rejects_monitor(
+    spark: SparkSession,
+    responses: DataFrame,
+    requests: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int = 8,
+):
+    """Running counts kept in the checkpointed state store; each batch rewrites the small result table.
+
+    The state (one row per landing day and outcome) is small, so the query
+    is started with ``state_partitions`` shuffle partitions; a stateful query
+    keeps that number in its checkpoint for its whole life.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         replace_table(batch, target)
 
     counts = rejects_counts(responses, requests)
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def streaming_rejects_monitor(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
