@@ -42,6 +42,8 @@ JOBS = {
     "temperature_trend": reports.temperature_trend,
     "approx_temperature_quantiles": reports.approx_temperature_quantiles,
     "approx_locations_reporting": reports.approx_locations_reporting,
+    "degree_days": reports.degree_days,
+    "dry_spells": reports.dry_spells,
     # request planning
     "plan_requests": requests.plan_requests,
     "daily_requests": requests.daily_requests,

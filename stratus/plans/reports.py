@@ -123,6 +123,31 @@ FROM ({STAGING_SQL}) GROUP BY 1 HAVING count(*) >= 2
 """
 
 
+DEGREE_DAYS_SQL = f"""
+WITH d AS (
+  SELECT location_id, {utc_day('date')} AS day, avg(temperature) AS m FROM ({STAGING_SQL}) GROUP BY 1, 2
+)
+SELECT location_id, timezone('UTC', date_trunc('month', CAST(day AS TIMESTAMP))) AS date_month,
+       sum(greatest(18.0 - m, 0.0)) AS heating_degree_days,
+       sum(greatest(m - 18.0, 0.0)) AS cooling_degree_days,
+       count(*) AS days
+FROM d GROUP BY 1, 2
+"""
+
+DRY_SPELLS_SQL = f"""
+WITH d AS (
+  SELECT location_id, {utc_day('date')} AS day, sum(precipitation) AS total, count(precipitation) AS measured
+  FROM ({STAGING_SQL}) GROUP BY 1, 2
+), dry AS (
+  SELECT location_id, day,
+         day - CAST(row_number() OVER (PARTITION BY location_id ORDER BY day) AS INTEGER) AS grp
+  FROM d WHERE measured > 0 AND total = 0
+)
+SELECT location_id, min(day) AS start_day, max(day) AS end_day, count(*) AS days
+FROM dry GROUP BY location_id, grp HAVING count(*) >= 7
+"""
+
+
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return staging.stg_weather_data(tables.observations(spark, folder))
@@ -197,3 +222,11 @@ def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_locations_reporting(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return analytics.approx_locations_reporting(tables.observations(spark, folder))
+
+
+def degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.degree_days(_staged(spark, folder))
+
+
+def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.dry_spells(_staged(spark, folder))
