@@ -94,14 +94,15 @@ def duplicate_report(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     (Spark orders NaN above every number and treats NaN = NaN), or the group
     mixes null and non-null values.
 
-    Rows are shuffled once on (location_id, date); the per-load and per-hour
-    aggregates both run on that partitioning, so counting distinct loads
-    needs no second exchange.
+    Copies are first collapsed per (location, hour, load) with map-side
+    partial aggregation, so even a group of copies holding a large share of
+    all rows leaves each task as one row; the per-hour aggregate then runs on
+    those few rows.
     """
     per_load_aggs = [F.count(F.lit(1)).alias("_copies")]
     for m in measures:
         per_load_aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}"), F.count(m).alias(f"_n_{m}")]
-    per_load = raw.repartition("location_id", "date").groupBy("location_id", "date", "ingest_seq").agg(*per_load_aggs)
+    per_load = raw.groupBy("location_id", "date", "ingest_seq").agg(*per_load_aggs)
     aggs = [F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("loads")]
     for m in measures:
         aggs += [F.min(f"_min_{m}").alias(f"_min_{m}"), F.max(f"_max_{m}").alias(f"_max_{m}"), F.sum(f"_n_{m}").alias(f"_n_{m}")]
