@@ -164,8 +164,11 @@ def trend_yearly(spark: SparkSession, folder: str) -> DataFrame:
 def filter_date_range(
     spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
-    """Fact rows of the dashboard window.  The range filter sits above the
-    dedup window, so only the date bound reaches the scan."""
+    """Fact rows of the dashboard window.
+
+    ``date`` is a partition key of the dedup window, so Catalyst pushes the
+    range below the window into the Parquet scan, where row groups outside
+    the window are skipped."""
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
     fact = code_ops.fact_weather_data(_staged(spark, folder), codes)
     return marts.filter_date_range(fact, start, end)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import requests as request_ops
 from stratus.plans import reports, requests
-from tests.oracle import assert_same
+from tests.oracle import assert_same, plan_text
 
 CASES = [
     (reports.trend_monthly, reports.MONTHLY_TREND_SQL, 1e-9),
@@ -84,3 +84,8 @@ def test_plan_requests_edges(spark):
     assert request_ops.plan_requests(locs, "2024-01-10", "2024-01-01", 4).count() == 0
     daily = request_ops.daily_requests(locs, "2025-03-01").collect()
     assert [(r.location_id, str(r.start_date), str(r.end_date)) for r in daily] == [(1, "2025-02-27", "2025-02-27")]
+
+
+def test_date_range_reaches_the_scan(spark, sf001):
+    pushed = plan_text(reports.filter_date_range(spark, sf001)).split("PushedFilters: ")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(date,2020-01-01" in pushed and "LessThan(date,2021-01-01" in pushed
