@@ -76,7 +76,7 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> str:
     return warehouse.rstrip("/") if warehouse else new_run_dir(spark, job)
 
 
-def _raw_rows(decoded: DataFrame) -> DataFrame:
+def raw_rows(decoded: DataFrame) -> DataFrame:
     return decoded.select(*RAW_COLUMNS)
 
 
@@ -110,7 +110,7 @@ def backfill_positional(spark: SparkSession, folder: str, warehouse: str | None
     replace_table(rejects, f"{wh}/block_rejects")
     replace_table(rows, f"{wh}/loads/positional")
     loaded = read_back(spark, f"{wh}/loads/positional")
-    replace_table(_raw_rows(loaded), f"{wh}/observations")
+    replace_table(raw_rows(loaded), f"{wh}/observations")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
@@ -223,7 +223,7 @@ def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None
     replace_table(rejects, f"{wh}/rejects")
     replace_table(rows, f"{wh}/loads/json")
     loaded = read_back(spark, f"{wh}/loads/json")
-    replace_table(_raw_rows(loaded), f"{wh}/observations")
+    replace_table(raw_rows(loaded), f"{wh}/observations")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
@@ -281,7 +281,7 @@ def ingest_day(
     landed = read_back(spark, landing)
     if not path_exists(spark, raw_path):
         create_empty(spark, RAW_SCHEMA, raw_path)
-    append_rows(_raw_rows(landed), RAW_SCHEMA, raw_path)
+    append_rows(raw_rows(landed), RAW_SCHEMA, raw_path)
     return landed
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import decode, marts, staging
-from stratus.plans.loads import daily_rows, _raw_rows, DECODED_COLUMNS
-from stratus.schemas import MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from stratus.plans.loads import DECODED_COLUMNS, daily_rows, raw_rows
+from stratus.schemas import MART_COLUMNS, RAW_COLUMNS
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import cluster_for_partitioned_write, overwrite_partitions, path_exists, read_back, replace_table
 from stratus.sources import tables
@@ -54,7 +54,7 @@ def run_daily_ingest_stream(
         rows, rejects = daily_rows(batch, requests, None)
         replace_table(rows, f"{target}/loads/batch_id={batch_id}")
         landed = read_back(spark, f"{target}/loads/batch_id={batch_id}")
-        replace_table(_raw_rows(landed), f"{target}/observations/batch_id={batch_id}")
+        replace_table(raw_rows(landed), f"{target}/observations/batch_id={batch_id}")
         replace_table(rejects, f"{target}/rejects/batch_id={batch_id}")
 
     return _run(responses.writeStream.foreachBatch(each_batch), checkpoint, available_now)
