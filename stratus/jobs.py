@@ -44,6 +44,7 @@ JOBS = {
     "approx_locations_reporting": reports.approx_locations_reporting,
     "degree_days": reports.degree_days,
     "dry_spells": reports.dry_spells,
+    "climate_indices": reports.climate_indices,
     # request planning
     "plan_requests": requests.plan_requests,
     "daily_requests": requests.daily_requests,

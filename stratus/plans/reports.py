@@ -148,6 +148,23 @@ FROM dry GROUP BY location_id, grp HAVING count(*) >= 7
 """
 
 
+CLIMATE_INDICES_SQL = f"""
+WITH d AS (
+  SELECT location_id, {utc_day('date')} AS day, min(temperature) AS tmin, max(temperature) AS tmax,
+         sum(precipitation) AS precip
+  FROM ({STAGING_SQL}) GROUP BY 1, 2
+)
+SELECT location_id, CAST(year(day) AS INTEGER) AS year, count(*) AS days,
+       count(*) FILTER (WHERE tmin < 0) AS frost_days,
+       count(*) FILTER (WHERE tmax < 0) AS ice_days,
+       count(*) FILTER (WHERE tmax > 25) AS summer_days,
+       count(*) FILTER (WHERE tmin > 20) AS tropical_nights,
+       count(*) FILTER (WHERE precip >= 1) AS wet_days,
+       max(precip) AS max_daily_precipitation
+FROM d GROUP BY 1, 2
+"""
+
+
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return staging.stg_weather_data(tables.observations(spark, folder))
@@ -233,3 +250,7 @@ def degree_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.dry_spells(_staged(spark, folder))
+
+
+def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.climate_indices(_staged(spark, folder))

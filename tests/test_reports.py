@@ -23,6 +23,7 @@ CASES = [
     (reports.temperature_trend, reports.TEMPERATURE_TREND_SQL, 1e-6),
     (reports.degree_days, reports.DEGREE_DAYS_SQL, 1e-9),
     (reports.dry_spells, reports.DRY_SPELLS_SQL, 1e-9),
+    (reports.climate_indices, reports.CLIMATE_INDICES_SQL, 1e-9),
     (requests.plan_requests, requests.BACKFILL_PLAN_SQL, 1e-9),
     (requests.daily_requests, requests.DAILY_REQUESTS_SQL, 1e-9),
     (requests.refetch_gap_requests, requests.GAP_REFETCH_SQL, 1e-9),
