@@ -29,6 +29,7 @@ from stratus.sinks.tables import (
     overwrite_partitions,
     path_exists,
     read_back,
+    remove_own_folder,
     replace_table,
 )
 from stratus.sources import tables
@@ -371,6 +372,7 @@ def write_fact(spark: SparkSession, fact: DataFrame, path: str, work: str) -> No
     side = f"{work}/fact-{uuid.uuid4().hex[:8]}"
     replace_table(fact.select(*FACT_COLUMNS, _month_key()), side)
     replace_table(_clustered(read_back(spark, side)), path, [FACT_PARTITION])
+    remove_own_folder(spark, side)
 
 
 def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw: DataFrame, codes: DataFrame, work: str) -> None:
@@ -398,6 +400,8 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
     overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
     month_mart = marts.dm_monthly_weather(merged_back).select(*MART_COLUMNS, _month_key("date_month")).repartition(FACT_PARTITION)
     overwrite_partitions(month_mart, mart_path, [FACT_PARTITION])
+    remove_own_folder(spark, new_side)
+    remove_own_folder(spark, side)
 
 
 def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None, warehouse: str | None = None) -> DataFrame:

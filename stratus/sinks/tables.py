@@ -131,3 +131,12 @@ def cluster_for_partitioned_write(
     buckets = max(1, -(-rows // max(1, partitions * rows_per_file)))
     bucket = F.pmod(F.xxhash64(spread_col), F.lit(buckets))
     return df.repartition(F.col(partition_col), bucket)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a side folder this process created earlier in the same run (never an input path)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path):
+        fs.delete(hadoop_path, True)

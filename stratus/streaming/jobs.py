@@ -17,7 +17,14 @@ from stratus.operators import decode, marts, staging
 from stratus.plans.loads import DECODED_COLUMNS, daily_rows, raw_rows
 from stratus.schemas import MART_COLUMNS, RAW_COLUMNS
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import cluster_for_partitioned_write, overwrite_partitions, path_exists, read_back, replace_table
+from stratus.sinks.tables import (
+    cluster_for_partitioned_write,
+    overwrite_partitions,
+    path_exists,
+    read_back,
+    remove_own_folder,
+    replace_table,
+)
 from stratus.sources import tables
 from stratus.streaming.sources import stream_table
 
@@ -112,6 +119,8 @@ def merge_latest_hours(spark: SparkSession, batch: DataFrame, store: str, mart:
         .repartition(MONTH)
     )
     overwrite_partitions(month_mart, mart, [MONTH])
+    remove_own_folder(spark, side_new)
+    remove_own_folder(spark, side)
 
 
 def run_monthly_mart_stream(spark: SparkSession, raw_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
