@@ -124,7 +124,25 @@ def test_daily_update_matches_mart_over_appended_rows(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_outlier_cleanup_and_upsert(spark, request, folder_fixture):
+def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     folder = request.getfixturevalue(folder_fixture)
     assert_same(loads.outlier_cleanup(spark, folder), folder, loads.OUTLIER_FREE_ROWS_SQL)
-    assert_same(loads.upsert_fact(spark, folder), folder, FACT_SQL)
+    wh = str(tmp_path / "wh")
+    merged = loads.upsert_fact(spark, folder, warehouse=wh)
+    assert_same(merged, folder, FACT_SQL)
+    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
+    # merging the same newer loads again changes neither table
+    from pyspark.sql import functions as F
+
+    from stratus.operators import codes as code_ops
+    from stratus.sources import tables
+
+    raw = tables.observations(spark, folder)
+    watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
+    codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
+    loads.merge_into_fact(
+        spark, f"{wh}/fact_weather_data", f"{wh}/dm_monthly_weather",
+        raw.filter(F.col("ingest_seq") > watermark), codes, f"{wh}/work",
+    )
+    assert_same(spark.read.parquet(f"{wh}/fact_weather_data").drop("month"), folder, FACT_SQL)
+    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
