@@ -78,3 +78,25 @@ def test_rejects_monitor_counts(spark, odd, tmp_path):
         key = (landed[rid], reason or "ok")
         want[key] = want.get(key, 0) + 1
     assert {(r.landed_day, r.outcome): r.responses for r in got.collect()} == want
+
+
+def test_rejects_monitor_survives_restart(spark, odd, tmp_path):
+    landing, staged = tmp_path / "landing", tmp_path / "staged"
+    files = _split(f"{odd}/api_responses.parquet", staged, 3, "response_id")
+    landing.mkdir()
+    root = str(tmp_path / "monitor")
+    requests = spark.read.parquet(f"{odd}/fetch_requests.parquet")
+    for batch in (files[:1], files[1:]):
+        for f in batch:
+            f.rename(landing / f.name)
+        jobs.run_rejects_monitor(
+            spark, stream_files(spark, str(landing), "api_responses", 1), requests, f"{root}/counts", f"{root}/_checkpoint"
+        )
+    got = {(r.landed_day, r.outcome): r.responses for r in spark.read.parquet(f"{root}/counts").collect()}
+    con = duckdb.connect()
+    landed = dict(con.execute(f"SELECT response_id, CAST(timezone('UTC', landed_at) AS DATE) FROM '{odd}/api_responses.parquet'").fetchall())
+    want = {}
+    for rid, (req, status, reason, entries) in brute.triage_table(odd).items():
+        key = (landed[rid], reason or "ok")
+        want[key] = want.get(key, 0) + 1
+    assert got == want
