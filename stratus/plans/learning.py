@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import learn, staging
-from stratus.session import use_utc
+from stratus.operators import learn
+from stratus.plans.common import staged_rows
 from stratus.sources import tables
 
 # Forecasts are evaluated from this day on; earlier days train the model.
@@ -15,8 +15,7 @@ FORECAST_CUTOFF = date(2023, 1, 1)
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return staging.stg_weather_data(tables.observations(spark, folder))
+    return staged_rows(spark, folder)
 
 
 def temperature_forecast(spark: SparkSession, folder: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:

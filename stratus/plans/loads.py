@@ -417,7 +417,7 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
     if watermark is None:
         watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
-    fact_path, mart_path = f"{wh}/fact_weather_data", f"{wh}/dm_monthly_weather"
+    fact_path, mart_path = f"{wh}/fact_weather_data.parquet", f"{wh}/dm_monthly_weather.parquet"
     old = raw.filter(F.col("ingest_seq") <= watermark)
     write_fact(spark, code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path, f"{wh}/work")
     replace_table(

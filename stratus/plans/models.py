@@ -84,9 +84,9 @@ def build_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehous
     staged = staging.stg_weather_data(raw)
     staged.createOrReplaceTempView("stg_weather_data")
     paths = {
-        "dim_weather_codes": f"{warehouse}/dim_weather_codes",
-        "fact_weather_data": f"{warehouse}/fact_weather_data",
-        "dm_monthly_weather": f"{warehouse}/dm_monthly_weather",
+        "dim_weather_codes": f"{warehouse}/dim_weather_codes.parquet",
+        "fact_weather_data": f"{warehouse}/fact_weather_data.parquet",
+        "dm_monthly_weather": f"{warehouse}/dm_monthly_weather.parquet",
     }
     dim = code_ops.dim_weather_codes(codes)
     replace_table(dim, paths["dim_weather_codes"])

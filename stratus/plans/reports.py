@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import analytics, marts, staging
+from stratus.operators import analytics, marts
 from stratus.operators import codes as code_ops
 from stratus.plans.sqltext import FACT_SQL, STAGING_SQL, utc_day, utc_trunc
+from stratus.plans.common import staged_rows
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -166,8 +167,7 @@ FROM d GROUP BY 1, 2
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
-    return staging.stg_weather_data(tables.observations(spark, folder))
+    return staged_rows(spark, folder)
 
 
 def trend_monthly(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,7 +130,7 @@ def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     wh = str(tmp_path / "wh")
     merged = loads.upsert_fact(spark, folder, warehouse=wh)
     assert_same(merged, folder, FACT_SQL)
-    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
+    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather.parquet").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
     # merging the same newer loads again changes neither table
     from pyspark.sql import functions as F
 
@@ -141,8 +141,8 @@ def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
     loads.merge_into_fact(
-        spark, f"{wh}/fact_weather_data", f"{wh}/dm_monthly_weather",
+        spark, f"{wh}/fact_weather_data.parquet", f"{wh}/dm_monthly_weather.parquet",
         raw.filter(F.col("ingest_seq") > watermark), codes, f"{wh}/work",
     )
-    assert_same(spark.read.parquet(f"{wh}/fact_weather_data").drop("month"), folder, FACT_SQL)
-    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
+    assert_same(spark.read.parquet(f"{wh}/fact_weather_data.parquet").drop("month"), folder, FACT_SQL)
+    assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather.parquet").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)

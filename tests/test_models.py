@@ -111,3 +111,15 @@ def test_staging_plan_pushes_filters_and_prunes(spark, sf001):
     assert "WindowGroupLimit" in plan  # top-1 per hour before the shuffle
     assert plan.count("+- Exchange") == 2  # one for the dedup, one for the mart
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_reports_read_a_stored_fact(spark, sf001, tmp_path):
+    from stratus.plans import reports
+
+    warehouse = str(tmp_path / "warehouse")
+    models.build_models(
+        spark, spark.read.parquet(f"{sf001}/observations.parquet"), spark.read.parquet(f"{sf001}/condition_codes.parquet"), warehouse
+    )
+    plan = plan_text(reports.trend_monthly(spark, warehouse))
+    assert "fact_weather_data.parquet" in plan and "Window" not in plan
+    assert_same(reports.trend_monthly(spark, warehouse), sf001, reports.MONTHLY_TREND_SQL)
