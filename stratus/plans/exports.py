@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,10 +122,14 @@ def notebook_export_csv(spark: SparkSession, folder: str, target: str | None = N
 
 def load_csv_lines(spark: SparkSession, lines: DataFrame, target: str, rejects: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Create the target from its schema, then append accepted lines in files of at most ``chunk_rows`` rows."""
-    parsed = csv_lines.parse_export_lines(lines)
-    create_empty(spark, LOADED_SCHEMA, target)
-    append_rows(csv_lines.accepted_lines(parsed), LOADED_SCHEMA, target, max_records_per_file=chunk_rows)
-    replace_table(csv_lines.rejected_lines(parsed), rejects)
+    # Parsed once, kept (memory, then disk) for the two writes; lost blocks are recomputed.
+    parsed = csv_lines.parse_export_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        create_empty(spark, LOADED_SCHEMA, target)
+        append_rows(csv_lines.accepted_lines(parsed), LOADED_SCHEMA, target, max_records_per_file=chunk_rows)
+        replace_table(csv_lines.rejected_lines(parsed), rejects)
+    finally:
+        parsed.unpersist()
     return read_back(spark, target, LOADED_SCHEMA)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -228,18 +229,20 @@ def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
-def daily_rows(
-    responses: DataFrame, requests: DataFrame, run_date: date | str | None, floor: int | None = None, first_micros: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of every accepted response of one run date (all run dates when ``None``), and rejects.
+def daily_triage(responses: DataFrame, requests: DataFrame, run_date: date | str | None) -> DataFrame:
+    """Triaged responses of one run date's requests (all run dates when ``None``)."""
+    daily = requests.filter(F.col("run_date").isNotNull())
+    if run_date is not None:
+        daily = daily.filter(F.col("run_date") == F.lit(date.fromisoformat(str(run_date))))
+    return decode.triage(decode.with_requests(responses, daily, ["hourly", "timezone", "location_id"]))
+
+
+def split_triaged(triaged: DataFrame, floor: int | None = None, first_micros: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Hourly rows of the accepted responses (stamped per response) and the rejected responses.
 
     Nothing is deduplicated: a retried request landed twice yields both
     responses' rows, with different load stamps.
     """
-    daily = requests.filter(F.col("run_date").isNotNull())
-    if run_date is not None:
-        daily = daily.filter(F.col("run_date") == F.lit(date.fromisoformat(str(run_date))))
-    triaged = decode.triage(decode.with_requests(responses, daily, ["hourly", "timezone", "location_id"]))
     rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
     stamped = triaged.withColumn(
         "ingest_seq", landing_seq(F.col("landed_at"), F.col("response_id"), floor, first_micros)
@@ -248,6 +251,13 @@ def daily_rows(
     return rows, rejects
 
 
+def daily_rows(
+    responses: DataFrame, requests: DataFrame, run_date: date | str | None, floor: int | None = None, first_micros: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of every accepted response of one run date (all run dates when ``None``), and rejects."""
+    return split_triaged(daily_triage(responses, requests, run_date), floor, first_micros)
+
+
 def latest_run_date(requests: DataFrame) -> date:
     return requests.agg(F.max("run_date")).first()[0]
 
@@ -275,10 +285,16 @@ def ingest_day(
             .agg(F.min(F.unix_micros("landed_at")))
             .first()[0]
         )
-    rows, rejects = daily_rows(responses, requests, run_date, floor, first or 0)
-    append_rows(rejects, REJECT_SCHEMA, rejects_path)
-    landing = f"{loads_path}/run_date={run_date}"
-    replace_table(rows, landing)
+    # The day's triaged responses feed both the rejects and the rows; they are
+    # kept (memory, then disk) so each payload is parsed once.
+    triaged = daily_triage(responses, requests, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = split_triaged(triaged, floor, first or 0)
+        append_rows(rejects, REJECT_SCHEMA, rejects_path)
+        landing = f"{loads_path}/run_date={run_date}"
+        replace_table(rows, landing)
+    finally:
+        triaged.unpersist()
     landed = read_back(spark, landing)
     if not path_exists(spark, raw_path):
         create_empty(spark, RAW_SCHEMA, raw_path)

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import decode, marts, staging
-from stratus.plans.loads import DECODED_COLUMNS, daily_rows, raw_rows
+from stratus.plans.loads import DECODED_COLUMNS, daily_triage, raw_rows, split_triaged
 from stratus.schemas import MART_COLUMNS, RAW_COLUMNS
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
@@ -58,11 +59,15 @@ def run_daily_ingest_stream(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = daily_rows(batch, requests, None)
-        replace_table(rows, f"{target}/loads/batch_id={batch_id}")
+        triaged = daily_triage(batch, requests, None).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows, rejects = split_triaged(triaged)
+            replace_table(rows, f"{target}/loads/batch_id={batch_id}")
+            replace_table(rejects, f"{target}/rejects/batch_id={batch_id}")
+        finally:
+            triaged.unpersist()
         landed = read_back(spark, f"{target}/loads/batch_id={batch_id}")
         replace_table(raw_rows(landed), f"{target}/observations/batch_id={batch_id}")
-        replace_table(rejects, f"{target}/rejects/batch_id={batch_id}")
 
     return _run(responses.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
