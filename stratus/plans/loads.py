@@ -85,14 +85,21 @@ def raw_rows(decoded: DataFrame) -> DataFrame:
 # --- positional backfill -----------------------------------------------------------------
 
 
-def positional_backfill_rows(blocks: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def checked_backfill_blocks(blocks: DataFrame, requests: DataFrame) -> DataFrame:
+    """Blocks of hourly backfill requests, checked against their request's variable list."""
+    hourly_requests = requests.filter(F.col("temporal_resolution").isNull())
+    return decode.check_blocks(blocks, hourly_requests, ["hourly", "location_id"])
+
+
+def positional_backfill_rows(
+    blocks: DataFrame, requests: DataFrame, checked: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Decoded rows and block rejects of the hourly backfill requests.
 
     Of a request's valid blocks only the highest ``block_id`` counts; the
     block id is also the load stamp of its rows.
     """
-    hourly_requests = requests.filter(F.col("temporal_resolution").isNull())
-    checked = decode.check_blocks(blocks, hourly_requests, ["hourly", "location_id"])
+    checked = checked if checked is not None else checked_backfill_blocks(blocks, requests)
     rejects = checked.filter(F.col("problem").isNotNull()).select(
         "block_id", "request_id", F.col("problem").alias("reason")
     )
@@ -108,9 +115,15 @@ def backfill_positional(spark: SparkSession, folder: str, warehouse: str | None
     """Decode positional blocks of hourly backfills and replace the raw table with their rows."""
     use_utc(spark)
     wh = _warehouse(spark, "backfill_positional", warehouse)
-    rows, rejects = positional_backfill_rows(tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder))
-    replace_table(rejects, f"{wh}/block_rejects")
-    replace_table(rows, f"{wh}/loads/positional")
+    blocks, requests = tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder)
+    # Checked once and kept (memory, then disk) for the rejects and the rows.
+    checked = checked_backfill_blocks(blocks, requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = positional_backfill_rows(blocks, requests, checked)
+        replace_table(rejects, f"{wh}/block_rejects")
+        replace_table(rows, f"{wh}/loads/positional")
+    finally:
+        checked.unpersist()
     loaded = read_back(spark, f"{wh}/loads/positional")
     replace_table(raw_rows(loaded), f"{wh}/observations")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
@@ -201,11 +214,17 @@ def backfill_resume(spark: SparkSession, folder: str, target: str | None = None)
 # --- JSON backfill and daily ingest ------------------------------------------------------
 
 
-def json_backfill_rows(responses: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of the latest accepted response per backfill request, and the rejected responses."""
+def backfill_triage(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Triaged responses of backfill requests (no run date, hourly resolution)."""
     backfills = requests.filter(F.col("run_date").isNull() & F.col("temporal_resolution").isNull())
-    landed = decode.with_requests(responses, backfills, ["hourly", "timezone", "location_id"])
-    triaged = decode.triage(landed)
+    return decode.triage(decode.with_requests(responses, backfills, ["hourly", "timezone", "location_id"]))
+
+
+def json_backfill_rows(
+    responses: DataFrame, requests: DataFrame, triaged: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of the latest accepted response per backfill request, and the rejected responses."""
+    triaged = triaged if triaged is not None else backfill_triage(responses, requests)
     rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
     arrays = decode.accepted_arrays(
         triaged.withColumn("ingest_seq", landing_seq(F.col("landed_at"), F.col("response_id"))),
@@ -221,9 +240,15 @@ def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None
     """Decode JSON responses of backfill requests and replace the raw table with their rows."""
     use_utc(spark)
     wh = _warehouse(spark, "backfill_json", warehouse)
-    rows, rejects = json_backfill_rows(tables.api_responses(spark, folder), tables.fetch_requests(spark, folder))
-    replace_table(rejects, f"{wh}/rejects")
-    replace_table(rows, f"{wh}/loads/json")
+    responses, requests = tables.api_responses(spark, folder), tables.fetch_requests(spark, folder)
+    # Triaged once and kept (memory, then disk) for the rejects and the rows.
+    triaged = backfill_triage(responses, requests).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejects = json_backfill_rows(responses, requests, triaged)
+        replace_table(rejects, f"{wh}/rejects")
+        replace_table(rows, f"{wh}/loads/json")
+    finally:
+        triaged.unpersist()
     loaded = read_back(spark, f"{wh}/loads/json")
     replace_table(raw_rows(loaded), f"{wh}/observations")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
