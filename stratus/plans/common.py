@@ -4,16 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from datetime import date
+
+from stratus.functions.columns import as_date
+from stratus.operators import codes as code_ops
 from stratus.operators import staging
-from stratus.schemas import STAGING_COLUMNS
+from stratus.plans.fact_store import stored_fact
+from stratus.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from stratus.session import use_utc
-from stratus.sinks.tables import path_exists, read_back
+from stratus.sinks.tables import path_exists
 from stratus.sources import tables
 
 FACT_TABLE = "fact_weather_data"
 
 
-def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+def _months(start: date | str | None, end: date | str | None) -> tuple[str | None, str | None]:
+    fmt = "%Y-%m"
+    return (as_date(start).strftime(fmt) if start else None, as_date(end).strftime(fmt) if end else None)
+
+
+def fact_rows(spark: SparkSession, folder: str, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
+    """Fact rows for reports: a stored fact (months outside ``[start, end]`` pruned) or built on the fly."""
+    use_utc(spark)
+    fact_path = tables.table_path(folder, FACT_TABLE)
+    if path_exists(spark, fact_path):
+        return stored_fact(spark, fact_path, *_months(start, end))
+    codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
+    return code_ops.fact_weather_data(staging.stg_weather_data(tables.observations(spark, folder)), codes).select(*FACT_COLUMNS)
+
+
+def staged_rows(spark: SparkSession, folder: str, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Staged hourly rows for reports.
 
     When the folder holds a stored fact table (as written by the model
@@ -24,5 +44,5 @@ def staged_rows(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     fact_path = tables.table_path(folder, FACT_TABLE)
     if path_exists(spark, fact_path):
-        return read_back(spark, fact_path).select(*STAGING_COLUMNS)
+        return stored_fact(spark, fact_path, *_months(start, end)).select(*STAGING_COLUMNS)
     return staging.stg_weather_data(tables.observations(spark, folder))

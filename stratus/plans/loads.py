@@ -16,21 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.functions.joins import bounded_broadcast
 from stratus.operators import codes as code_ops
-from stratus.operators import decode, marts, staging
+from stratus.operators import decode, staging
+from stratus.plans.fact_store import merge_into_fact, write_fact, write_mart
 from stratus.plans.models import build_models
 from stratus.schemas import FACT_COLUMNS, MART_COLUMNS, MEASURES, RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
     VersionedTable,
     append_rows,
-    cluster_for_partitioned_write,
     create_empty,
-    overwrite_partitions,
     path_exists,
     read_back,
-    remove_own_folder,
     replace_table,
 )
 from stratus.sources import tables
@@ -357,7 +354,7 @@ def daily_update(spark: SparkSession, folder: str, run_date: date | str | None =
     )
     raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
     paths = build_models(spark, raw, tables.condition_codes(spark, folder), f"{wh}/models")
-    return read_back(spark, paths["dm_monthly_weather"])
+    return read_back(spark, paths["dm_monthly_weather"]).select(*MART_COLUMNS)
 
 
 # --- outlier cleanup ---------------------------------------------------------------------
@@ -389,62 +386,6 @@ def outlier_cleanup(spark: SparkSession, folder: str, warehouse: str | None = No
 
 # --- fact upsert -------------------------------------------------------------------------
 
-FACT_PARTITION = "month"
-
-
-def _month_key(ts: str = "date") -> Column:
-    return F.date_format(ts, "yyyy-MM").alias(FACT_PARTITION)
-
-
-def _clustered(df: DataFrame) -> DataFrame:
-    """Cluster by (month, location bucket) before a month-partitioned write."""
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(FACT_PARTITION).alias("months")).first()
-    return cluster_for_partitioned_write(df, FACT_PARTITION, "location_id", stats["rows"], stats["months"] or 1)
-
-
-def write_fact(spark: SparkSession, fact: DataFrame, path: str, work: str) -> None:
-    """Store the fact partitioned by UTC month so merges rewrite only touched months.
-
-    The rows land once unpartitioned (cutting the lineage back to the raw
-    scan and giving exact sizes), then are clustered and written by month.
-    """
-    import uuid
-
-    side = f"{work}/fact-{uuid.uuid4().hex[:8]}"
-    replace_table(fact.select(*FACT_COLUMNS, _month_key()), side)
-    replace_table(_clustered(read_back(spark, side)), path, [FACT_PARTITION])
-    remove_own_folder(spark, side)
-
-
-def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw: DataFrame, codes: DataFrame, work: str) -> None:
-    """Merge raw rows newer than everything in the fact into it, by (location_id, date).
-
-    New rows carry higher load stamps than any row behind the fact, so a
-    new valid row replaces the stored one for its hour.  Only the months that
-    new rows touch are read, rewritten (through a side folder, never over the
-    folder being read) and re-aggregated into the mart.  Merging the same
-    rows twice leaves both tables unchanged.
-    """
-    import uuid
-
-    new_fact = code_ops.fact_weather_data(staging.stg_weather_data(new_raw), codes).select(*FACT_COLUMNS, _month_key())
-    new_side = f"{work}/new-{uuid.uuid4().hex[:8]}"
-    replace_table(new_fact, new_side)
-    new_fact = read_back(spark, new_side)
-    touched = bounded_broadcast(new_fact.select(FACT_PARTITION).distinct())
-    stored = read_back(spark, fact_path).join(touched, FACT_PARTITION, "left_semi")
-    kept = stored.join(new_fact.select("location_id", "date"), ["location_id", "date"], "left_anti")
-    merged = kept.unionByName(new_fact)
-    side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
-    replace_table(merged, side)
-    merged_back = _clustered(read_back(spark, side))
-    overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
-    month_mart = marts.dm_monthly_weather(merged_back).select(*MART_COLUMNS, _month_key("date_month")).repartition(FACT_PARTITION)
-    overwrite_partitions(month_mart, mart_path, [FACT_PARTITION])
-    remove_own_folder(spark, new_side)
-    remove_own_folder(spark, side)
-
-
 def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None, warehouse: str | None = None) -> DataFrame:
     """Build the fact from loads up to ``watermark``, then merge the newer loads into it.
 
@@ -461,13 +402,7 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
     fact_path, mart_path = f"{wh}/fact_weather_data.parquet", f"{wh}/dm_monthly_weather.parquet"
     old = raw.filter(F.col("ingest_seq") <= watermark)
     write_fact(spark, code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path, f"{wh}/work")
-    replace_table(
-        marts.dm_monthly_weather(read_back(spark, fact_path))
-        .select(*MART_COLUMNS, _month_key("date_month"))
-        .repartition(FACT_PARTITION),
-        mart_path,
-        [FACT_PARTITION],
-    )
+    write_mart(spark, read_back(spark, fact_path), mart_path)
     newer = raw.filter(F.col("ingest_seq") > watermark)
     merge_into_fact(spark, fact_path, mart_path, newer, codes, f"{wh}/work")
     return read_back(spark, fact_path).select(*FACT_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import codes as code_ops
 from stratus.operators import marts, staging
+from stratus.plans.fact_store import write_fact, write_mart
 from stratus.plans.sqltext import (
     DEDUP_OBSERVATIONS_SQL,
     FACT_SQL,
@@ -76,8 +77,9 @@ def build_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehous
     """Rebuild staging (a view), code dimension, fact and mart (tables) from ``raw``.
 
     The lookup is validated first, so a repeated code stops the build before
-    any table is replaced.  The mart is aggregated from the stored fact table,
-    which also cuts the lineage back to the raw scan.  Returns table paths.
+    any table is replaced.  Fact and mart are stored partitioned by UTC month;
+    the mart is aggregated from the stored fact, which also cuts the lineage
+    back to the raw scan.  Returns table paths.
     """
     use_utc(spark)
     codes = code_ops.validate_codes(codes)
@@ -91,9 +93,9 @@ def build_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehous
     dim = code_ops.dim_weather_codes(codes)
     replace_table(dim, paths["dim_weather_codes"])
     dim_table = read_back(spark, paths["dim_weather_codes"])
-    replace_table(code_ops.fact_weather_data(spark.table("stg_weather_data"), dim_table), paths["fact_weather_data"])
-    fact = read_back(spark, paths["fact_weather_data"])
-    replace_table(marts.dm_monthly_weather(fact).select(*MART_COLUMNS), paths["dm_monthly_weather"])
+    fact = code_ops.fact_weather_data(spark.table("stg_weather_data"), dim_table)
+    write_fact(spark, fact, paths["fact_weather_data"], f"{warehouse}/_work")
+    write_mart(spark, read_back(spark, paths["fact_weather_data"]), paths["dm_monthly_weather"])
     log.info("models rebuilt under %s", warehouse)
     return paths
 
@@ -102,4 +104,4 @@ def refresh_models(spark: SparkSession, folder: str, warehouse: str | None = Non
     """Rebuild every model from the whole raw table and return the stored mart."""
     warehouse = warehouse or new_run_dir(spark, "models")
     paths = build_models(spark, tables.observations(spark, folder), tables.condition_codes(spark, folder), warehouse)
-    return read_back(spark, paths["dm_monthly_weather"])
+    return read_back(spark, paths["dm_monthly_weather"]).select(*MART_COLUMNS)

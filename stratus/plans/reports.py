@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import analytics, marts
-from stratus.operators import codes as code_ops
 from stratus.plans.sqltext import FACT_SQL, STAGING_SQL, utc_day, utc_trunc
-from stratus.plans.common import staged_rows
+from stratus.plans.common import fact_rows, staged_rows
 from stratus.session import use_utc
 from stratus.sources import tables
 
@@ -183,24 +182,23 @@ def filter_date_range(
 ) -> DataFrame:
     """Fact rows of the dashboard window.
 
-    ``date`` is a partition key of the dedup window, so Catalyst pushes the
-    range below the window into the Parquet scan, where row groups outside
-    the window are skipped."""
-    codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
-    fact = code_ops.fact_weather_data(_staged(spark, folder), codes)
-    return marts.filter_date_range(fact, start, end)
+    On a stored fact, months outside the window are pruned as partitions.
+    Built from raw, ``date`` is a partition key of the dedup window, so
+    Catalyst pushes the range below the window into the Parquet scan, where
+    row groups outside the window are skipped."""
+    return marts.filter_date_range(fact_rows(spark, folder, start, end), start, end)
 
 
 def temperature_extremes(
     spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
-    return marts.temperature_extremes(_staged(spark, folder), start, end)
+    return marts.temperature_extremes(staged_rows(spark, folder, start, end), start, end)
 
 
 def humidity_scorecard(
     spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
 ) -> DataFrame:
-    return marts.humidity_scorecard(_staged(spark, folder), start, end)
+    return marts.humidity_scorecard(staged_rows(spark, folder, start, end), start, end)
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:

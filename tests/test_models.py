@@ -123,3 +123,7 @@ def test_reports_read_a_stored_fact(spark, sf001, tmp_path):
     plan = plan_text(reports.trend_monthly(spark, warehouse))
     assert "fact_weather_data.parquet" in plan and "Window" not in plan
     assert_same(reports.trend_monthly(spark, warehouse), sf001, reports.MONTHLY_TREND_SQL)
+    in_range = reports.filter_date_range(spark, warehouse)
+    assert "PartitionFilters: [isnotnull(month" in plan_text(in_range)
+    assert_same(in_range, sf001, reports.FACT_IN_RANGE_SQL)
+    assert_same(reports.temperature_extremes(spark, warehouse), sf001, reports.TEMPERATURE_EXTREMES_IN_RANGE_SQL)
