@@ -1,9 +1,9 @@
 """The stored fact and mart: partitioned by UTC month, merged month by month.
 
 Partitioning by month lets a merge rewrite only the months new loads touch
-and lets date-range readers skip whole months.  Rows are clustered by
-(month, location bucket) before each write so a task writes few folders and
-files stay near a target size however large one month grows.
+and lets date-range readers skip whole months.  Rows are rebalanced by month
+before each write so a task writes few folders, and adaptive execution
+splits a large month into advisory-size chunks.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from stratus.operators import codes as code_ops
 from stratus.operators import marts, staging
 from stratus.schemas import FACT_COLUMNS, MART_COLUMNS
 from stratus.sinks.tables import (
-    cluster_for_partitioned_write,
     overwrite_partitions,
+    rebalanced_for_partitioned_write,
     read_back,
     remove_own_folder,
     replace_table,
@@ -34,26 +34,18 @@ def month_key(ts: str = "date") -> Column:
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Cluster by (month, location bucket) before a month-partitioned write."""
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(FACT_PARTITION).alias("months")).first()
-    return cluster_for_partitioned_write(df, FACT_PARTITION, "location_id", stats["rows"], stats["months"] or 1)
+    """Group rows by month, with adaptive splitting of large months, before a month-partitioned write."""
+    return rebalanced_for_partitioned_write(df, FACT_PARTITION)
 
 
-def write_fact(spark: SparkSession, fact: DataFrame, path: str, work: str) -> None:
-    """Store the fact partitioned by UTC month.
-
-    The rows land once unpartitioned (cutting the lineage back to the raw
-    scan and giving exact sizes), then are clustered and written by month.
-    """
-    side = f"{work}/fact-{uuid.uuid4().hex[:8]}"
-    replace_table(fact.select(*FACT_COLUMNS, month_key()), side)
-    replace_table(clustered(read_back(spark, side)), path, [FACT_PARTITION])
-    remove_own_folder(spark, side)
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Store the fact partitioned by UTC month."""
+    replace_table(clustered(fact.select(*FACT_COLUMNS, month_key())), path, [FACT_PARTITION])
 
 
 def mart_of(fact: DataFrame) -> DataFrame:
-    """Monthly mart rows of a fact, keyed by the month partition (small: one row per location-month)."""
-    return marts.dm_monthly_weather(fact).select(*MART_COLUMNS, month_key("date_month")).repartition(FACT_PARTITION)
+    """Monthly mart rows of a fact, keyed by the month partition (one row per location-month)."""
+    return clustered(marts.dm_monthly_weather(fact).select(*MART_COLUMNS, month_key("date_month")))
 
 
 def write_mart(spark: SparkSession, fact: DataFrame, path: str) -> None:

@@ -94,7 +94,7 @@ def build_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehous
     replace_table(dim, paths["dim_weather_codes"])
     dim_table = read_back(spark, paths["dim_weather_codes"])
     fact = code_ops.fact_weather_data(spark.table("stg_weather_data"), dim_table)
-    write_fact(spark, fact, paths["fact_weather_data"], f"{warehouse}/_work")
+    write_fact(fact, paths["fact_weather_data"])
     write_mart(spark, read_back(spark, paths["fact_weather_data"]), paths["dm_monthly_weather"])
     log.info("models rebuilt under %s", warehouse)
     return paths

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -114,23 +113,16 @@ class VersionedTable:
         return f"{self.root}/{name}"
 
 
-# Target rows per written file of a partitioned table (about 100-200 MB of Parquet for these rows).
-ROWS_PER_FILE = 4_000_000
+def rebalanced_for_partitioned_write(df: DataFrame, partition_col: str) -> DataFrame:
+    """Shuffle rows by partition value with adaptive rebalancing before a partitioned write.
 
-
-def cluster_for_partitioned_write(
-    df: DataFrame, partition_col: str, spread_col: str, rows: int, partitions: int, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
-    """Shuffle rows so each task writes few partition folders, with bounded file sizes.
-
-    Rows go to tasks by (partition value, bucket of ``spread_col``).  The
-    bucket count is sized so one partition value spreads over enough tasks to
-    keep files near ``rows_per_file`` rows: one bucket for a small table, many
-    when a single month holds a large share of the data.
+    Each task then writes few partition folders.  Adaptive execution splits
+    a partition value holding a large share of the rows into chunks of the
+    advisory size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) and
+    merges small ones, so file sizes stay bounded however large one value
+    grows, without a counting pass first.
     """
-    buckets = max(1, -(-rows // max(1, partitions * rows_per_file)))
-    bucket = F.pmod(F.xxhash64(spread_col), F.lit(buckets))
-    return df.repartition(F.col(partition_col), bucket)
+    return df.hint("rebalance", partition_col)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

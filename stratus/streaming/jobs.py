@@ -19,10 +19,10 @@ from stratus.plans.loads import DECODED_COLUMNS, daily_triage, raw_rows, split_t
 from stratus.schemas import MART_COLUMNS, RAW_COLUMNS
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
-    cluster_for_partitioned_write,
     overwrite_partitions,
     path_exists,
     read_back,
+    rebalanced_for_partitioned_write,
     remove_own_folder,
     replace_table,
 )
@@ -114,14 +114,11 @@ def merge_latest_hours(spark: SparkSession, batch: DataFrame, store: str, mart:
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
     replace_table(merged, side)
     merged = read_back(spark, side)
-    stats = merged.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(MONTH).alias("months")).first()
-    overwrite_partitions(
-        cluster_for_partitioned_write(merged, MONTH, "location_id", stats["rows"], stats["months"] or 1), store, [MONTH]
-    )
+    overwrite_partitions(rebalanced_for_partitioned_write(merged, MONTH), store, [MONTH])
     month_mart = (
         marts.dm_monthly_weather(staging.project_staging(merged.drop(MONTH)))
         .select(*MART_COLUMNS, F.date_format("date_month", "yyyy-MM").alias(MONTH))
-        .repartition(MONTH)
+        .hint("rebalance", MONTH)
     )
     overwrite_partitions(month_mart, mart, [MONTH])
     remove_own_folder(spark, side_new)
