@@ -337,23 +337,46 @@ def daily_ingest(spark: SparkSession, folder: str, run_date: date | str | None =
     return landed.select("response_id", "location_id", *DECODED_COLUMNS)
 
 
-def daily_update(spark: SparkSession, folder: str, run_date: date | str | None = None, warehouse: str | None = None) -> DataFrame:
-    """Daily job: append the run date's rows to raw, then rebuild staging, dimension, fact and mart.
+def daily_update(
+    spark: SparkSession,
+    folder: str,
+    run_date: date | str | None = None,
+    warehouse: str | None = None,
+    incremental: bool = False,
+) -> DataFrame:
+    """Daily job: append the run date's rows to raw, then bring staging, fact and mart up to date.
 
-    The day's load stamps start above every stamp already in raw.
+    The day's load stamps start above every stamp already in raw.  By
+    default every model is rebuilt from all raw rows.  With ``incremental``
+    the day's rows are merged into the stored month-partitioned fact instead
+    (built once from the history when the warehouse has none) and only the
+    mart months they touch are recomputed; both give the same mart.
     """
     use_utc(spark)
     wh = _warehouse(spark, "daily_update", warehouse)
     requests = tables.fetch_requests(spark, folder)
     run_date = run_date or latest_run_date(requests)
     history = tables.observations(spark, folder)
+    codes = tables.condition_codes(spark, folder)
     floor = history.agg(F.max("ingest_seq")).first()[0] or 0
-    ingest_day(
+    paths = {
+        "fact_weather_data": f"{wh}/models/fact_weather_data.parquet",
+        "dm_monthly_weather": f"{wh}/models/dm_monthly_weather.parquet",
+    }
+    if incremental and not path_exists(spark, paths["fact_weather_data"]):
+        build_models(spark, history, codes, f"{wh}/models")
+    landed = ingest_day(
         spark, tables.api_responses(spark, folder), requests, run_date,
         f"{wh}/increments", f"{wh}/rejects", f"{wh}/loads", floor=floor,
     )
-    raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
-    paths = build_models(spark, raw, tables.condition_codes(spark, folder), f"{wh}/models")
+    if incremental:
+        merge_into_fact(
+            spark, paths["fact_weather_data"], paths["dm_monthly_weather"],
+            raw_rows(landed), code_ops.validate_codes(codes), f"{wh}/work",
+        )
+    else:
+        raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
+        paths = build_models(spark, raw, codes, f"{wh}/models")
     return read_back(spark, paths["dm_monthly_weather"]).select(*MART_COLUMNS)
 
 

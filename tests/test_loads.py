@@ -146,3 +146,9 @@ def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     )
     assert_same(spark.read.parquet(f"{wh}/fact_weather_data.parquet").drop("month"), folder, FACT_SQL)
     assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather.parquet").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
+
+
+def test_incremental_daily_update_matches_full_rebuild(spark, odd, tmp_path):
+    full = loads.daily_update(spark, odd, warehouse=str(tmp_path / "full"))
+    incremental = loads.daily_update(spark, odd, warehouse=str(tmp_path / "inc"), incremental=True)
+    _compare(full.collect(), incremental.collect())
