@@ -76,7 +76,12 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> str:
 
 
 def raw_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.select(*RAW_COLUMNS)
+    """Decoded rows in the raw table's columns, sorted by location and hour within each file.
+
+    The sort is local to each task (no shuffle); it tightens the Parquet
+    row-group statistics so date-range and location filters skip row groups.
+    """
+    return decoded.select(*RAW_COLUMNS).sortWithinPartitions("location_id", "date")
 
 
 # --- positional backfill -----------------------------------------------------------------
@@ -372,7 +377,7 @@ def daily_update(
     if incremental:
         merge_into_fact(
             spark, paths["fact_weather_data"], paths["dm_monthly_weather"],
-            raw_rows(landed), code_ops.validate_codes(codes), f"{wh}/work",
+            landed.select(*RAW_COLUMNS), code_ops.validate_codes(codes), f"{wh}/work",
         )
     else:
         raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
