@@ -34,8 +34,12 @@ def month_key(ts: str = "date") -> Column:
 
 
 def clustered(df: DataFrame) -> DataFrame:
-    """Group rows by month, with adaptive splitting of large months, before a month-partitioned write."""
-    return rebalanced_for_partitioned_write(df, FACT_PARTITION)
+    """Group rows by month (large months split adaptively), ordered by location and hour in each task.
+
+    The writer needs rows ordered by month anyway; ordering by location and
+    hour inside a month tightens each file's row-group statistics.
+    """
+    return rebalanced_for_partitioned_write(df, FACT_PARTITION).sortWithinPartitions(FACT_PARTITION, "location_id", "date")
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -45,7 +49,8 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 def mart_of(fact: DataFrame) -> DataFrame:
     """Monthly mart rows of a fact, keyed by the month partition (one row per location-month)."""
-    return clustered(marts.dm_monthly_weather(fact).select(*MART_COLUMNS, month_key("date_month")))
+    mart = marts.dm_monthly_weather(fact).select(*MART_COLUMNS, month_key("date_month"))
+    return rebalanced_for_partitioned_write(mart, FACT_PARTITION).sortWithinPartitions(FACT_PARTITION, "location_id")
 
 
 def write_mart(spark: SparkSession, fact: DataFrame, path: str) -> None:
