@@ -34,10 +34,11 @@ def exact_groups(documents: DataFrame, salts: int = SALTS) -> DataFrame:
         F.unhex(F.sha2(content, 256)).alias("digest"),
         F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("salt"),
     )
-    dealt = rows.groupBy("digest", "salt").agg(F.count("*").alias("n"))
+    dealt = stored(rows.groupBy("digest", "salt").agg(F.count("*").alias("n")), "digests")
     repeated = dealt.groupBy("digest").agg(F.sum("n").alias("n")).filter("n > 1").select("digest")
-    dealt = stored(dealt.select("digest", "salt").join(repeated, "digest"), "repeated-digests")
-    copies = stored(rows.join(dealt, ["digest", "salt"]), "repeated-texts")
+    dealt = dealt.select("digest", "salt").join(repeated, "digest")
+    # Repeated digests grow with the corpus, so they are never sent to every executor.
+    copies = stored(rows.join(dealt.hint("merge"), ["digest", "salt"]), "repeated-texts")
 
     salted = copies.groupBy("digest", "salt", "content").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
