@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 #: Words handed to the tokenizer in one call.
 WORDS_PER_CALL = 5_000
 
@@ -23,6 +23,7 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words across it.
 
+    It must also keep letters and punctuation apart, as word-level tokenizers do.
     Words repeat far more often than texts, so each distinct word goes to the tokenizer once.
     """
 
@@ -52,7 +53,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins there; null is empty."""
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        # A letter ends its pre-token before a comma or full stop, so both can stand alone.
+        texts = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self._known) + len(distinct) > KNOWN_WORDS:
