@@ -97,7 +97,8 @@ def pack(
     groups = 1 + pieces.count() // GROUP_PIECES
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
     schema = f"{PIECES}, sequence_id long, offset long"
-    return pieces.select(group, "*").groupBy("group").applyInPandas(_packer(capacities, weights, rule), schema)
+    dealt = pieces.select(group, "*").repartition(groups, "group")  # small rows, long work: never merged into few tasks
+    return dealt.groupBy("group").applyInPandas(_packer(capacities, weights, rule), schema)
 
 
 def _packer(capacities: tuple, weights: tuple, rule: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
