@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 TIME_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 
+# Characters from which on ``try_parse_json`` may refuse a single string value.
+VARIANT_STRING = 19_000_000
+
 # Reasons, in the order the checks are applied.
 INVALID_JSON = "invalid_json"
 HTTP_ERROR = "http_error"
@@ -29,19 +32,23 @@ _NUMBER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'FLOAT', 'DOUBLE')"
 
 
 def parse_envelope(payload: str = "payload") -> list[Column]:
-    """Columns ``_env``, ``status``, ``_body_text``, ``_body``, ``_hourly``.
+    """The parsed envelope: ``_env``, or ``_long`` where the text is longer than VARIANT strings may be.
 
     Meant for one ``select``; later projections reference the parsed values
     instead of re-parsing the text.
     """
     env = F.expr(f"try_parse_json({payload})")
-    return [env.alias("_env")]
+    fields = "status string, body string, _broken string"
+    options = "map('maxStringLen', '2147483647', 'columnNameOfCorruptRecord', '_broken')"
+    long = F.expr(f"CASE WHEN length({payload}) > {VARIANT_STRING} THEN from_json({payload}, '{fields}', {options}) END")
+    return [env.alias("_env"), long.alias("_long")]
 
 
 def envelope_fields() -> list[Column]:
     return [
-        F.expr("try_variant_get(_env, '$.status', 'int')").alias("status"),
-        F.expr("try_variant_get(_env, '$.body', 'string')").alias("_body_text"),
+        F.expr("_env IS NOT NULL OR (_long IS NOT NULL AND _long._broken IS NULL)").alias("_readable"),
+        F.expr("coalesce(try_variant_get(_env, '$.status', 'int'), try_cast(_long.status AS int))").alias("status"),
+        F.expr("coalesce(try_variant_get(_env, '$.body', 'string'), _long.body)").alias("_body_text"),
     ]
 
 
@@ -82,7 +89,7 @@ def reason() -> Column:
     return F.expr(
         f"""
         CASE
-          WHEN _env IS NULL THEN '{INVALID_JSON}'
+          WHEN NOT _readable THEN '{INVALID_JSON}'
           WHEN status IS NULL OR status <> 200 THEN '{HTTP_ERROR}'
           WHEN _body_text IS NOT NULL AND _body IS NULL THEN '{INVALID_JSON}'
           WHEN _hourly IS NULL THEN '{MISSING_HOURLY}'
@@ -116,5 +123,8 @@ def local_to_utc(local_text: Column, zone: Column) -> Column:
     """
     wall = F.try_to_timestamp(local_text, F.lit(TIME_FORMAT))
     instant = F.to_utc_timestamp(wall, zone)
-    in_gap = F.from_utc_timestamp(instant, zone) != wall
-    return F.when(in_gap, F.to_utc_timestamp(F.date_trunc("hour", wall), zone)).otherwise(instant)
+    shown = F.from_utc_timestamp(instant, zone)
+    # In a gap the clock shows later than asked for, by the length of the gap, which ended since.
+    minutes = F.sequence(instant - (shown - wall), instant, F.expr("INTERVAL 1 MINUTE"))
+    gap_end = F.array_min(F.filter(minutes, lambda m: F.from_utc_timestamp(m, zone) >= wall))
+    return F.when(shown != wall, gap_end).otherwise(instant)

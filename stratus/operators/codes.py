@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.joins import bounded_broadcast
 from stratus.schemas import FACT_COLUMNS, STAGING_COLUMNS
 
 
@@ -48,10 +47,9 @@ def join_codes(staging: DataFrame, dim: DataFrame, keys: tuple[str, ...] = ("loc
     """Left join on ``weather_code = code`` by numeric value.
 
     ``weather_code`` stays a double: a non-integral code such as 61.5 matches
-    nothing instead of being truncated onto 61.  The dimension is broadcast
-    only when its measured size is within the bound.
+    nothing instead of being truncated onto 61.
     """
-    d = bounded_broadcast(dim.select(F.col("code").alias("_code"), F.col("description").alias("_description")))
+    d = dim.select(F.col("code").alias("_code"), F.col("description").alias("_description"))
     joined = staging.join(d, staging["weather_code"] == d["_code"].cast("double"), "left")
     base = [c for c in STAGING_COLUMNS if c != "location_id"]
     return joined.select(

@@ -39,10 +39,10 @@ def triage(responses: DataFrame) -> DataFrame:
     """
     keep = [c for c in responses.columns if c != "payload"]
     step1 = responses.select(*keep, *P.parse_envelope())
-    step2 = step1.select(*keep, "_env", *P.envelope_fields())
-    step3 = step2.select(*keep, "_env", "status", "_body_text", *P.body_fields())
-    step4 = step3.select(*keep, "_env", "status", "_body_text", "_body", *P.hourly_fields())
-    step5 = step4.select(*keep, "_env", "status", "_body_text", "_body", "_hourly", *P.array_fields())
+    step2 = step1.select(*keep, *P.envelope_fields())
+    step3 = step2.select(*keep, "_readable", "status", "_body_text", *P.body_fields())
+    step4 = step3.select(*keep, "_readable", "status", "_body_text", "_body", *P.hourly_fields())
+    step5 = step4.select(*keep, "_readable", "status", "_body_text", "_body", "_hourly", *P.array_fields())
     # ``_task`` (spark_partition_id, non-deterministic) keeps filters on
     # ``reason`` above this projection: pushed below it they would be
     # rewritten onto the raw payload and re-parse the JSON once per reference.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_date
-from stratus.functions.joins import bounded_broadcast
+from stratus.session import shared_dir
 
 
 def daily_means(staged: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def temperature_forecast(staged: DataFrame, cutoff: date | str) -> DataFrame:
     daily = daily_means(staged).persist(StorageLevel.MEMORY_AND_DISK)
     feats = forecast_features(daily)
     train = feats.filter(F.col("day") < F.lit(c))
-    level = bounded_broadcast(train.groupBy("location_id").agg(F.avg("actual").alias("level")))
+    level = train.groupBy("location_id").agg(F.avg("actual").alias("level"))
     feats = feats.join(level, "location_id", "left").withColumn("level", F.coalesce("level", "week"))
     train = feats.filter(F.col("day") < F.lit(c))
     test = feats.filter(F.col("day") >= F.lit(c))
@@ -81,7 +81,7 @@ def temperature_forecast(staged: DataFrame, cutoff: date | str) -> DataFrame:
 
 def code_training_rows(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """Staged hours with a known condition code and every measured feature present."""
-    known = bounded_broadcast(codes.select(F.col("code").cast("double").alias("weather_code")).distinct())
+    known = codes.select(F.col("code").cast("double").alias("weather_code")).distinct()
     rows = staged.join(known, "weather_code", "left_semi")
     feats = ["temperature", "rain", "snowfall", "humidity", "precipitation"]
     return rows.dropna(subset=feats).select("location_id", "date", "weather_code", *feats)
@@ -203,18 +203,18 @@ def climate_profiles(staged: DataFrame) -> DataFrame:
 def location_climate_clusters(staged: DataFrame, locations: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """k-means climate types over standardised monthly profiles, iterated to convergence.
 
-    ``k`` is capped at the number of profiled locations.  Columns:
+    Fewer locations than ``k`` give fewer clusters.  Columns:
     location_id, name, cluster, annual_mean_temperature, annual_precipitation.
     """
-    # One small row per location; kept in memory for the scaler and k-means passes.
-    profiles = climate_profiles(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    n = profiles.count()
+    # One small row per location, kept on shared storage for the scaler and k-means passes.
+    shared_dir(staged.sparkSession)
+    profiles = climate_profiles(staged).checkpoint()
     feats = [f"t{m:02d}" for m in range(1, 13)] + [f"p{m:02d}" for m in range(1, 13)]
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=feats, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=max(1, min(k, n)), seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster"),
+            KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster"),
         ]
     )
     clustered = pipeline.fit(profiles).transform(profiles)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import nan_to_null
-from stratus.functions.joins import bounded_broadcast
 from stratus.schemas import MEASURES
 
 
@@ -158,7 +157,7 @@ def gap_report(raw: DataFrame) -> DataFrame:
 
 def unknown_code_report(staged: DataFrame, codes: DataFrame) -> DataFrame:
     """Staged hours whose code is null or absent from the lookup, per code value."""
-    known = bounded_broadcast(codes.select(F.col("code").cast("double").alias("_code")).distinct())
+    known = codes.select(F.col("code").cast("double").alias("_code")).distinct()
     unknown = staged.join(known, staged["weather_code"] == known["_code"], "left_anti")
     return unknown.groupBy("weather_code").agg(
         F.count(F.lit(1)).alias("hours"), F.countDistinct("location_id").alias("locations")

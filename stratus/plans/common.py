@@ -12,37 +12,41 @@ from stratus.operators import staging
 from stratus.plans.fact_store import stored_fact
 from stratus.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from stratus.session import use_utc
-from stratus.sinks.tables import path_exists
 from stratus.sources import tables
 
-FACT_TABLE = "fact_weather_data"
-
-
 def _months(start: date | str | None, end: date | str | None) -> tuple[str | None, str | None]:
     fmt = "%Y-%m"
     return (as_date(start).strftime(fmt) if start else None, as_date(end).strftime(fmt) if end else None)
 
 
-def fact_rows(spark: SparkSession, folder: str, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
-    """Fact rows for reports: a stored fact (months outside ``[start, end]`` pruned) or built on the fly."""
+def fact_rows(
+    spark: SparkSession,
+    folder: str,
+    start: date | str | None = None,
+    end: date | str | None = None,
+    fact: str | None = None,
+) -> DataFrame:
+    """Fact rows for reports, built from the raw table.
+
+    With ``fact``, the path of a stored fact, they are read from there instead,
+    without the months outside ``[start, end]``.
+    """
     use_utc(spark)
-    fact_path = tables.table_path(folder, FACT_TABLE)
-    if path_exists(spark, fact_path):
-        return stored_fact(spark, fact_path, *_months(start, end))
+    if fact is not None:
+        return stored_fact(spark, fact, *_months(start, end))
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
     return code_ops.fact_weather_data(staging.stg_weather_data(tables.observations(spark, folder)), codes).select(*FACT_COLUMNS)
 
 
-def staged_rows(spark: SparkSession, folder: str, start: date | str | None = None, end: date | str | None = None) -> DataFrame:
-    """Staged hourly rows for reports.
-
-    When the folder holds a stored fact table (as written by the model
-    refresh, the daily update or the fact upsert), reports read its staging
-    columns: one scan of the deduplicated table instead of a dedup shuffle
-    over every raw load.  Otherwise the raw table is staged on the fly.
-    """
+def staged_rows(
+    spark: SparkSession,
+    folder: str,
+    start: date | str | None = None,
+    end: date | str | None = None,
+    fact: str | None = None,
+) -> DataFrame:
+    """Staged hourly rows for reports: the raw table staged anew, or the stored fact at ``fact``."""
     use_utc(spark)
-    fact_path = tables.table_path(folder, FACT_TABLE)
-    if path_exists(spark, fact_path):
-        return stored_fact(spark, fact_path, *_months(start, end)).select(*STAGING_COLUMNS)
+    if fact is not None:
+        return stored_fact(spark, fact, *_months(start, end)).select(*STAGING_COLUMNS)
     return staging.stg_weather_data(tables.observations(spark, folder))

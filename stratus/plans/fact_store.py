@@ -12,11 +12,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stratus.functions.joins import bounded_broadcast
 from stratus.operators import codes as code_ops
 from stratus.operators import marts, staging
-from stratus.schemas import FACT_COLUMNS, MART_COLUMNS
+from stratus.schemas import FACT_COLUMNS, FACT_SCHEMA, MART_COLUMNS, MART_SCHEMA
 from stratus.sinks.tables import (
     overwrite_partitions,
     rebalanced_for_partitioned_write,
@@ -26,6 +26,9 @@ from stratus.sinks.tables import (
 )
 
 FACT_PARTITION = "month"
+#: The stored tables as read back; declared, since a table without rows holds no file to infer from.
+STORED_FACT = T.StructType([*FACT_SCHEMA.fields, T.StructField(FACT_PARTITION, T.StringType())])
+STORED_MART = T.StructType([*MART_SCHEMA.fields, T.StructField(FACT_PARTITION, T.StringType())])
 
 
 def month_key(ts: str = "date") -> Column:
@@ -69,14 +72,14 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
     new_fact = code_ops.fact_weather_data(staging.stg_weather_data(new_raw), codes).select(*FACT_COLUMNS, month_key())
     new_side = f"{work}/new-{uuid.uuid4().hex[:8]}"
     replace_table(new_fact, new_side)
-    new_fact = read_back(spark, new_side)
-    touched = bounded_broadcast(new_fact.select(FACT_PARTITION).distinct())
-    stored = read_back(spark, fact_path).join(touched, FACT_PARTITION, "left_semi")
+    new_fact = read_back(spark, new_side, STORED_FACT)
+    touched = new_fact.select(FACT_PARTITION).distinct()
+    stored = read_back(spark, fact_path, STORED_FACT).join(touched, FACT_PARTITION, "left_semi")
     kept = stored.join(new_fact.select("location_id", "date"), ["location_id", "date"], "left_anti")
     merged = kept.unionByName(new_fact)
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
     replace_table(merged, side)
-    merged_back = clustered(read_back(spark, side))
+    merged_back = clustered(read_back(spark, side, STORED_FACT))
     overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
     overwrite_partitions(mart_of(merged_back), mart_path, [FACT_PARTITION])
     remove_own_folder(spark, new_side)
@@ -85,10 +88,14 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
 
 def stored_fact(spark: SparkSession, path: str, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
     """Read a stored fact, keeping only months in ``[first_month, last_month]`` (partition pruning)."""
-    df = read_back(spark, path)
-    if FACT_PARTITION in df.columns:
-        if first_month is not None:
-            df = df.filter(F.col(FACT_PARTITION) >= F.lit(first_month))
-        if last_month is not None:
-            df = df.filter(F.col(FACT_PARTITION) <= F.lit(last_month))
+    df = read_back(spark, path, STORED_FACT)
+    if first_month is not None:
+        df = df.filter(F.col(FACT_PARTITION) >= F.lit(first_month))
+    if last_month is not None:
+        df = df.filter(F.col(FACT_PARTITION) <= F.lit(last_month))
     return df.select(*FACT_COLUMNS)
+
+
+def stored_mart(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored monthly mart."""
+    return read_back(spark, path, STORED_MART).select(*MART_COLUMNS)

@@ -14,21 +14,21 @@ from stratus.sources import tables
 FORECAST_CUTOFF = date(2023, 1, 1)
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_rows(spark, folder)
+def _staged(spark: SparkSession, folder: str, fact: str | None) -> DataFrame:
+    return staged_rows(spark, folder, fact=fact)
 
 
-def temperature_forecast(spark: SparkSession, folder: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
-    return learn.temperature_forecast(_staged(spark, folder), cutoff)
+def temperature_forecast(spark: SparkSession, folder: str, cutoff: date = FORECAST_CUTOFF, fact: str | None = None) -> DataFrame:
+    return learn.temperature_forecast(_staged(spark, folder, fact), cutoff)
 
 
-def weather_code_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.weather_code_classifier(_staged(spark, folder), tables.condition_codes(spark, folder))
+def weather_code_classifier(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return learn.weather_code_classifier(_staged(spark, folder, fact), tables.condition_codes(spark, folder))
 
 
-def rain_nowcast(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.rain_nowcast(_staged(spark, folder))
+def rain_nowcast(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return learn.rain_nowcast(_staged(spark, folder, fact))
 
 
-def location_climate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return learn.location_climate_clusters(_staged(spark, folder), tables.locations(spark, folder))
+def location_climate_clusters(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return learn.location_climate_clusters(_staged(spark, folder, fact), tables.locations(spark, folder))

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from stratus.operators import codes as code_ops
 from stratus.operators import decode, staging
-from stratus.plans.fact_store import merge_into_fact, write_fact, write_mart
+from stratus.plans.fact_store import merge_into_fact, stored_fact, stored_mart, write_fact, write_mart
 from stratus.plans.models import build_models
-from stratus.schemas import FACT_COLUMNS, MART_COLUMNS, MEASURES, RAW_COLUMNS, RAW_SCHEMA
+from stratus.schemas import MEASURES, RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
     VersionedTable,
@@ -133,6 +133,15 @@ def backfill_positional(spark: SparkSession, folder: str, warehouse: str | None
 
 # --- resumable positional backfill -------------------------------------------------------
 
+BACKFILL_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("hour_index", T.IntegerType()),
+        T.StructField("date", T.TimestampType()),
+        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+    ]
+)
 LEDGER_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("part", T.StringType())])
 
 
@@ -153,9 +162,10 @@ def resume_positional_backfill(
     Each chunk covers a ``request_id`` range (bounds from approximate
     quantiles of the pending ids, so the range filter also reaches the Parquet
     scan) and is written to its own folder.  Only after that write succeeds
-    are the chunk's requests recorded in the ledger; a folder that no ledger
+    are the requests it holds recorded in the ledger; a folder that no ledger
     row names is ignored, so a crash mid-write neither duplicates nor loses a
-    request.  A rerun skips every request already in the ledger.
+    request.  A rerun skips every request already in the ledger and takes up
+    those whose blocks have landed since.
     ``max_chunks`` stops the run early (raising ``BackfillInterrupted``).
     """
     ledger_path = f"{target}/_ledger"
@@ -186,30 +196,27 @@ def resume_positional_backfill(
 
             part = f"part-{uuid.uuid4().hex[:12]}"
             replace_table(rows.select("request_id", "location_id", *DECODED_COLUMNS), f"{target}/{part}")
-            chunk_requests.select("request_id", F.lit(part).alias("part")).write.mode("append").parquet(ledger_path)
+            done_now = read_back(spark, f"{target}/{part}", BACKFILL_SCHEMA).select("request_id").distinct()
+            done_now.select("request_id", F.lit(part).alias("part")).write.mode("append").parquet(ledger_path)
             written += 1
     return committed_rows(spark, target)
 
 
 def committed_rows(spark: SparkSession, target: str) -> DataFrame:
     """Union of the chunk folders named in the ledger."""
+    if not path_exists(spark, f"{target}/_ledger"):
+        return spark.createDataFrame([], BACKFILL_SCHEMA)
     parts = [r["part"] for r in read_back(spark, f"{target}/_ledger", LEDGER_SCHEMA).select("part").distinct().collect()]
-    return spark.read.parquet(*[f"{target}/{p}" for p in sorted(parts)])
+    if not parts:
+        return spark.createDataFrame([], BACKFILL_SCHEMA)
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(*[f"{target}/{p}" for p in sorted(parts)])
 
 
 def backfill_resume(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Run the positional backfill, stop it after one chunk, rerun it to completion.
-
-    The rerun writes only the requests the first run did not record, and the
-    result equals an uninterrupted backfill.
-    """
+    """Run the positional backfill, or finish the one that an earlier run left in ``target``."""
     use_utc(spark)
     target = _warehouse(spark, "backfill_resume", target)
     blocks, requests = tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder)
-    try:
-        resume_positional_backfill(spark, blocks, requests, target, max_chunks=1)
-    except BackfillInterrupted:
-        log.info("backfill interrupted; resuming")
     return resume_positional_backfill(spark, blocks, requests, target)
 
 
@@ -363,7 +370,10 @@ def daily_update(
     run_date = run_date or latest_run_date(requests)
     history = tables.observations(spark, folder)
     codes = tables.condition_codes(spark, folder)
-    floor = history.agg(F.max("ingest_seq")).first()[0] or 0
+    loaded = history.select("ingest_seq")
+    if path_exists(spark, f"{wh}/increments"):  # what earlier runs have added counts too
+        loaded = loaded.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA).select("ingest_seq"))
+    floor = loaded.agg(F.max("ingest_seq")).first()[0] or 0
     paths = {
         "fact_weather_data": f"{wh}/models/fact_weather_data.parquet",
         "dm_monthly_weather": f"{wh}/models/dm_monthly_weather.parquet",
@@ -382,7 +392,7 @@ def daily_update(
     else:
         raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
         paths = build_models(spark, raw, codes, f"{wh}/models")
-    return read_back(spark, paths["dm_monthly_weather"]).select(*MART_COLUMNS)
+    return stored_mart(spark, paths["dm_monthly_weather"])
 
 
 # --- outlier cleanup ---------------------------------------------------------------------
@@ -430,7 +440,7 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
     fact_path, mart_path = f"{wh}/fact_weather_data.parquet", f"{wh}/dm_monthly_weather.parquet"
     old = raw.filter(F.col("ingest_seq") <= watermark)
     write_fact(code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path)
-    write_mart(spark, read_back(spark, fact_path), mart_path)
+    write_mart(spark, stored_fact(spark, fact_path), mart_path)
     newer = raw.filter(F.col("ingest_seq") > watermark)
     merge_into_fact(spark, fact_path, mart_path, newer, codes, f"{wh}/work")
-    return read_back(spark, fact_path).select(*FACT_COLUMNS)
+    return stored_fact(spark, fact_path)

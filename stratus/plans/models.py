@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratus.operators import codes as code_ops
 from stratus.operators import marts, staging
-from stratus.plans.fact_store import write_fact, write_mart
+from stratus.plans.fact_store import stored_fact, stored_mart, write_fact, write_mart
 from stratus.plans.sqltext import (
     DEDUP_OBSERVATIONS_SQL,
     FACT_SQL,
@@ -92,10 +92,10 @@ def build_models(spark: SparkSession, raw: DataFrame, codes: DataFrame, warehous
     }
     dim = code_ops.dim_weather_codes(codes)
     replace_table(dim, paths["dim_weather_codes"])
-    dim_table = read_back(spark, paths["dim_weather_codes"])
+    dim_table = read_back(spark, paths["dim_weather_codes"], CODE_SCHEMA)
     fact = code_ops.fact_weather_data(spark.table("stg_weather_data"), dim_table)
     write_fact(fact, paths["fact_weather_data"])
-    write_mart(spark, read_back(spark, paths["fact_weather_data"]), paths["dm_monthly_weather"])
+    write_mart(spark, stored_fact(spark, paths["fact_weather_data"]), paths["dm_monthly_weather"])
     log.info("models rebuilt under %s", warehouse)
     return paths
 
@@ -104,4 +104,4 @@ def refresh_models(spark: SparkSession, folder: str, warehouse: str | None = Non
     """Rebuild every model from the whole raw table and return the stored mart."""
     warehouse = warehouse or new_run_dir(spark, "models")
     paths = build_models(spark, tables.observations(spark, folder), tables.condition_codes(spark, folder), warehouse)
-    return read_back(spark, paths["dm_monthly_weather"]).select(*MART_COLUMNS)
+    return stored_mart(spark, paths["dm_monthly_weather"])

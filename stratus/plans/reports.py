@@ -90,11 +90,14 @@ GROUP BY 1, 2, 3, 4, 5
 """
 
 STORM_EPISODES_SQL = f"""
-WITH st AS (
+WITH s AS (
   SELECT location_id, date, weather_code,
-         CAST(floor(epoch(date) / 3600) AS BIGINT)
-           - row_number() OVER (PARTITION BY location_id ORDER BY date) AS grp
+         date - lag(date) OVER (PARTITION BY location_id ORDER BY date) = INTERVAL 1 HOUR AS follows
   FROM ({STAGING_SQL}) WHERE weather_code IN (95, 96, 99)
+), st AS (
+  SELECT location_id, date, weather_code,
+         sum(CASE WHEN follows THEN 0 ELSE 1 END) OVER (PARTITION BY location_id ORDER BY date) AS grp
+  FROM s
 )
 SELECT location_id, min(date) AS start_hour, max(date) AS end_hour, count(*) AS hours,
        max(weather_code) AS max_weather_code
@@ -165,20 +168,20 @@ FROM d GROUP BY 1, 2
 """
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return staged_rows(spark, folder)
+def _staged(spark: SparkSession, folder: str, fact: str | None) -> DataFrame:
+    return staged_rows(spark, folder, fact=fact)
 
 
-def trend_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.trend(_staged(spark, folder), "month")
+def trend_monthly(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return marts.trend(_staged(spark, folder, fact), "month")
 
 
-def trend_yearly(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.trend(_staged(spark, folder), "year")
+def trend_yearly(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return marts.trend(_staged(spark, folder, fact), "year")
 
 
 def filter_date_range(
-    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
+    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, fact: str | None = None
 ) -> DataFrame:
     """Fact rows of the dashboard window.
 
@@ -186,55 +189,55 @@ def filter_date_range(
     Built from raw, ``date`` is a partition key of the dedup window, so
     Catalyst pushes the range below the window into the Parquet scan, where
     row groups outside the window are skipped."""
-    return marts.filter_date_range(fact_rows(spark, folder, start, end), start, end)
+    return marts.filter_date_range(fact_rows(spark, folder, start, end, fact), start, end)
 
 
 def temperature_extremes(
-    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
+    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, fact: str | None = None
 ) -> DataFrame:
-    return marts.temperature_extremes(staged_rows(spark, folder, start, end), start, end)
+    return marts.temperature_extremes(staged_rows(spark, folder, start, end, fact), start, end)
 
 
 def humidity_scorecard(
-    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END
+    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, fact: str | None = None
 ) -> DataFrame:
-    return marts.humidity_scorecard(staged_rows(spark, folder, start, end), start, end)
+    return marts.humidity_scorecard(staged_rows(spark, folder, start, end, fact), start, end)
 
 
-def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.daily_summary(_staged(spark, folder))
+def daily_summary(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return marts.daily_summary(_staged(spark, folder, fact))
 
 
-def seasonal_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.seasonal_summary(_staged(spark, folder))
+def seasonal_summary(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return marts.seasonal_summary(_staged(spark, folder, fact))
 
 
-def hourly_climatology(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.hourly_climatology(_staged(spark, folder))
+def hourly_climatology(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return marts.hourly_climatology(_staged(spark, folder, fact))
 
 
-def temperature_anomalies(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
-    return analytics.temperature_anomalies(_staged(spark, folder), k)
+def temperature_anomalies(spark: SparkSession, folder: str, k: float = 3.0, fact: str | None = None) -> DataFrame:
+    return analytics.temperature_anomalies(_staged(spark, folder, fact), k)
 
 
-def condition_frequency(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.condition_frequency(_staged(spark, folder), tables.condition_codes(spark, folder))
+def condition_frequency(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.condition_frequency(_staged(spark, folder, fact), tables.condition_codes(spark, folder))
 
 
-def storm_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.storm_episodes(_staged(spark, folder))
+def storm_episodes(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.storm_episodes(_staged(spark, folder, fact))
 
 
-def snow_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.snow_seasons(_staged(spark, folder))
+def snow_seasons(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.snow_seasons(_staged(spark, folder, fact))
 
 
-def temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.temperature_trend(_staged(spark, folder))
+def temperature_trend(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.temperature_trend(_staged(spark, folder, fact))
 
 
-def approx_temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.approx_temperature_quantiles(_staged(spark, folder))
+def approx_temperature_quantiles(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.approx_temperature_quantiles(_staged(spark, folder, fact))
 
 
 def approx_locations_reporting(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,13 +245,13 @@ def approx_locations_reporting(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_locations_reporting(tables.observations(spark, folder))
 
 
-def degree_days(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.degree_days(_staged(spark, folder))
+def degree_days(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.degree_days(_staged(spark, folder, fact))
 
 
-def dry_spells(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.dry_spells(_staged(spark, folder))
+def dry_spells(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.dry_spells(_staged(spark, folder, fact))
 
 
-def climate_indices(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.climate_indices(_staged(spark, folder))
+def climate_indices(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+    return analytics.climate_indices(_staged(spark, folder, fact))

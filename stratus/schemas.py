@@ -57,6 +57,16 @@ STAGING_COLUMNS = [
 
 FACT_COLUMNS = [*STAGING_COLUMNS, "code", "description"]
 
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("date", T.TimestampType()),
+        *[T.StructField(c, T.DoubleType()) for c in STAGING_COLUMNS[2:]],
+        T.StructField("code", T.IntegerType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
+
 MART_COLUMNS = [
     "location_id",
     "date_month",
@@ -67,6 +77,14 @@ MART_COLUMNS = [
     "avg_humidity",
 ]
 
+MART_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("date_month", T.TimestampType()),
+        *[T.StructField(c, T.DoubleType()) for c in MART_COLUMNS[2:]],
+    ]
+)
+
 CODE_SCHEMA = T.StructType(
     [T.StructField("code", T.IntegerType()), T.StructField("description", T.StringType())]
 )

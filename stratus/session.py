@@ -41,8 +41,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for written tables and lineage cuts.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none (a laptop or a test) is a private temporary folder created and set.
+    Uses the cluster's ``spark.checkpoint.dir``.  A session that names none gets
+    a temporary folder if it runs in local mode and is refused otherwise, since
+    the executors of a cluster do not see each other's folders.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
@@ -53,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="stratus-")
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from stratus.schemas import EXPORT_HEADER, EXPORT_VARIABLES
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d+)?|\.\d+)([eE][+-]?\d+)?\z"
 FIELD_COUNT = 1 + len(EXPORT_VARIABLES)
 
 OUTPUT_ORDER = [

@@ -13,10 +13,12 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.operators import decode, marts, staging
+from stratus.plans.fact_store import stored_mart
 from stratus.plans.loads import DECODED_COLUMNS, daily_triage, raw_rows, split_triaged
-from stratus.schemas import MART_COLUMNS, RAW_COLUMNS
+from stratus.schemas import MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
     overwrite_partitions,
@@ -30,6 +32,7 @@ from stratus.sources import tables
 from stratus.streaming.sources import stream_table
 
 MONTH = "month"
+STORED_RAW = T.StructType([*RAW_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -103,17 +106,17 @@ def merge_latest_hours(spark: SparkSession, batch: DataFrame, store: str, mart:
     latest = staging.dedup_observations(batch).select(*RAW_COLUMNS, F.date_format("date", "yyyy-MM").alias(MONTH))
     side_new = f"{work}/new-{uuid.uuid4().hex[:8]}"
     replace_table(latest, side_new)
-    latest = read_back(spark, side_new)
+    latest = read_back(spark, side_new, STORED_RAW)
     if path_exists(spark, store):
         months = latest.select(MONTH).distinct()
-        stored = read_back(spark, store).join(F.broadcast(months), MONTH, "left_semi")
+        stored = read_back(spark, store, STORED_RAW).join(months, MONTH, "left_semi")
         candidates = stored.unionByName(latest)
     else:
         candidates = latest
     merged = staging.dedup_latest(candidates)
     side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
     replace_table(merged, side)
-    merged = read_back(spark, side)
+    merged = read_back(spark, side, STORED_RAW)
     overwrite_partitions(rebalanced_for_partitioned_write(merged, MONTH), store, [MONTH])
     month_mart = (
         marts.dm_monthly_weather(staging.project_staging(merged.drop(MONTH)))
@@ -133,7 +136,7 @@ def run_monthly_mart_stream(spark: SparkSession, raw_stream: DataFrame, target:
 
 
 def read_live_mart(spark: SparkSession, target: str) -> DataFrame:
-    return read_back(spark, f"{target}/dm_monthly_weather").select(*MART_COLUMNS)
+    return stored_mart(spark, f"{target}/dm_monthly_weather")
 
 
 def streaming_monthly_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -120,10 +120,11 @@ def test_reports_read_a_stored_fact(spark, sf001, tmp_path):
     models.build_models(
         spark, spark.read.parquet(f"{sf001}/observations.parquet"), spark.read.parquet(f"{sf001}/condition_codes.parquet"), warehouse
     )
-    plan = plan_text(reports.trend_monthly(spark, warehouse))
+    fact = f"{warehouse}/fact_weather_data.parquet"
+    plan = plan_text(reports.trend_monthly(spark, sf001, fact=fact))
     assert "fact_weather_data.parquet" in plan and "Window" not in plan
-    assert_same(reports.trend_monthly(spark, warehouse), sf001, reports.MONTHLY_TREND_SQL)
-    in_range = reports.filter_date_range(spark, warehouse)
+    assert_same(reports.trend_monthly(spark, sf001, fact=fact), sf001, reports.MONTHLY_TREND_SQL)
+    in_range = reports.filter_date_range(spark, sf001, fact=fact)
     assert "PartitionFilters: [isnotnull(month" in plan_text(in_range)
     assert_same(in_range, sf001, reports.FACT_IN_RANGE_SQL)
-    assert_same(reports.temperature_extremes(spark, warehouse), sf001, reports.TEMPERATURE_EXTREMES_IN_RANGE_SQL)
+    assert_same(reports.temperature_extremes(spark, sf001, fact=fact), sf001, reports.TEMPERATURE_EXTREMES_IN_RANGE_SQL)
