@@ -42,22 +42,24 @@ def ngram_sets(batch: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.n
 def size_levels(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Smallest set size of each level, and into how many fragments a level cuts the order.
 
-    Sets of sizes up to m that are similar enough differ in at most 2m(1-t)/(1+t) n-grams; one
-    fragment more than that leaves one without a difference.
+    Sets of sizes up to m that are similar enough differ in at most 2m(1-t)/(1+t) n-grams; with
+    more fragments than that, some are without a difference. An eighth more than needed makes up
+    for fragments that are empty.
     """
     sizes = [-(-percent // (100 - percent))]
     while sizes[-1] < 1 << 40:
         sizes.append(sizes[-1] * 3 // 2 + 1)
-    fragments = [2 * (size - 1) * (100 - percent) // (100 + percent) + 1 for size in sizes[1:]]
-    return np.array(sizes), np.array(fragments)
+    differ = [2 * (size - 1) * (100 - percent) // (100 + percent) for size in sizes[1:]]
+    return np.array(sizes), np.array([d + d // 8 + 1 for d in differ])
 
 
 def fragment_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which each set meets similar ones, and the index of the set of each key.
 
     A key stands for the content of one fragment at one level. Fragments empty in both sets say
-    nothing, so a set with an empty fragment also gets keys for the n-grams at the front of the
-    order, one of which any similar set has there too.
+    nothing. So where a similar set could differ in every fragment that is filled, keys for each
+    empty fragment with the n-grams at the front of the order are added; any similar set has one
+    of these n-grams at its front too.
     """
     levels, fragments = size_levels(percent)
     counts = np.array([len(s) for s in sets])
@@ -77,7 +79,9 @@ def fragment_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
         keys.append(mix(np.add.reduceat(mix(grams), begin) ^ place))
         owners.append(owner[begin])
         filled = np.bincount(owner[begin], minlength=len(sets))
-        for i in which[filled[which] < fragments[level[which]]]:
+        partner = np.minimum(levels[level + 1] - 1, counts * 100 // percent)
+        differ = (counts + partner) * (100 - percent) // (100 + percent)
+        for i in which[filled[which] <= differ[which]]:
             front = sets[i][: counts[i] - -(-percent * counts[i] // 100) + 1]
             used = fragment[begin[owner[begin] == i]]
             empty = np.setdiff1d(np.arange(fragments[level[i]], dtype=np.uint64), used)
