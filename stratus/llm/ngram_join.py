@@ -6,7 +6,8 @@ both, so documents meet where they share a whole fragment. Those that meet form
 it the overlaps are counted fragment by fragment and summed per pair. No pair of a family leaves
 its task: only the links that hold the family together do.
 
-N-grams and n-gram sets are identified by 64-bit hashes.
+N-grams and n-gram sets are identified by 64-bit hashes, of which 48 bits tell the n-grams of one
+family apart.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     """Links that join the similar sets of a family: each set with the smallest it reaches."""
     table = table.sort_by("ngram_set")
     ids = table["ngram_set"].to_numpy()
-    sets = [np.frombuffer(x, dtype=np.uint64) for x in table["ngrams"].to_pylist()]
+    sets = [np.pad(np.frombuffer(x, dtype=np.uint8).reshape(-1, 6), ((0, 0), (2, 0))).view(np.uint64).ravel() for x in table["ngrams"].to_pylist()]
     counts = np.array([len(s) for s in sets])
     grams, column = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), counts)
@@ -139,6 +140,20 @@ def _links(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(ids[far], pa.int64()), "b": pa.array(ids[root[far]], pa.int64())})
 
 
+def _largest_families(families: DataFrame) -> DataFrame:
+    """Families without those that lie whole inside another one, which compares their pairs too.
+
+    Each family is held against the largest one that its hub belongs to. That one's hub is
+    smaller, so of families that hold the same sets one stays.
+    """
+    sizes = families.groupBy("hub").agg(F.count("*").alias("n"))
+    sized = families.join(sizes, "hub").filter("hub <> ngram_set")
+    around = sized.groupBy(F.col("ngram_set").alias("hub")).agg(F.max_by("hub", F.struct("n", "hub")).alias("outer"))
+    inside = families.join(around, "hub").select(F.col("hub").alias("inner"), F.col("outer").alias("hub"), "ngram_set")
+    found = inside.join(families, ["hub", "ngram_set"]).groupBy(F.col("inner").alias("hub")).agg(F.count("*").alias("n"))
+    return families.join(found.join(sizes, ["hub", "n"]).select("hub"), "hub", "left_anti")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates of every document: `doc_id`, `n_shingles`, `component_id`.
 
@@ -180,7 +195,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     packed = documents.mapInArrow(cut, "bucket long, keys binary, sets binary")
     met = packed.groupBy("bucket").applyInArrow(_meetings, "hub long, ngram_set long").distinct()
     met = stored(met, "families")
-    met = met.unionByName(met.select("hub", F.col("hub").alias("ngram_set")).distinct())
+    met = stored(_largest_families(met.unionByName(met.select("hub", F.col("hub").alias("ngram_set")).distinct())), "large-families")
     blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
     families = met.join(blocks, "hub").groupBy("ngram_set").agg(F.collect_list(F.struct("hub", "blocks")).alias("families"))
     shown = described.filter("n_shingles > 0").groupBy("ngram_set").agg(F.min("doc_id").alias("doc_id"))
@@ -189,7 +204,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             sets, _ = ngram_sets(block, size)
-            ngrams = pa.array([s.tobytes() for s in sets], pa.binary())
+            ngrams = pa.array([s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in sets], pa.binary())
             yield pa.record_batch([block.column("ngram_set"), block.column("families"), ngrams], names=["ngram_set", "families", "ngrams"])
 
     members = members.select("text", "ngram_set", "families").mapInArrow(
