@@ -77,13 +77,16 @@ def accepted_arrays(triaged: DataFrame, id_cols: Sequence[str], zone_col: str =
 
 def explode_arrays(arrays: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """One row per time entry: 0-based ``hour_index``, UTC ``date`` and the measures by name."""
+    # Times are converted before the explode: what follows it must stay in generated code, or every
+    # exploded row is copied with all arrays.
+    instants = F.transform("_times", lambda t: P.local_to_utc(t, F.col("_zone")))
     exploded = arrays.select(
-        *id_cols, "_zone", *[f"_a_{m}" for m in MEASURES], F.posexplode("_times").alias("hour_index", "_time")
+        *id_cols, *[f"_a_{m}" for m in MEASURES], F.posexplode(instants).alias("hour_index", "_time")
     )
     return exploded.select(
         *id_cols,
         F.col("hour_index").cast("int").alias("hour_index"),
-        P.local_to_utc(F.col("_time"), F.col("_zone")).alias("date"),
+        F.col("_time").alias("date"),
         *[F.get(F.col(f"_a_{m}"), F.col("hour_index")).alias(m) for m in MEASURES],
     )
 
