@@ -14,7 +14,7 @@ from stratus.sources import tables
 FORECAST_CUTOFF = date(2023, 1, 1)
 
 
-def _staged(spark: SparkSession, folder: str, fact: str | None) -> DataFrame:
+def _staged(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
     return staged_rows(spark, folder, fact=fact)
 
 

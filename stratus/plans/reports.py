@@ -168,7 +168,7 @@ FROM d GROUP BY 1, 2
 """
 
 
-def _staged(spark: SparkSession, folder: str, fact: str | None) -> DataFrame:
+def _staged(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
     return staged_rows(spark, folder, fact=fact)
 
 
