@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stratus.plans import exports, ingest, learning, loads, models, quality, reports, requests
+from stratus.plans import exports, ingest, landings, learning, loads, models, quality, reports, requests, single_city
 from stratus.streaming import jobs as streaming
 
 JOBS = {
@@ -45,6 +45,9 @@ JOBS = {
     "degree_days": reports.degree_days,
     "dry_spells": reports.dry_spells,
     "climate_indices": reports.climate_indices,
+    "mart_revisions": reports.mart_revisions,
+    "filled_hourly_series": reports.filled_hourly_series,
+    "wind_pressure_daily": landings.wind_pressure_daily,
     # request planning
     "plan_requests": requests.plan_requests,
     "daily_requests": requests.daily_requests,
@@ -57,7 +60,10 @@ JOBS = {
     "response_metadata": ingest.response_metadata,
     "rejects_summary": ingest.rejects_summary,
     "pending_requests": ingest.pending_requests,
+    "load_reconciliation": landings.load_reconciliation,
     # loads
+    "load_all_variables": landings.load_all_variables,
+    "single_city_setup": single_city.single_city_setup,
     "backfill_positional": loads.backfill_positional,
     "backfill_resume": loads.backfill_resume,
     "backfill_json": loads.backfill_json,

@@ -65,35 +65,81 @@ def triage_report(triaged: DataFrame) -> DataFrame:
     return triaged.select("response_id", "request_id", "status", "reason", F.col("entries").cast("int").alias("entries"))
 
 
-def accepted_arrays(triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone") -> DataFrame:
+def utc_instants(zone: Column) -> Column:
+    """The time axis of a triaged response as UTC instants."""
+    return F.transform(P.time_strings(), lambda t: P.local_to_utc(t, zone))
+
+
+def accepted_arrays(
+    triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone", measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Accepted responses reduced to their time axis and one ``array<double>`` per measure."""
     return accepted(triaged).select(
         *id_cols,
         F.col(zone_col).alias("_zone"),
         P.time_strings().alias("_times"),
-        *[P.measure_array(m).alias(f"_a_{m}") for m in MEASURES],
+        *[P.measure_array(m).alias(f"_a_{m}") for m in measures],
     )
 
 
-def explode_arrays(arrays: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+def explode_arrays(arrays: DataFrame, id_cols: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per time entry: 0-based ``hour_index``, UTC ``date`` and the measures by name."""
     # Times are converted before the explode: what follows it must stay in generated code, or every
     # exploded row is copied with all arrays.
     instants = F.transform("_times", lambda t: P.local_to_utc(t, F.col("_zone")))
     exploded = arrays.select(
-        *id_cols, *[f"_a_{m}" for m in MEASURES], F.posexplode(instants).alias("hour_index", "_time")
+        *id_cols, *[f"_a_{m}" for m in measures], F.posexplode(instants).alias("hour_index", "_time")
     )
     return exploded.select(
         *id_cols,
         F.col("hour_index").cast("int").alias("hour_index"),
         F.col("_time").alias("date"),
-        *[F.get(F.col(f"_a_{m}"), F.col("hour_index")).alias(m) for m in MEASURES],
+        *[F.get(F.col(f"_a_{m}"), F.col("hour_index")).alias(m) for m in measures],
     )
 
 
-def explode_accepted(triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone") -> DataFrame:
+def explode_accepted(
+    triaged: DataFrame, id_cols: Sequence[str], zone_col: str = "timezone", measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """One row per time entry of each accepted response, measures by name, UTC dates."""
-    return explode_arrays(accepted_arrays(triaged, id_cols, zone_col), id_cols)
+    return explode_arrays(accepted_arrays(triaged, id_cols, zone_col, measures), id_cols, measures)
+
+
+def variable_rows(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """One row per time entry and requested variable of each accepted response, whatever its name.
+
+    Rejected responses stay as one row with their ``reason`` and no ``variable``, so that one write
+    can land both.
+    """
+    fine = F.col("reason").isNull()
+    per_variable = triaged.select(
+        *id_cols,
+        "reason",
+        "_hourly",
+        F.when(fine, utc_instants(F.col("timezone"))).alias("_times"),
+        F.explode_outer(F.when(fine, F.array_distinct("hourly"))).alias("variable"),
+    )
+    values = F.expr("try_variant_get(try_element_at(_hourly, variable), '$', 'array<double>')")
+    zipped = per_variable.select(*id_cols, "reason", "variable", F.arrays_zip("_times", values.alias("_values")).alias("_entries"))
+    entries = zipped.select(*id_cols, "reason", "variable", F.posexplode_outer("_entries").alias("hour_index", "_entry"))
+    return entries.filter("reason IS NOT NULL OR hour_index IS NOT NULL").select(
+        *id_cols, "reason", "variable", "hour_index", F.col("_entry._times").alias("date"), F.col("_entry._values").alias("value")
+    )
+
+
+def hourly_or_reason(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Hourly rows of accepted responses, and one row with its ``reason`` for each rejected one."""
+    fine = F.col("reason").isNull()
+    arrays = triaged.select(
+        *id_cols,
+        "reason",
+        F.when(fine, utc_instants(F.col("timezone"))).alias("_times"),
+        *[F.when(fine, P.measure_array(m)).alias(f"_a_{m}") for m in MEASURES],
+    )
+    rows = arrays.select(*id_cols, "reason", *[f"_a_{m}" for m in MEASURES], F.posexplode_outer("_times").alias("hour_index", "date"))
+    return rows.filter("reason IS NOT NULL OR hour_index IS NOT NULL").select(
+        *id_cols, "reason", "hour_index", "date", *[F.get(F.col(f"_a_{m}"), F.col("hour_index")).alias(m) for m in MEASURES]
+    )
 
 
 def decode_json_hourly(responses: DataFrame, requests: DataFrame) -> DataFrame:

@@ -7,22 +7,33 @@ holding a large share of rows costs only one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import day_range_filter
+from stratus.functions.columns import day_range_filter, nan_to_null
 
+#: Raw measure and aggregate behind each figure of the monthly mart.
+MONTHLY_FIGURES = {
+    "total_rain": ("rain", F.sum),
+    "totalsnowfall": ("snowfall", F.sum),
+    "max_weather_code": ("weather_code", F.max),
+    "avg_temperature": ("temperature_2m", F.avg),
+    "avg_humidity": ("relative_humidity_2m", F.avg),
+}
 
-def dm_monthly_weather(staged: DataFrame) -> DataFrame:
+
+def dm_monthly_weather(staged: DataFrame, keys: Sequence[str] = ("location_id",)) -> DataFrame:
     """Monthly mart: rain and snowfall totals, highest code, mean temperature and humidity.
 
     ``totalsnowfall`` keeps the published column name.  No rounding and no rows
-    for months without staged hours; an all-null sum stays null.
+    for months without staged hours; an all-null sum stays null.  A single
+    series has no ``keys``.
     """
     return (
-        staged.groupBy("location_id", F.date_trunc("month", "date").alias("date_month"))
+        staged.groupBy(*keys, F.date_trunc("month", "date").alias("date_month"))
         .agg(
             F.sum("rain").alias("total_rain"),
             F.sum("snowfall").alias("totalsnowfall"),
@@ -33,6 +44,25 @@ def dm_monthly_weather(staged: DataFrame) -> DataFrame:
     )
 
 
+def mart_revisions(valid: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Months whose figures differ between the first and the latest valid load of each hour.
+
+    One pass over the valid raw rows: an hour keeps its first and latest values side by side, and
+    both versions of a month are summed up together.
+    """
+    measures = {m for m, _ in MONTHLY_FIGURES.values()}
+    hours = valid.groupBy("location_id", "date").agg(
+        *[F.min_by(nan_to_null(m), "ingest_seq").alias(f"old_{m}") for m in sorted(measures)],
+        *[F.max_by(nan_to_null(m), "ingest_seq").alias(f"new_{m}") for m in sorted(measures)],
+    )
+    pairs = [(f"old_{c}", f"new_{c}") for c in MONTHLY_FIGURES]
+    months = hours.groupBy("location_id", F.date_trunc("month", "date").alias("date_month")).agg(
+        *[f(f"{age}_{m}").alias(f"{age}_{c}") for c, (m, f) in MONTHLY_FIGURES.items() for age in ("old", "new")]
+    )
+    differs = [F.coalesce(F.abs(F.col(a) - F.col(b)) > tolerance, F.col(a).isNull() != F.col(b).isNull()) for a, b in pairs]
+    return months.filter(F.exists(F.array(*differs), lambda d: d))
+
+
 def trend(staged: DataFrame, grain: str) -> DataFrame:
     """Dashboard trend per location and UTC ``grain`` ('month' or 'year')."""
     if grain not in ("month", "year"):

@@ -57,17 +57,21 @@ def dedup_latest(
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def project_staging(deduped: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Rename and project to the staging columns; NaN measures become null."""
+def project_staging(deduped: DataFrame, keys: Sequence[str] = SERIES_KEYS, keep_nan: bool = False) -> DataFrame:
+    """Rename and project to the staging columns.
+
+    NaN measures become null, as every aggregate over staging ignores them, unless ``keep_nan``.
+    """
+    value = F.col if keep_nan else nan_to_null
     return deduped.select(
         *keys,
         F.col("date").cast("timestamp").alias("date"),
-        nan_to_null("temperature_2m").alias("temperature"),
-        nan_to_null("rain").alias("rain"),
-        nan_to_null("snowfall").alias("snowfall"),
-        nan_to_null("weather_code").alias("weather_code"),
-        nan_to_null("relative_humidity_2m").alias("humidity"),
-        nan_to_null("precipitation").alias("precipitation"),
+        value("temperature_2m").alias("temperature"),
+        value("rain").alias("rain"),
+        value("snowfall").alias("snowfall"),
+        value("weather_code").alias("weather_code"),
+        value("relative_humidity_2m").alias("humidity"),
+        value("precipitation").alias("precipitation"),
     )
 
 

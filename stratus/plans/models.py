@@ -13,7 +13,6 @@ from stratus.plans.sqltext import (
     DEDUP_OBSERVATIONS_SQL,
     FACT_SQL,
     MONTHLY_MART_SQL,
-    STAGING_SQL,
 )
 from stratus.schemas import CODE_SCHEMA, MART_COLUMNS
 from stratus.session import new_run_dir, use_utc
@@ -23,7 +22,11 @@ from stratus.sources import tables
 log = logging.getLogger(__name__)
 
 # Reference SQL (DuckDB) for the jobs below.
-STAGED_ROWS_SQL = STAGING_SQL
+STAGED_ROWS_SQL = f"""
+SELECT location_id, date, temperature_2m AS temperature, rain, snowfall, weather_code,
+       relative_humidity_2m AS humidity, precipitation
+FROM ({DEDUP_OBSERVATIONS_SQL})
+"""
 LATEST_VALID_ROWS_SQL = DEDUP_OBSERVATIONS_SQL
 FACT_ROWS_SQL = FACT_SQL
 MONTHLY_MART_ROWS_SQL = MONTHLY_MART_SQL
@@ -31,9 +34,9 @@ CODE_DIMENSION_SQL = "SELECT CAST(code AS INTEGER) AS code, description FROM con
 
 
 def stg_weather_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging model over the raw observations."""
+    """Staging model over the raw observations, with every value as it was loaded."""
     use_utc(spark)
-    return staging.stg_weather_data(tables.observations(spark, folder))
+    return staging.project_staging(staging.dedup_observations(tables.observations(spark, folder)), keep_nan=True)
 
 
 def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import analytics, marts
-from stratus.plans.sqltext import FACT_SQL, STAGING_SQL, utc_day, utc_trunc
+from stratus.operators import analytics, marts, staging
+from stratus.plans.sqltext import FACT_SQL, STAGING_SQL, VALID_RAW_SQL, no_nan, utc_day, utc_trunc
 from stratus.plans.common import fact_rows, staged_rows
 from stratus.session import use_utc
 from stratus.sources import tables
@@ -255,3 +255,54 @@ def dry_spells(spark: SparkSession, folder: str, fact: str | None = None) -> Dat
 
 def climate_indices(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
     return analytics.climate_indices(_staged(spark, folder, fact))
+
+
+_FIRST_AND_LATEST = ", ".join(
+    f"{pick}({no_nan(m)}, ingest_seq) AS {age}_{m}"
+    for m in ("rain", "snowfall", "weather_code", "temperature_2m", "relative_humidity_2m")
+    for age, pick in (("old", "arg_min_null"), ("new", "arg_max_null"))
+)
+_FIGURE_SOURCES = {
+    "total_rain": "sum({}_rain)",
+    "totalsnowfall": "sum({}_snowfall)",
+    "max_weather_code": "max({}_weather_code)",
+    "avg_temperature": "avg({}_temperature_2m)",
+    "avg_humidity": "avg({}_relative_humidity_2m)",
+}
+_BOTH_FIGURES = ", ".join(f"{sql.format(age)} AS {age}_{c}" for c, sql in _FIGURE_SOURCES.items() for age in ("old", "new"))
+_CHANGED = " OR ".join(
+    f"abs(old_{c} - new_{c}) > 0.000001 OR (old_{c} IS NULL) <> (new_{c} IS NULL)" for c in _FIGURE_SOURCES
+)
+REVISED_MONTHS_SQL = f"""
+SELECT * FROM (
+  SELECT location_id, {utc_trunc('month', 'date')} AS date_month, {_BOTH_FIGURES}
+  FROM (SELECT location_id, date, {_FIRST_AND_LATEST} FROM ({VALID_RAW_SQL}) GROUP BY 1, 2)
+  GROUP BY 1, 2
+)
+WHERE {_CHANGED}
+"""
+
+FILLED_SERIES_SQL = f"""
+WITH s AS (
+  SELECT location_id, date, temperature, lead(date) OVER w AS d2, lead(temperature) OVER w AS t2
+  FROM ({STAGING_SQL}) WINDOW w AS (PARTITION BY location_id ORDER BY date)
+), g AS (
+  SELECT *, (epoch_us(d2) - epoch_us(date)) / 3600000000.0 AS n FROM s
+)
+SELECT location_id, date, temperature, false AS filled FROM s
+UNION ALL
+SELECT location_id, date + to_hours(CAST(k AS INTEGER)), temperature + (t2 - temperature) * k / n, true
+FROM g, range(1, 4) AS r(k)
+WHERE n IN (2, 3, 4) AND k < n
+"""
+
+
+def mart_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly figures that later loads have changed, before and after."""
+    use_utc(spark)
+    return marts.mart_revisions(staging.filter_valid(tables.observations(spark, folder)))
+
+
+def filled_hourly_series(spark: SparkSession, folder: str, longest_gap: int = 3, fact: str | None = None) -> DataFrame:
+    """Hourly temperatures per location with short gaps filled."""
+    return analytics.filled_hourly_series(staged_rows(spark, folder, fact=fact), longest_gap)

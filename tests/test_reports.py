@@ -24,6 +24,8 @@ CASES = [
     (reports.degree_days, reports.DEGREE_DAYS_SQL, 1e-9),
     (reports.dry_spells, reports.DRY_SPELLS_SQL, 1e-9),
     (reports.climate_indices, reports.CLIMATE_INDICES_SQL, 1e-9),
+    (reports.mart_revisions, reports.REVISED_MONTHS_SQL, 1e-9),
+    (reports.filled_hourly_series, reports.FILLED_SERIES_SQL, 1e-9),
     (requests.plan_requests, requests.BACKFILL_PLAN_SQL, 1e-9),
     (requests.daily_requests, requests.DAILY_REQUESTS_SQL, 1e-9),
     (requests.refetch_gap_requests, requests.GAP_REFETCH_SQL, 1e-9),
