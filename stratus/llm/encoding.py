@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import cache
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 #: Words whose ids a Python worker remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
 #: Words handed to the tokenizer in one call.
-WORDS_PER_CALL = 5_000
+WORDS_PER_CALL = 500
 
 
 def default_tokenizer() -> str:
@@ -35,14 +36,30 @@ class WordEncoder:
         self._mark_id, mark = next(iter(self._tokenizer.get_added_tokens_decoder().items()))
         self._mark = f" {mark.content} "
         self._known: dict[str, bytes] = {}
+        suffix = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=np.int32) for e in encoded]
 
     def _learn(self, words: list[str]) -> None:
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
+        # A run of letters gives at least one id that ends a word. If a call gives as many as it had
+        # words, each ends one of them; other words are told apart by marks between them.
+        plain = [w for w in words if w.isalpha()]
+        marked = [w for w in words if not w.isalpha()]
+        for start in range(0, len(plain), WORDS_PER_CALL):
+            some = plain[start : start + WORDS_PER_CALL]
+            ids = self._ids([" ".join(some)])[0]
+            ends = np.flatnonzero(self._ends[ids]) + 1
+            if len(ends) == len(some) and ends[-1] == len(ids):
+                self._known.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, np.r_[0, ends[:-1]], ends, strict=True))
+            else:
+                marked += some
+        for start in range(0, len(marked), WORDS_PER_CALL):
+            some = marked[start : start + WORDS_PER_CALL]
             ids = self._ids([self._mark.join(some)])[0]
             marks = np.flatnonzero(ids == self._mark_id)
             if len(marks) == len(some) - 1:
@@ -53,8 +70,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text begins there; null is empty."""
-        # A letter ends its pre-token before a comma or full stop, so both can stand alone.
-        texts = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,])", r"\1 \2")
+        # A letter ends its pre-token before punctuation, so both can stand alone. Brackets and bars
+        # stay, as the tokenizer's own marks may hold them.
+        texts = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([!-'*-/:;?])", r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()

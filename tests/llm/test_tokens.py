@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,3 +77,16 @@ def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/none", default_tokenizer())
     assert token_starts(read_token_files(spark, f"{tmp_path}/none")).count() == 0
     assert pack(token_pieces(documents(spark, []), default_tokenizer(), 8), 8).count() == 0
+
+
+def test_words_encode_as_in_their_text():
+    from tokenizers import Tokenizer
+
+    from stratus.llm.encoding import WordEncoder, default_tokenizer
+
+    # Made-up texts with marks, joined punctuation, combining letters and several scripts.
+    texts = ["don't stop", "I'LL!!", "a<|endoftext|>b", "İstanbul J̌ é! ﬁ", "..a..b$$$", "한국어 中文。x", "", "क्या है?", "'s!'s a-b/c 12.5,"]
+    ids, first = WordEncoder(default_tokenizer()).encode(pa.array([*texts, None]))
+    whole = Tokenizer.from_file(default_tokenizer())
+    for text, a, b in zip([*texts, ""], first[:-1], first[1:], strict=True):
+        assert ids[a:b].tolist() == whole.encode(text, add_special_tokens=False).ids
