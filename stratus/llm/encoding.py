@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 KNOWN_WORDS = 1_000_000
 #: Words handed to the tokenizer in one call.
 WORDS_PER_CALL = 500
+#: Bytes of text encoded at once; the larger, the fewer times a word has to be looked up.
+ENCODED_BYTES = 8 << 20
 
 
 def default_tokenizer() -> str:
@@ -75,20 +77,14 @@ class WordEncoder:
         texts = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([!-'*-/:;?])", r"\1 \2")
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) + len(distinct) > KNOWN_WORDS:
             self._known.clear()
         self._learn([w for w in distinct if w not in self._known])
-        ids = [self._known[w] for w in distinct]
-        counts = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        begin = np.r_[0, np.cumsum(counts)]
-        table = np.frombuffer(b"".join(ids), dtype=np.int32)
-        which = words.indices.to_numpy()
-        counts = counts[which]
-        total = np.r_[0, np.cumsum(counts)]
-        at = np.repeat(begin[which] - total[:-1], counts) + np.arange(total[-1])
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        table, ends = (np.frombuffer(x or b"", dtype=t) for x, t in zip(ids.buffers()[:0:-1], (np.int32, np.int64), strict=True))
         first = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
-        return table[at], total[first]
+        return table, ends[first] // 4 if len(ids) else first
 
 
 @cache

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.encoding import default_tokenizer, encode_documents
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents
 from stratus.llm.storage import stored
 from stratus.llm.words import text_blocks
 
@@ -34,7 +34,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", ENCODED_BYTES):
             ids, first = encode_documents(block.column("text"), tokenizer, end_id)
             counts = -(-np.diff(first) // capacity)
             piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)

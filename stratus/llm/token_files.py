@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.encoding import default_tokenizer, encode_documents
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents
 from stratus.llm.words import text_blocks
 from stratus.session import new_run_dir
 
@@ -40,7 +40,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", ENCODED_BYTES):
             ids, first = encode_documents(block.column("text"), tokenizer, end_id)
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids))
             counts = pa.array(first[1:] - first[:-1])
