@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.llm.words import block_bytes, hash_words, mix, range_hashes, text_blocks
+from stratus.llm.words import BLOCK_BYTES, block_bytes, hash_words, mix, range_hashes, text_blocks
 
 #: Very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -64,7 +64,7 @@ def add_fingerprints(
     schema = T.StructType([*kept, *(T.StructField(name, T.StringType()) for name in columns.values())])
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, next(iter(columns))):
+        for block in text_blocks(batches, next(iter(columns)), BLOCK_BYTES // len(columns)):
             out = {f.name: block.column(f.name) for f in kept}
             for text, name in columns.items():
                 sets = signature_sets(block.column(text), common_words, chain)
