@@ -11,8 +11,8 @@ import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +20,12 @@ from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_docume
 from stratus.llm.storage import stored
 from stratus.llm.words import text_blocks
 
-#: Pieces packed together in one task; each such group leaves at most a few sequences part-full.
-GROUP_PIECES = 8192
+#: Pieces and ids packed together in one task, at most about; each such group leaves at most a few
+#: sequences part-full.
+GROUP_PIECES, GROUP_IDS = 8192, 1 << 23
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, tokens array<int>"
+SEQUENCES = "sequence_id long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>, tokens array<int>"
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 1) -> DataFrame:
@@ -41,10 +43,10 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
             start = piece * capacity
             begin = np.repeat(first[:-1], counts) + start
             end = np.minimum(begin + capacity, np.repeat(first[1:], counts))
-            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begin, end, strict=True)]
+            tokens = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(ids)], pa.int32()), pa.array(ids))
             doc_ids = block.column("doc_id").cast(pa.int64()).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-            columns = [doc_ids, pa.array(piece, pa.int32()), pa.array(start), pa.array(end - begin), pa.array(sums, pa.int64())]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
+            columns = [doc_ids, pa.array(piece, pa.int32()), pa.array(start), pa.array(end - begin), tokens]
+            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -87,37 +89,67 @@ def pack(
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01),
     rule: str = "norm",
 ) -> DataFrame:
-    """Give every piece its `sequence_id` and its `offset` there; no capacity is exceeded.
+    """Put all pieces into sequences of token ids; no capacity is exceeded.
 
+    A sequence holds the ids of its `pieces` one after another in `tokens`, each from its `offset`.
     Left unset, the document and attention capacities are those a full sequence can reach, so
     tokens alone bind and the fewest sequences result. A piece that alone exceeds a capacity gets
     a sequence of its own. Pieces are dealt at random into groups that are packed in parallel.
     """
     capacities = (capacity, max_documents or capacity, max_attention or capacity**2)
-    groups = 1 + pieces.count() // GROUP_PIECES
-    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
-    schema = f"{PIECES}, sequence_id long, offset long"
-    dealt = pieces.select(group, "*").repartition(groups, "group")  # small rows, long work: never merged into few tasks
-    return dealt.groupBy("group").applyInPandas(_packer(capacities, weights, rule), schema)
+    count, ids = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    groups = 1 + max(count // GROUP_PIECES, ids // GROUP_IDS)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("group")
+    dealt = pieces.select(group, "*").repartition(groups, "group")  # long work: never merged into few tasks
+    return dealt.groupBy("group").applyInArrow(_packer(capacities, weights, rule), SEQUENCES)
 
 
-def _packer(capacities: tuple, weights: tuple, rule: str) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], ignore_index=True)
-        group = rows.pop("group").iloc[0]
-        bins = best_fit(rows["length"].to_numpy(), capacities, weights, rule)
-        rows["sequence_id"] = (group << 20) + bins
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows
+def _packer(capacities: tuple, weights: tuple, rule: str) -> Callable[[pa.Table], pa.Table]:
+    def fill(rows: pa.Table) -> pa.Table:
+        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
+        bins = best_fit(rows["length"].to_numpy()[order], capacities, weights, rule)
+        rows = rows.combine_chunks().take(pa.array(order[np.argsort(bins, kind="stable")]))
+        lengths = rows["length"].to_numpy()
+        first = np.r_[0, np.cumsum(np.bincount(bins))]  # of each sequence's pieces
+        ends = np.r_[0, np.cumsum(lengths)]
+        offset = ends[:-1] - np.repeat(ends[first[:-1]], np.diff(first))
+        names = ["doc_id", "piece", "start", "length"]
+        pieces = pa.StructArray.from_arrays([*(_whole(rows[c]) for c in names), pa.array(offset)], [*names, "offset"])
+        sequence_id = (rows["group"][0].as_py() << 20) + np.arange(len(first) - 1)
+        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for cuts, x in ((first, pieces), (ends[first], _whole(rows["tokens"]).flatten()))]
+        return pa.table([pa.array(sequence_id), *lists], names=["sequence_id", "pieces", "tokens"])
 
-    return place
+    return fill
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks)
+
+
+def piece_checksums(sequences: DataFrame) -> DataFrame:
+    """Where each piece lies, and the crc32 of its ids there as little-endian 32-bit integers."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces, tokens = batch.column("pieces"), batch.column("tokens")
+            rows, ids = pieces.flatten(), tokens.values.to_numpy(zero_copy_only=False)
+            sequence = pc.list_parent_indices(pieces)
+            doc_id, piece, start, length, offset = rows.flatten()
+            begin = tokens.offsets.to_numpy()[sequence.to_numpy()] + offset.to_numpy()
+            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begin, begin + length.to_numpy(), strict=True)]
+            columns = [doc_id, piece, start, length, pa.array(sums, pa.int64()), batch.column("sequence_id").take(sequence), offset]
+            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
+
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return sequences.select("sequence_id", "pieces", "tokens").mapInArrow(check, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack a whole corpus into sequences of 4096 tokens."""
-    return pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Pack a whole corpus into stored sequences of 4096 tokens and list what they hold."""
+    sequences = pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return piece_checksums(stored(sequences, "sequences", compression="zstd"))
 
 
 def pack_texts(documents: DataFrame, capacity: int = 4096) -> DataFrame:
     """Encode, cut and pack documents into sequences of `capacity` tokens."""
-    return pack(stored(token_pieces(documents, default_tokenizer(), capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(documents, default_tokenizer(), capacity), "pieces", compression="zstd"), capacity)

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from stratus.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write a table under the session's checkpoint folder and read it back.
 
     Later stages then depend on files that outlive any executor instead of on recomputation.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratus.llm.encoding import WordEncoder, default_tokenizer
-from stratus.llm.packing import best_fit, pack, token_pieces
+from stratus.llm.packing import best_fit, pack, piece_checksums, token_pieces
 from stratus.llm.token_counts import apply_edits, build_trees
 from stratus.llm.token_files import read_token_files, token_checksums, token_starts, write_token_files
 
@@ -46,11 +46,23 @@ def test_token_files(spark, tmp_path, ids):
 
 def test_packing_keeps_every_capacity(spark, ids):
     pieces = token_pieces(documents(spark), default_tokenizer(), 512)
-    packed = pack(pieces, 512, max_documents=3).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("k"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    packed = pack(pieces, 512, max_documents=3).select("sequence_id", F.inline("pieces")).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("k"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
     assert all(r.n <= 512 and r.k <= 3 and r.end == r.n for r in packed)
     assert sum(r.n for r in packed) == sum(len(ids(t)) + 1 for t in TEXTS)
 
 
+def test_sequences_hold_the_ids_of_their_pieces(spark, ids):
+    sequences = pack(token_pieces(documents(spark), default_tokenizer(), 512), 512)
+    texts = {i * 7: [*ids(t), 1] for i, t in enumerate(TEXTS)}
+    sums = {(r.doc_id, r.piece): (r.sequence_id, r.offset, r.ids_crc32) for r in piece_checksums(sequences).collect()}
+    for row in sequences.collect():
+        assert row.tokens == [x for p in row.pieces for x in texts[p.doc_id][p.start : p.start + p.length]]
+        for p in row.pieces:
+            want = np.array(row.tokens[p.offset : p.offset + p.length], dtype="<u4")
+            assert sums.pop((p.doc_id, p.piece)) == (row.sequence_id, p.offset, zlib.crc32(want.tobytes()))
+    assert not sums
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit(rule):
     lengths = np.array([6, 5, 5, 4, 3, 3, 2, 2])
