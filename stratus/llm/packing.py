@@ -8,7 +8,8 @@ three.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents, encoder
 from stratus.llm.storage import stored
 from stratus.llm.words import text_blocks
 
 #: Pieces and ids packed together in one task, at most about; each such group leaves at most a few
 #: sequences part-full.
-GROUP_PIECES, GROUP_IDS = 8192, 1 << 23
+GROUP_PIECES, GROUP_IDS = 8192, 1 << 22
 
 PIECES = "doc_id long, piece int, start long, length long, tokens array<int>"
 SEQUENCES = "sequence_id long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>, tokens array<int>"
@@ -52,18 +53,24 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
 
 
 def best_fit(
-    lengths: np.ndarray, capacities: tuple[float, float, float], weights: tuple[float, float, float], rule: str
+    lengths: np.ndarray,
+    capacities: tuple[float, float, float],
+    weights: tuple[float, float, float],
+    rule: str,
+    names: list[Hashable] | None = None,
 ) -> np.ndarray:
     """The bin of each piece; pieces are placed from long to short.
 
     `rule` "norm" takes the open bin with the smallest weighted norm of what would be left, and
-    "dot" the one whose residual has the largest weighted dot product with the piece.
+    "dot" the one whose residual has the largest weighted dot product with the piece. Pieces with
+    the same name never share a bin; those named None may.
     """
     limit = np.array(capacities, dtype=float)
     weight = np.array(weights, dtype=float)
     left = np.empty((3, len(lengths)))
     bins = np.empty(len(lengths), dtype=np.int64)
     used = 0
+    holding: dict[Hashable, list[int]] = defaultdict(list)
     for i in np.argsort(-lengths, kind="stable"):
         need = np.array([lengths[i], 1, float(lengths[i]) ** 2]) / limit
         rest = left[:, :used] - need[:, None]
@@ -72,12 +79,17 @@ def best_fit(
         else:
             score = (weight * need) @ left[:, :used]
         score[(rest < -1e-12).any(axis=0)] = -np.inf
+        name = names[i] if names else None
+        if name in holding:
+            score[holding[name]] = -np.inf
         best = int(score.argmax()) if used else 0
         if not used or score[best] == -np.inf:
             best, used = used, used + 1
             left[:, best] = 1
         left[:, best] -= need
         bins[i] = best
+        if name is not None:
+            holding[name].append(best)
     return bins
 
 
@@ -91,6 +103,8 @@ def pack(
 ) -> DataFrame:
     """Put all pieces into sequences of token ids; no capacity is exceeded.
 
+    A document that occurs several times is never twice in one sequence, as training would then
+    see its text next to itself; rows without a `doc_id` count as different documents.
     A sequence holds the ids of its `pieces` one after another in `tokens`, each from its `offset`.
     Left unset, the document and attention capacities are those a full sequence can reach, so
     tokens alone bind and the fewest sequences result. A piece that alone exceeds a capacity gets
@@ -106,15 +120,18 @@ def pack(
 
 def _packer(capacities: tuple, weights: tuple, rule: str) -> Callable[[pa.Table], pa.Table]:
     def fill(rows: pa.Table) -> pa.Table:
+        encoder.cache_clear()  # the words this worker has learnt take room and are not needed here
         order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
-        bins = best_fit(rows["length"].to_numpy()[order], capacities, weights, rule)
+        names = zip(*(rows[c].take(pa.array(order)).to_pylist() for c in ("doc_id", "piece")), strict=True)
+        names = [None if name[0] is None else name for name in names]
+        bins = best_fit(rows["length"].to_numpy()[order], capacities, weights, rule, names)
         rows = rows.combine_chunks().take(pa.array(order[np.argsort(bins, kind="stable")]))
         lengths = rows["length"].to_numpy()
         first = np.r_[0, np.cumsum(np.bincount(bins))]  # of each sequence's pieces
         ends = np.r_[0, np.cumsum(lengths)]
         offset = ends[:-1] - np.repeat(ends[first[:-1]], np.diff(first))
-        names = ["doc_id", "piece", "start", "length"]
-        pieces = pa.StructArray.from_arrays([*(_whole(rows[c]) for c in names), pa.array(offset)], [*names, "offset"])
+        columns = ["doc_id", "piece", "start", "length"]
+        pieces = pa.StructArray.from_arrays([*(_whole(rows[c]) for c in columns), pa.array(offset)], [*columns, "offset"])
         sequence_id = (rows["group"][0].as_py() << 20) + np.arange(len(first) - 1)
         lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for cuts, x in ((first, pieces), (ends[first], _whole(rows["tokens"]).flatten()))]
         return pa.table([pa.array(sequence_id), *lists], names=["sequence_id", "pieces", "tokens"])

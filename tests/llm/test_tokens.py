@@ -63,6 +63,13 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, ids):
     assert not sums
 
 
+def test_no_sequence_holds_a_document_twice(spark):
+    once = documents(spark)
+    sequences = pack(token_pieces(once.union(once).union(once), default_tokenizer(), 512), 512)
+    held = sequences.select("sequence_id", F.inline("pieces")).groupBy("sequence_id", "doc_id", "piece").count()
+    assert held.agg(F.max("count"), F.sum("count")).first() == (1, 3 * token_pieces(once, default_tokenizer(), 512).count())
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit(rule):
     lengths = np.array([6, 5, 5, 4, 3, 3, 2, 2])
