@@ -10,11 +10,17 @@ sources in their weights.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encoder
 from stratus.llm.storage import stored
+from stratus.llm.words import text_blocks
 
 #: Documents whose order within a source is worked out in one task.
 CHUNK_DOCUMENTS = 1000
@@ -22,9 +28,15 @@ CHUNK_DOCUMENTS = 1000
 TRIED, PASSES = 16, 6
 
 
-def words(text: str = "text") -> Column:
-    """The number of words between white space, as a measure of a document's tokens."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
+def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Add `n_tokens`, the number of token ids of each whole text; a null text has none."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text", ENCODED_BYTES):
+            ids = encoder(tokenizer).encode(block.column("text"))[1]
+            yield pa.record_batch([*block.columns, pa.array(np.diff(ids), pa.int64())], names=[*block.schema.names, "n_tokens"])
+
+    return documents.mapInArrow(count, StructType([*documents.schema, StructField("n_tokens", LongType())]))
 
 
 def temperature(totals: DataFrame, max_repeats: float | None, entropy: float | None) -> float:
@@ -119,5 +131,6 @@ def mix_sources(
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which training reads a corpus whose small sources count up to twice."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", words().alias("n_words"))
-    return mix_sources(documents, F.col("n_words")).select("document.*", "epoch", "block", "place")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    counted = stored(count_tokens(documents, default_tokenizer()).drop("text"), "token-counts")
+    return mix_sources(counted, F.col("n_tokens")).select("document.*", "epoch", "block", "place")

@@ -5,9 +5,11 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from stratus.llm.cotraining import quality_scores
-from stratus.llm.mixing import mix_sources, temperature
+from stratus.llm.encoding import default_tokenizer
+from stratus.llm.mixing import count_tokens, mix_sources, temperature
 from stratus.llm.revisits import canonical_url, resolve_revisits
 from stratus.llm.spot_signatures import add_fingerprints, likeness
 
@@ -52,6 +54,17 @@ def test_mix_limits_repetition_and_keeps_all(spark):
     assert max(shares) - min(shares) < 0.05 and sum(shares) / len(shares) == pytest.approx(0.18, abs=0.02)
 
 
+def test_mix_weighs_sources_by_tokens(spark):
+    # Both made-up sources have as many words, but those of one are long and hold many tokens.
+    rows = [(i, "long" if i % 2 else "short", ("qzxvkjwq" * 5 if i % 2 else "the") + " of") for i in range(200)]
+    counted = count_tokens(spark.createDataFrame([*rows, (200, "short", None)], "doc_id long, source string, text string"), default_tokenizer())
+    tokens = {r.source: r.n for r in counted.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
+    ids = Tokenizer.from_file(default_tokenizer()).encode
+    assert tokens == {s: 100 * len(ids(rows[k][2], add_special_tokens=False).ids) for k, s in enumerate(("short", "long"))}
+    uses = {r.source: r["count"] for r in mix_sources(counted, F.col("n_tokens")).groupBy("document.source").count().collect()}
+    assert uses["long"] == 100 and uses["short"] == pytest.approx(201, abs=2)
+
+
 def test_mix_to_entropy_and_budget(spark):
     totals = spark.createDataFrame([("a", 900), ("b", 100)], "source string, n long")
     exponent = temperature(totals, None, 0.6)
