@@ -14,14 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, LongType, StructField, StructType
 
 from stratus.llm.storage import stored
 from stratus.llm.words import block_bytes, hash_words, text_blocks
 
 #: Hashed features for words, and for the source and the language each.
-WORD_SLOTS, PAGE_SLOTS = 64, 8
+WORD_SLOTS, PAGE_SLOTS = 1 << 14, 8
+
+#: The stored views of a document, with the words read as Spark's vectors.
+VIEWS = StructType([StructField("doc_id", LongType()), StructField("words", VectorUDT()), StructField("page", ArrayType(FloatType()))])
 
 #: Kinds of bytes: other, capital, small, digit, space, line end, full stop or comma, non-ASCII.
 _KINDS = np.zeros(256, dtype=np.int64)
@@ -33,8 +38,11 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
-def word_view(texts: pa.Array) -> np.ndarray:
-    """Features of the words: variety, repetition, length, shape, and a hashed word count."""
+def word_view(texts: pa.Array) -> pa.StructArray:
+    """Features of the words: variety, repetition, length, shape, and a hashed count of each word.
+
+    The vectors are sparse, in the layout in which Spark stores its own.
+    """
     data, _ = block_bytes(texts)
     words = hash_words(texts)
     count = np.diff(words.first)
@@ -45,7 +53,6 @@ def word_view(texts: pa.Array) -> np.ndarray:
     again = np.r_[False, (words.hashes[1:] == words.hashes[:-1]) & (doc[1:] == doc[:-1])][: len(doc)]
     kinds = _KINDS[data[words.starts]] if len(doc) else doc
     second = _KINDS[data[np.minimum(words.starts + 1, max(len(data) - 1, 0))]] if len(doc) else doc
-    slots = np.bincount(doc * WORD_SLOTS + (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64), minlength=len(texts) * WORD_SLOTS)
     columns = [
         _share(each(new), count),
         _share(each(again), count),
@@ -53,7 +60,20 @@ def word_view(texts: pa.Array) -> np.ndarray:
         _share(each(kinds == 0), count),
         np.log1p(count),
     ]
-    return np.column_stack([*columns, np.sqrt(_share(slots.reshape(len(texts), -1), count[:, None]))])
+    slots, uses = np.unique(doc * WORD_SLOTS + (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64), return_counts=True)
+    doc, slots = np.divmod(slots, WORD_SLOTS)
+    k = len(columns)
+    size = k + np.bincount(doc, minlength=len(texts))
+    first = np.r_[0, np.cumsum(size)]
+    general = (first[:-1, None] + np.arange(k)).ravel()
+    hashed = np.ones(first[-1], dtype=bool)
+    hashed[general] = False
+    indices, values = np.empty(first[-1], dtype=np.int32), np.empty(first[-1])
+    indices[general], values[general] = np.tile(np.arange(k), len(texts)), np.column_stack(columns).ravel()
+    indices[hashed], values[hashed] = slots + k, np.sqrt(uses / count[doc])
+    lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x)) for x in (indices, values)]
+    same = [pa.array(np.full(len(texts), x), t) for x, t in ((0, pa.int8()), (k + WORD_SLOTS, pa.int32()))]
+    return pa.StructArray.from_arrays([*same, *lists], ["type", "size", "indices", "values"])
 
 
 def page_view(texts: pa.Array, source: pa.Array, lang: pa.Array) -> np.ndarray:
@@ -75,19 +95,20 @@ def document_views(documents: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            views = [word_view(block.column("text")), page_view(*(block.column(c) for c in ("text", "source", "lang")))]
-            lists = [pa.array(list(v.astype(np.float32)), pa.list_(pa.float32())) for v in views]
-            yield pa.record_batch([block.column("doc_id").cast(pa.int64()), *lists], names=["doc_id", "words", "page"])
+            page = page_view(*(block.column(c) for c in ("text", "source", "lang"))).astype(np.float32)
+            columns = [block.column("doc_id").cast(pa.int64()), word_view(block.column("text")), pa.array(list(page), pa.list_(pa.float32()))]
+            yield pa.record_batch(columns, names=["doc_id", "words", "page"])
 
-    return documents.select("doc_id", "text", "source", "lang").mapInArrow(describe, "doc_id long, words array<float>, page array<float>")
+    sparse = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+    return documents.select("doc_id", "text", "source", "lang").mapInArrow(describe, f"doc_id long, words {sparse}, page array<float>")
 
 
 def _vectors(views: DataFrame) -> DataFrame:
-    return views.withColumns({c: array_to_vector(F.col(c).cast("array<double>")) for c in ("words", "page")})
+    return views.withColumn("page", array_to_vector(F.col("page").cast("array<double>")))
 
 
 def _fit(rows: DataFrame, view: str, label: str) -> LogisticRegressionModel:
-    learner = LogisticRegression(featuresCol=view, labelCol=label, probabilityCol=f"{view}_odds", rawPredictionCol=f"{view}_raw", predictionCol=f"{view}_class", regParam=1e-4, maxIter=40)
+    learner = LogisticRegression(featuresCol=view, labelCol=label, probabilityCol=f"{view}_odds", rawPredictionCol=f"{view}_raw", predictionCol=f"{view}_class", regParam=1e-4, maxIter=40, standardization=view != "words")
     return learner.fit(rows.filter(F.col(label).isNotNull()))
 
 
@@ -109,7 +130,7 @@ def quality_scores(
     learnt and every document gets the probability 1. `doc_id` must be unique in `documents`; of
     several labels the highest counts.
     """
-    views = stored(document_views(documents), "document-views")
+    views = stored(document_views(documents), "document-views", schema=VIEWS)
     labels = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
     order = F.xxhash64("doc_id")
     known = views.join(labels, "doc_id").orderBy(order).limit(fit_rows)

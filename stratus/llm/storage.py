@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stratus.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None, schema: StructType | None = None) -> DataFrame:
     """Write a table under the session's checkpoint folder and read it back.
 
     Later stages then depend on files that outlive any executor instead of on recomputation.
+    `schema` reads the columns as other types of the same layout.
     """
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)

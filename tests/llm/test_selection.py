@@ -31,6 +31,22 @@ def test_classifier_on_held_out_labels(spark):
     assert alone.filter("quality = 1").count() == 600
 
 
+def test_poor_words_in_ordinary_prose(spark):
+    # Made-up texts alike in all but their words: each poor one has five of fifty telling words.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    common, telling = [word() for _ in range(4000)], [word() for _ in range(50)]
+    rows = []
+    for i in range(1500):
+        words = rng.sample(common, 40) + rng.sample(telling if i % 2 else common, 5)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), "s", "en", int(i % 2 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
+    scores = {r.doc_id: r.words_odds for r in quality_scores(table.drop("quality"), table.filter("doc_id % 5 > 0").select("doc_id", "quality")).collect()}
+    right = [(scores[r[0]] >= 0.5) == bool(r[4]) for r in rows if r[0] % 5 == 0]
+    assert sum(right) > 0.9 * len(right)
+
+
 def test_fingerprints(spark):
     texts = [("the red fox and the old dog ran to a big house", "the red fox and the old dog ran to a big barn"), ("", None), ("same", "same"), ("one", "other")]
     rows = add_fingerprints(spark.createDataFrame(texts, "a string, b string"), {"a": "fa", "b": "fb"})
