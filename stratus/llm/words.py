@@ -84,17 +84,21 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Words between ASCII white space, with A-Z lower-cased, of every document of a block."""
-    data, offsets = block_bytes(texts)
-    data = _LOWER[data]
-    inside = ~_SPACE[data]
+def word_edges(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word and the byte after its last; `gaps` marks the bytes between words."""
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) & ~edge[:-1] if len(data) else inside
-    starts = np.flatnonzero(inside & ~before)
     after = np.concatenate([inside[1:], [False]]) & ~edge[1:] if len(data) else inside
-    ends = np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def hash_words(texts: pa.Array) -> Words:
+    """Words between ASCII white space, with A-Z lower-cased, of every document of a block."""
+    data, offsets = block_bytes(texts)
+    data = _LOWER[data]
+    starts, ends = word_edges(data, offsets)
     return Words(range_hashes(data, starts, ends), starts, np.searchsorted(starts, offsets))
 
 
