@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.storage import stored
-from stratus.llm.words import block_bytes, range_hashes, text_blocks
+from stratus.llm.words import block_bytes, range_hashes, sliding_least, text_blocks
 
 #: Bits of a sort key that hold a position, so that the first of equal hashes is chosen.
 _POSITION = np.uint64(28)
@@ -29,17 +29,6 @@ GROUP_ROWS = 4096
 HOT_ROWS = 1024
 
 
-def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of every `width` neighbouring values."""
-    count = len(values) - width + 1
-    full = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    full[: len(values)] = values
-    rows = full.reshape(-1, width)
-    ahead = np.minimum.accumulate(rows, axis=1).ravel()
-    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
-
-
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> dict[str, np.ndarray]:
     """Runs of neighbouring string starts that share an anchor.
 
@@ -52,7 +41,7 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int)
     places = np.arange(len(data) - anchor + 1)
     hashes = range_hashes(data, places, places + anchor)
     keys = (hashes >> _POSITION << _POSITION) | (places.astype(np.uint64) & np.uint64((1 << 28) - 1))
-    least = _sliding_least(keys, length - anchor + 1)
+    least = sliding_least(keys, length - anchor + 1)
     starts = np.arange(len(least))
     at = starts + ((least.astype(np.int64) - starts) & ((1 << 28) - 1))
     doc = np.searchsorted(offsets, starts, side="right") - 1

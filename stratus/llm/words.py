@@ -77,11 +77,32 @@ def powers(base: int, count: int) -> np.ndarray:
     return kept[:count]
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each byte range [start, end); equal bytes give equal hashes wherever they stand."""
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums over the values before each place, from which `hashes_between` gets its hashes."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the values in each range [start, end)."""
+    return mix((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range [start, end); equal bytes give equal hashes wherever they stand."""
+    return hashes_between(prefix_sums(data), starts, ends)
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every `width` neighbouring values."""
+    count = len(values) - width + 1
+    full = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
+    full[: len(values)] = values
+    rows = full.reshape(-1, width)
+    ahead = np.minimum.accumulate(rows, axis=1).ravel()
+    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
 def word_edges(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
