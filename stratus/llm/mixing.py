@@ -28,15 +28,15 @@ CHUNK_DOCUMENTS = 1000
 TRIED, PASSES = 16, 6
 
 
-def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Add `n_tokens`, the number of token ids of each whole text; a null text has none."""
+def count_tokens(documents: DataFrame, tokenizer: str, name: str = "n_tokens") -> DataFrame:
+    """Add a column with the number of token ids of each whole text; a null text has none."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text", ENCODED_BYTES):
             ids = encoder(tokenizer).encode(block.column("text"))[1]
-            yield pa.record_batch([*block.columns, pa.array(np.diff(ids), pa.int64())], names=[*block.schema.names, "n_tokens"])
+            yield pa.record_batch([*block.columns, pa.array(np.diff(ids), pa.int64())], names=[*block.schema.names, name])
 
-    return documents.mapInArrow(count, StructType([*documents.schema, StructField("n_tokens", LongType())]))
+    return documents.mapInArrow(count, StructType([*documents.schema, StructField(name, LongType())]))
 
 
 def temperature(totals: DataFrame, max_repeats: float | None, entropy: float | None) -> float:

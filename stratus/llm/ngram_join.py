@@ -161,7 +161,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     distinct runs of `size` words; one with fewer words has its whole sequence as its only run.
     Documents link when the Jaccard similarity of their sets is `percent` or more; `component_id`
     is the smallest `doc_id` reachable over links. Documents without words or text link with
-    nothing. Whole texts count, rows that repeat stay, and other columns are ignored.
+    nothing. Whole texts count, rows that repeat stay, and other columns are ignored. A row without
+    a `doc_id` belongs to the group of a document with the same set, or else to none.
     """
     documents = documents.select("doc_id", "text")
 
@@ -192,14 +193,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
                 names=["bucket", "keys", "sets"],
             )
 
-    packed = documents.mapInArrow(cut, "bucket long, keys binary, sets binary")
+    # Keys are cut once for each distinct set, so copies of a text never fill a group.
+    known = described.filter("n_shingles > 0 and doc_id is not null")
+    shown = stored(known.groupBy("ngram_set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "distinct-sets")
+    copies = known.join(shown.filter("n > 1").select("ngram_set", F.col("doc_id").alias("first")), "ngram_set").filter("doc_id <> first")
+    packed = documents.filter("doc_id is not null").join(copies.select("doc_id"), "doc_id", "left_anti").mapInArrow(cut, "bucket long, keys binary, sets binary")
     met = packed.groupBy("bucket").applyInArrow(_meetings, "hub long, ngram_set long").distinct()
     met = stored(met, "families")
     met = stored(_largest_families(met.unionByName(met.select("hub", F.col("hub").alias("ngram_set")).distinct())), "large-families")
     blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
     families = met.join(blocks, "hub").groupBy("ngram_set").agg(F.collect_list(F.struct("hub", "blocks")).alias("families"))
-    shown = described.filter("n_shingles > 0").groupBy("ngram_set").agg(F.min("doc_id").alias("doc_id"))
-    members = documents.join(shown.join(families, "ngram_set"), "doc_id")
+    members = documents.join(shown.drop("n").join(families, "ngram_set"), "doc_id")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):

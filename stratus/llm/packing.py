@@ -3,53 +3,32 @@
 A sequence has three capacities: tokens, documents and attention cost (the sum of squared piece
 lengths). Pieces go in from long to short, each to the open sequence that fits it best under all
 three.
+
+Documents are packed where they lie: a task encodes its share of the table and fills sequences with
+documents that stand close together, so texts are never shuffled and a table laid out in blocks of
+mixed sources gives sequences in the same mixture.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents, encoder
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents
 from stratus.llm.storage import stored
 from stratus.llm.words import text_blocks
 
-#: Pieces and ids packed together in one task, at most about; each such group leaves at most a few
-#: sequences part-full.
-GROUP_PIECES, GROUP_IDS = 8192, 1 << 22
-
-PIECES = "doc_id long, piece int, start long, length long, tokens array<int>"
-SEQUENCES = "sequence_id long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>, tokens array<int>"
-
-
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int = 1) -> DataFrame:
-    """Encode whole texts, `end_id` after each, and cut those over `capacity` ids into pieces.
-
-    A null or empty text is one piece holding `end_id`. Columns other than `doc_id` and `text`
-    are ignored; repeated rows give repeated pieces.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", ENCODED_BYTES):
-            ids, first = encode_documents(block.column("text"), tokenizer, end_id)
-            counts = -(-np.diff(first) // capacity)
-            piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = piece * capacity
-            begin = np.repeat(first[:-1], counts) + start
-            end = np.minimum(begin + capacity, np.repeat(first[1:], counts))
-            tokens = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(ids)], pa.int32()), pa.array(ids))
-            doc_ids = block.column("doc_id").cast(pa.int64()).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-            columns = [doc_ids, pa.array(piece, pa.int32()), pa.array(start), pa.array(end - begin), tokens]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "tokens"])
+#: Ids and pieces packed together, at least; each such group leaves at most a few sequences
+#: part-full, so a task also gets this many bytes of text.
+GROUP_IDS, GROUP_PIECES = 1 << 22, 8192
 
-    return documents.select("doc_id", "text").mapInArrow(cut, PIECES)
+SEQUENCES = "sequence_id long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,offset:long>>, tokens binary"
 
 
 def best_fit(
@@ -93,80 +72,84 @@ def best_fit(
     return bins
 
 
-def pack(
-    pieces: DataFrame,
-    capacity: int,
+def cut_pieces(block: pa.RecordBatch, tokenizer: str, capacity: int, end_id: int) -> tuple[pa.Table, np.ndarray]:
+    """The pieces of at most `capacity` ids of a block's documents, and all their ids in order."""
+    ids, first = encode_documents(block.column("text"), tokenizer, end_id)
+    counts = -(-np.diff(first) // capacity)
+    piece = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = piece * capacity
+    length = np.minimum(capacity, np.repeat(np.diff(first), counts) - start)
+    doc_id = block.column("doc_id").cast(pa.int64()).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+    columns = {"doc_id": doc_id, "piece": pa.array(piece, pa.int32()), "start": pa.array(start), "length": pa.array(length)}
+    return pa.table(columns), ids
+
+
+def pack_texts(
+    documents: DataFrame,
+    tokenizer: str,
+    capacity: int = 4096,
     max_documents: int | None = None,
     max_attention: int | None = None,
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01),
     rule: str = "norm",
+    end_id: int = 1,
 ) -> DataFrame:
-    """Put all pieces into sequences of token ids; no capacity is exceeded.
-
-    A document that occurs several times is never twice in one sequence, as training would then
-    see its text next to itself; rows without a `doc_id` count as different documents.
-    A sequence holds the ids of its `pieces` one after another in `tokens`, each from its `offset`.
-    Left unset, the document and attention capacities are those a full sequence can reach, so
-    tokens alone bind and the fewest sequences result. A piece that alone exceeds a capacity gets
-    a sequence of its own. Pieces are dealt at random into groups that are packed in parallel.
+    """Encode whole texts, `end_id` after each, and pack them into sequences; no capacity is exceeded.
+
+    Texts over `capacity` ids are cut into pieces of that length. A sequence holds the ids of its
+    `pieces` one after another in `tokens`, as little-endian 32-bit integers, each piece from its
+    `offset`. Left unset, the document and attention capacities are those a full sequence can
+    reach, so tokens alone bind and the fewest sequences result. A piece that alone exceeds a
+    capacity gets a sequence of its own.
+
+    A null or empty text holds `end_id` alone. A document that occurs several times is never twice
+    in one sequence, as training would then see its text next to itself; rows without a `doc_id`
+    count as different documents. Other columns are ignored.
     """
     capacities = (capacity, max_documents or capacity, max_attention or capacity**2)
-    count, ids = pieces.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    groups = 1 + max(count // GROUP_PIECES, ids // GROUP_IDS)
-    group = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(groups)).alias("group")
-    dealt = pieces.select(group, "*").repartition(groups, "group")  # long work: never merged into few tasks
-    return dealt.groupBy("group").applyInArrow(_packer(capacities, weights, rule), SEQUENCES)
-
-
-def _packer(capacities: tuple, weights: tuple, rule: str) -> Callable[[pa.Table], pa.Table]:
-    def fill(rows: pa.Table) -> pa.Table:
-        encoder.cache_clear()  # the words this worker has learnt take room and are not needed here
-        order = pc.sort_indices(rows, [("doc_id", "ascending"), ("piece", "ascending")]).to_numpy()
-        names = zip(*(rows[c].take(pa.array(order)).to_pylist() for c in ("doc_id", "piece")), strict=True)
-        names = [None if name[0] is None else name for name in names]
-        bins = best_fit(rows["length"].to_numpy()[order], capacities, weights, rule, names)
-        rows = rows.combine_chunks().take(pa.array(order[np.argsort(bins, kind="stable")]))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << 36
+        waiting: list[tuple[pa.Table, np.ndarray]] = []
+        for block in text_blocks(batches, "text", ENCODED_BYTES):
+            waiting.append(cut_pieces(block, tokenizer, capacity, end_id))
+            if sum(len(ids) for _, ids in waiting) >= GROUP_IDS or sum(len(t) for t, _ in waiting) >= GROUP_PIECES:
+                yield (packed := together(waiting, next_id))
+                next_id += len(packed)
+                waiting = []
+        if waiting:
+            yield together(waiting, next_id)
+
+    def together(waiting: list[tuple[pa.Table, np.ndarray]], next_id: int) -> pa.RecordBatch:
+        rows, ids = pa.concat_tables(t for t, _ in waiting), np.concatenate([x for _, x in waiting])
         lengths = rows["length"].to_numpy()
+        begin = np.r_[0, np.cumsum(lengths)]
+        names = [None if doc is None else (doc, piece) for doc, piece in zip(rows["doc_id"].to_pylist(), rows["piece"].to_pylist(), strict=True)]
+        bins = best_fit(lengths, capacities, weights, rule, names)
+        order = np.argsort(bins, kind="stable")
+        rows = rows.take(pa.array(order)).combine_chunks()
         first = np.r_[0, np.cumsum(np.bincount(bins))]  # of each sequence's pieces
-        ends = np.r_[0, np.cumsum(lengths)]
+        ends = np.r_[0, np.cumsum(lengths[order])]
         offset = ends[:-1] - np.repeat(ends[first[:-1]], np.diff(first))
-        columns = ["doc_id", "piece", "start", "length"]
-        pieces = pa.StructArray.from_arrays([*(_whole(rows[c]) for c in columns), pa.array(offset)], [*columns, "offset"])
-        sequence_id = (rows["group"][0].as_py() << 20) + np.arange(len(first) - 1)
-        lists = [pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), x) for cuts, x in ((first, pieces), (ends[first], _whole(rows["tokens"]).flatten()))]
-        return pa.table([pa.array(sequence_id), *lists], names=["sequence_id", "pieces", "tokens"])
-
-    return fill
+        fields = [*(c.combine_chunks() for c in rows.columns), pa.array(offset)]
+        pieces = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.StructArray.from_arrays(fields, [*rows.column_names, "offset"]))
+        tokens = [b"".join(ids[begin[i] : begin[i + 1]].tobytes() for i in order[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
+        sequence_id = pa.array(next_id + np.arange(len(tokens)))
+        return pa.record_batch([sequence_id, pieces, pa.array(tokens, pa.binary())], names=["sequence_id", "pieces", "tokens"])
 
-
-def _whole(column: pa.ChunkedArray) -> pa.Array:
-    return pa.concat_arrays(column.chunks)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    near = documents.select("doc_id", "text").coalesce(1 + size // (2 * GROUP_IDS))
+    return near.mapInArrow(fill, SEQUENCES)
 
 
 def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """Where each piece lies, and the crc32 of its ids there as little-endian 32-bit integers."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pieces, tokens = batch.column("pieces"), batch.column("tokens")
-            rows, ids = pieces.flatten(), tokens.values.to_numpy(zero_copy_only=False)
-            sequence = pc.list_parent_indices(pieces)
-            doc_id, piece, start, length, offset = rows.flatten()
-            begin = tokens.offsets.to_numpy()[sequence.to_numpy()] + offset.to_numpy()
-            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begin, begin + length.to_numpy(), strict=True)]
-            columns = [doc_id, piece, start, length, pa.array(sums, pa.int64()), batch.column("sequence_id").take(sequence), offset]
-            yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return sequences.select("sequence_id", "pieces", "tokens").mapInArrow(check, schema)
+    """Where each piece lies, and the crc32 of its ids there."""
+    inside = lambda p: F.substring("tokens", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+    checked = F.transform("pieces", lambda p: F.struct(*(p[c].alias(c) for c in ("doc_id", "piece", "start", "length")), F.crc32(inside(p)).alias("ids_crc32"), p["offset"].alias("offset")))
+    return sequences.select("sequence_id", F.inline(checked))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack a whole corpus into stored sequences of 4096 tokens and list what they hold."""
-    sequences = pack_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+    sequences = pack_texts(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer())
     return piece_checksums(stored(sequences, "sequences", compression="zstd"))
-
-
-def pack_texts(documents: DataFrame, capacity: int = 4096) -> DataFrame:
-    """Encode, cut and pack documents into sequences of `capacity` tokens."""
-    return pack(stored(token_pieces(documents, default_tokenizer(), capacity), "pieces", compression="zstd"), capacity)

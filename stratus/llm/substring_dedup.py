@@ -158,7 +158,8 @@ def without_repeats(documents: DataFrame, length: int = 400, anchor: int = 128)
     Texts are taken as UTF-8 bytes, a null one as empty. Strings never cross documents; they may
     overlap, and both occurrences may lie in one document. All are judged on the text as given.
     Returns `doc_id`, `n_bytes` before removal, `kept`, the remaining bytes joined up, and
-    `spans`, the maximal removed ranges. `doc_id` must be unique; other columns are ignored.
+    `spans`, the maximal removed ranges. `doc_id` must be unique; rows without one lose nothing, and
+    their strings count as no occurrence. Other columns are ignored.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
@@ -261,4 +262,6 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut inside a character leaves bytes that are no text; they show as replacement marks.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

@@ -132,7 +132,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     listed = ruled.withColumn("name", F.explode(names_in(F.concat_ws("/", "host", "path"))))
     side = lambda decision: F.sum(F.when(F.col("decision") == decision, F.col("n")).otherwise(0))
     seen = stored(listed.groupBy("name").agg(side("block").alias("blocked"), side("allow").alias("allowed")), "names")
-    names = stored(split_names(seen.select("name"), text_words(pages)), "split-names")
+    names = stored(split_names(seen.select("name"), stored(text_words(pages), "text-words")), "split-names")
     spelled = names.select("name", F.explode("words").alias("word"))
     counted = seen.join(spelled, "name").groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
     weights = word_weights(stored(counted.filter("blocked + allowed > 0"), "word-classes"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stratus.llm.encoding import WordEncoder, default_tokenizer
-from stratus.llm.packing import best_fit, pack, piece_checksums, token_pieces
+from stratus.llm.packing import best_fit, pack_texts, piece_checksums
 from stratus.llm.token_counts import apply_edits, build_trees
 from stratus.llm.token_files import read_token_files, token_checksums, token_starts, write_token_files
 
@@ -45,29 +45,40 @@ def test_token_files(spark, tmp_path, ids):
 
 
 def test_packing_keeps_every_capacity(spark, ids):
-    pieces = token_pieces(documents(spark), default_tokenizer(), 512)
-    packed = pack(pieces, 512, max_documents=3).select("sequence_id", F.inline("pieces")).groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("k"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
+    packed = pack_texts(documents(spark), default_tokenizer(), 512, max_documents=3).select("sequence_id", F.inline("pieces"))
+    packed = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.count("*").alias("k"), F.max(F.col("offset") + F.col("length")).alias("end")).collect()
     assert all(r.n <= 512 and r.k <= 3 and r.end == r.n for r in packed)
     assert sum(r.n for r in packed) == sum(len(ids(t)) + 1 for t in TEXTS)
 
 
 def test_sequences_hold_the_ids_of_their_pieces(spark, ids):
-    sequences = pack(token_pieces(documents(spark), default_tokenizer(), 512), 512)
+    sequences = pack_texts(documents(spark), default_tokenizer(), 512)
     texts = {i * 7: [*ids(t), 1] for i, t in enumerate(TEXTS)}
     sums = {(r.doc_id, r.piece): (r.sequence_id, r.offset, r.ids_crc32) for r in piece_checksums(sequences).collect()}
-    for row in sequences.collect():
-        assert row.tokens == [x for p in row.pieces for x in texts[p.doc_id][p.start : p.start + p.length]]
+    rows = sequences.collect()
+    assert len({r.sequence_id for r in rows}) == len(rows)
+    for row in rows:
+        tokens = np.frombuffer(row.tokens, dtype="<u4")
+        assert tokens.tolist() == [x for p in row.pieces for x in texts[p.doc_id][p.start : p.start + p.length]]
         for p in row.pieces:
-            want = np.array(row.tokens[p.offset : p.offset + p.length], dtype="<u4")
-            assert sums.pop((p.doc_id, p.piece)) == (row.sequence_id, p.offset, zlib.crc32(want.tobytes()))
+            want = zlib.crc32(tokens[p.offset : p.offset + p.length].tobytes())
+            assert sums.pop((p.doc_id, p.piece)) == (row.sequence_id, p.offset, want)
     assert not sums
 
 
+def test_packing_needs_few_sequences(spark, ids):
+    rng = random.Random(6)
+    texts = [" ".join(["word"] * rng.randrange(1, 700)) for _ in range(800)]
+    packed = pack_texts(documents(spark, texts).repartition(20), default_tokenizer(), 1024)
+    assert packed.count() <= 1.01 * sum(len(ids(t)) + 1 for t in texts) / 1024 + 1
+
+
 def test_no_sequence_holds_a_document_twice(spark):
     once = documents(spark)
-    sequences = pack(token_pieces(once.union(once).union(once), default_tokenizer(), 512), 512)
+    sequences = pack_texts(once.union(once).union(once), default_tokenizer(), 512)
     held = sequences.select("sequence_id", F.inline("pieces")).groupBy("sequence_id", "doc_id", "piece").count()
-    assert held.agg(F.max("count"), F.sum("count")).first() == (1, 3 * token_pieces(once, default_tokenizer(), 512).count())
+    pieces = pack_texts(once, default_tokenizer(), 512).select(F.inline("pieces")).count()
+    assert held.agg(F.max("count"), F.sum("count")).first() == (1, 3 * pieces)
 
 
 @pytest.mark.parametrize("rule", ["norm", "dot"])
@@ -95,7 +106,7 @@ def test_counts_after_edits(spark, ids):
 def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), f"{tmp_path}/none", default_tokenizer())
     assert token_starts(read_token_files(spark, f"{tmp_path}/none")).count() == 0
-    assert pack(token_pieces(documents(spark, []), default_tokenizer(), 8), 8).count() == 0
+    assert pack_texts(documents(spark, []), default_tokenizer(), 8).count() == 0
 
 
 def test_words_encode_as_in_their_text():
