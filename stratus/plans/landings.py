@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import analytics, decode, staging
-from stratus.plans.loads import landing_seq
+from stratus.operators.stamps import load_stamps
 from stratus.schemas import MEASURES
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import read_back
@@ -59,12 +59,13 @@ def load_saved_files(spark: SparkSession, files: str, requests: DataFrame, wareh
     """
     use_utc(spark)
     saved = read_response_files(spark, files)
+    saved = saved.join(load_stamps(saved, key="file"), ["file", "landed_at"])
     ids = [F.expr(f"try_cast(regexp_extract(file, '/{c}=([0-9]+)/', 1) AS BIGINT)").alias(c) for c in ("request_id", "response_id")]
     known = requests.select("request_id", "hourly", "timezone", "location_id", F.lit(True).alias("_planned"))
-    triaged = decode.triage(saved.select("file", "landed_at", "payload", *ids).join(known, "request_id", "left"))
+    triaged = decode.triage(saved.select("file", "ingest_seq", "payload", *ids).join(known, "request_id", "left"))
     reason = F.when(F.col("_planned").isNull(), F.lit(UNKNOWN_REQUEST)).otherwise(F.col("reason"))
     rows = decode.hourly_or_reason(
-        triaged.withColumn("reason", reason).withColumn("ingest_seq", landing_seq(F.col("landed_at"), F.col("response_id"))),
+        triaged.withColumn("reason", reason),
         ["file", "request_id", "response_id", "location_id", "ingest_seq"],
     )
     stored = _land(rows, warehouse or new_run_dir(spark, "saved_files"), "observations")

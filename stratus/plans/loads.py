@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from stratus.operators import codes as code_ops
 from stratus.operators import decode, staging
+from stratus.operators.stamps import LEAST_STAMP, load_stamps
 from stratus.plans.fact_store import merge_into_fact, stored_fact, stored_mart, write_fact, write_mart
 from stratus.plans.models import build_models
 from stratus.schemas import MEASURES, RAW_COLUMNS, RAW_SCHEMA
@@ -57,20 +58,6 @@ WHERE NOT coalesce((temperature_2m > 50 OR temperature_2m < -50) AND NOT isnan(t
 """
 
 
-def landing_seq(landed_at: Column, response_id: Column, floor: int | None = None, first_micros: int = 0) -> Column:
-    """Load stamp of a landed response: rises with ``landed_at``, ties broken by ``response_id``.
-
-    Derived from the landing itself, so a retried job stamps the same value.
-    With ``floor`` the stamps start above it (``first_micros`` is the batch's
-    earliest landing), placing a new batch after every existing load.
-    """
-    micros = F.unix_micros(landed_at)
-    tie = F.pmod(response_id, F.lit(1000))
-    if floor is None:
-        return micros * F.lit(1000) + tie
-    return F.lit(floor + 1) + (micros - F.lit(first_micros)) * F.lit(1000) + tie
-
-
 def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> str:
     return warehouse.rstrip("/") if warehouse else new_run_dir(spark, job)
 
@@ -226,7 +213,8 @@ def backfill_resume(spark: SparkSession, folder: str, target: str | None = None)
 def backfill_triage(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """Triaged responses of backfill requests (no run date, hourly resolution)."""
     backfills = requests.filter(F.col("run_date").isNull() & F.col("temporal_resolution").isNull())
-    return decode.triage(decode.with_requests(responses, backfills, ["hourly", "timezone", "location_id"]))
+    asked = decode.with_requests(responses, backfills, ["hourly", "timezone", "location_id"])
+    return decode.triage(asked.join(load_stamps(responses), ["response_id", "landed_at"]))
 
 
 def json_backfill_rows(
@@ -235,10 +223,7 @@ def json_backfill_rows(
     """Rows of the latest accepted response per backfill request, and the rejected responses."""
     triaged = triaged if triaged is not None else backfill_triage(responses, requests)
     rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
-    arrays = decode.accepted_arrays(
-        triaged.withColumn("ingest_seq", landing_seq(F.col("landed_at"), F.col("response_id"))),
-        ["request_id", "location_id", "response_id", "landed_at", "ingest_seq"],
-    )
+    arrays = decode.accepted_arrays(triaged, ["request_id", "location_id", "response_id", "landed_at", "ingest_seq"])
     w = Window.partitionBy("request_id").orderBy(F.col("landed_at").desc(), F.col("response_id").desc())
     latest = arrays.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
     rows = decode.explode_arrays(latest, ["request_id", "location_id", "ingest_seq"])
@@ -263,35 +248,26 @@ def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
-def daily_triage(responses: DataFrame, requests: DataFrame, run_date: date | str | None) -> DataFrame:
-    """Triaged responses of one run date's requests (all run dates when ``None``)."""
+def daily_triage(responses: DataFrame, requests: DataFrame, run_date: date | str | None, batch: int = 0) -> DataFrame:
+    """Triaged responses of one run date's requests (all run dates when ``None``), with load stamps."""
     daily = requests.filter(F.col("run_date").isNotNull())
     if run_date is not None:
         daily = daily.filter(F.col("run_date") == F.lit(date.fromisoformat(str(run_date))))
-    return decode.triage(decode.with_requests(responses, daily, ["hourly", "timezone", "location_id"]))
+    asked = decode.with_requests(responses, daily, ["hourly", "timezone", "location_id"])
+    return decode.triage(asked.join(load_stamps(responses, batch), ["response_id", "landed_at"]))
 
 
-def split_triaged(triaged: DataFrame, floor: int | None = None, first_micros: int = 0) -> tuple[DataFrame, DataFrame]:
+def split_triaged(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Hourly rows of the accepted responses (stamped per response) and the rejected responses.
 
     Nothing is deduplicated: a retried request landed twice yields both
     responses' rows, with different load stamps.
     """
     rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
-    stamped = triaged.withColumn(
-        "ingest_seq", landing_seq(F.col("landed_at"), F.col("response_id"), floor, first_micros)
-    )
-    rows = decode.explode_accepted(stamped, ["response_id", "location_id", "ingest_seq"])
+    rows = decode.explode_accepted(triaged, ["response_id", "location_id", "ingest_seq"])
     return rows, rejects
 
 
-def daily_rows(
-    responses: DataFrame, requests: DataFrame, run_date: date | str | None, floor: int | None = None, first_micros: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of every accepted response of one run date (all run dates when ``None``), and rejects."""
-    return split_triaged(daily_triage(responses, requests, run_date), floor, first_micros)
-
-
 def latest_run_date(requests: DataFrame) -> date:
     return requests.agg(F.max("run_date")).first()[0]
 
@@ -304,26 +280,23 @@ def ingest_day(
     raw_path: str,
     rejects_path: str,
     loads_path: str,
-    floor: int | None = None,
 ) -> DataFrame:
     """Append one run date's accepted rows to the raw table and its rejects to the rejects table.
 
     The decoded rows land first (with their response id and entry index);
     the raw append is then a checked projection of that landing, so the
-    payloads are parsed once.  Returns the landed rows of this run.
+    payloads are parsed once.  Responses that an earlier run has appended
+    keep their stamps and are left out, so a rerun adds only what has landed
+    since.  Returns the landed rows of this run.
     """
-    first = None
-    if floor is not None:
-        first = (
-            responses.join(requests.filter(F.col("run_date") == F.lit(date.fromisoformat(str(run_date)))), "request_id", "left_semi")
-            .agg(F.min(F.unix_micros("landed_at")))
-            .first()[0]
-        )
     # The day's triaged responses feed both the rejects and the rows; they are
     # kept (memory, then disk) so each payload is parsed once.
     triaged = daily_triage(responses, requests, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rows, rejects = split_triaged(triaged, floor, first or 0)
+        rows, rejects = split_triaged(triaged)
+        if path_exists(spark, rejects_path):
+            known = read_back(spark, rejects_path, REJECT_SCHEMA).select("response_id")
+            rejects = rejects.join(known, "response_id", "left_anti")
         append_rows(rejects, REJECT_SCHEMA, rejects_path)
         landing = f"{loads_path}/run_date={run_date}"
         replace_table(rows, landing)
@@ -332,7 +305,8 @@ def ingest_day(
     landed = read_back(spark, landing)
     if not path_exists(spark, raw_path):
         create_empty(spark, RAW_SCHEMA, raw_path)
-    append_rows(raw_rows(landed), RAW_SCHEMA, raw_path)
+    known = read_back(spark, raw_path, RAW_SCHEMA).select("ingest_seq").distinct()
+    append_rows(raw_rows(landed.join(known, "ingest_seq", "left_anti")), RAW_SCHEMA, raw_path)
     return landed
 
 
@@ -358,11 +332,12 @@ def daily_update(
 ) -> DataFrame:
     """Daily job: append the run date's rows to raw, then bring staging, fact and mart up to date.
 
-    The day's load stamps start above every stamp already in raw.  By
-    default every model is rebuilt from all raw rows.  With ``incremental``
-    the day's rows are merged into the stored month-partitioned fact instead
-    (built once from the history when the warehouse has none) and only the
-    mart months they touch are recomputed; both give the same mart.
+    Load stamps follow the landing time, so an older run date done again
+    neither adds rows nor replaces newer values.  By default every model is
+    rebuilt from all raw rows.  With ``incremental`` the hours that the day
+    touches are merged into the stored month-partitioned fact instead (built
+    once from the history when the warehouse has none) and only their mart
+    months are recomputed; both give the same mart.
     """
     use_utc(spark)
     wh = _warehouse(spark, "daily_update", warehouse)
@@ -370,10 +345,8 @@ def daily_update(
     run_date = run_date or latest_run_date(requests)
     history = tables.observations(spark, folder)
     codes = tables.condition_codes(spark, folder)
-    loaded = history.select("ingest_seq")
-    if path_exists(spark, f"{wh}/increments"):  # what earlier runs have added counts too
-        loaded = loaded.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA).select("ingest_seq"))
-    floor = loaded.agg(F.max("ingest_seq")).first()[0] or 0
+    if (history.agg(F.max("ingest_seq")).first()[0] or 0) >= LEAST_STAMP:
+        raise ValueError("the raw history has load stamps that a landing time may not exceed")
     paths = {
         "fact_weather_data": f"{wh}/models/fact_weather_data.parquet",
         "dm_monthly_weather": f"{wh}/models/dm_monthly_weather.parquet",
@@ -382,15 +355,16 @@ def daily_update(
         build_models(spark, history, codes, f"{wh}/models")
     landed = ingest_day(
         spark, tables.api_responses(spark, folder), requests, run_date,
-        f"{wh}/increments", f"{wh}/rejects", f"{wh}/loads", floor=floor,
+        f"{wh}/increments", f"{wh}/rejects", f"{wh}/loads",
     )
+    raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
     if incremental:
+        hours = landed.select("location_id", "date").distinct()
         merge_into_fact(
             spark, paths["fact_weather_data"], paths["dm_monthly_weather"],
-            landed.select(*RAW_COLUMNS), code_ops.validate_codes(codes), f"{wh}/work",
+            raw.join(hours, ["location_id", "date"], "left_semi"), code_ops.validate_codes(codes), f"{wh}/work",
         )
     else:
-        raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
         paths = build_models(spark, raw, codes, f"{wh}/models")
     return stored_mart(spark, paths["dm_monthly_weather"])
 

@@ -62,7 +62,7 @@ def run_daily_ingest_stream(
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        triaged = daily_triage(batch, requests, None).persist(StorageLevel.MEMORY_AND_DISK)
+        triaged = daily_triage(batch, requests, None, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows, rejects = split_triaged(triaged)
             replace_table(rows, f"{target}/loads/batch_id={batch_id}")

@@ -2,7 +2,9 @@ import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from stratus.operators.stamps import load_stamps
 from stratus.plans import ingest, loads, models
 from stratus.plans.sqltext import FACT_SQL
 from stratus.schemas import RAW_COLUMNS
@@ -82,8 +84,6 @@ def test_daily_ingest_appends_checked_rows(spark, odd, tmp_path):
     raw = spark.read.parquet(f"{wh}/observations")
     assert raw.columns == RAW_COLUMNS and raw.count() == len(want)
     # a frame with an extra column is refused instead of being silently trimmed
-    from pyspark.sql import functions as F
-
     from stratus.schemas import RAW_SCHEMA
     from stratus.sinks.tables import SchemaMismatchError, append_rows
 
@@ -132,8 +132,6 @@ def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     assert_same(merged, folder, FACT_SQL)
     assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather.parquet").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
     # merging the same newer loads again changes neither table
-    from pyspark.sql import functions as F
-
     from stratus.operators import codes as code_ops
     from stratus.sources import tables
 
@@ -152,3 +150,24 @@ def test_incremental_daily_update_matches_full_rebuild(spark, odd, tmp_path):
     full = loads.daily_update(spark, odd, warehouse=str(tmp_path / "full"))
     incremental = loads.daily_update(spark, odd, warehouse=str(tmp_path / "inc"), incremental=True)
     _compare(full.collect(), incremental.collect())
+
+
+def test_answers_of_one_instant_get_stamps_of_their_own(spark):
+    landed = [(2001, "2024-05-01 10:00:00.000001"), (3001, "2024-05-01 10:00:00.000001"), (7, "2024-05-01 10:00:00.9"), (1, "2024-05-01 10:00:01")]
+    answers = spark.createDataFrame([*landed, landed[0]], "response_id long, landed_at string").withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    stamps = {r.response_id: r.ingest_seq for r in load_stamps(answers).collect()}
+    assert stamps[2001] < stamps[3001] < stamps[7] < stamps[1] and len(stamps) == 4
+    later = {r.ingest_seq for r in load_stamps(answers, batch=1).collect()}
+    assert not later & set(stamps.values())
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_an_older_date_done_again_changes_nothing(spark, odd, tmp_path, incremental):
+    wh = str(tmp_path / "wh")
+    dates = [r[0] for r in spark.read.parquet(f"{odd}/fetch_requests.parquet").select("run_date").dropna().distinct().orderBy(F.desc("run_date")).limit(2).collect()]
+    for run_date in reversed(dates):
+        mart = loads.daily_update(spark, odd, run_date, wh, incremental)
+    before, rows = mart.collect(), spark.read.parquet(f"{wh}/increments").count()
+    again = loads.daily_update(spark, odd, dates[1], wh, incremental)
+    _compare(before, again.collect())
+    assert spark.read.parquet(f"{wh}/increments").count() == rows
