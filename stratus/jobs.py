@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from stratus.plans import exports, ingest, landings, learning, loads, models, quality, reports, requests, single_city
+from stratus.plans import exports, fetch, ingest, landings, learning, loads, models, profiles, quality, reports, requests, single_city, surveys
 from stratus.streaming import jobs as streaming
+from stratus.streaming import overdue
 
 JOBS = {
     # models
@@ -48,6 +49,16 @@ JOBS = {
     "mart_revisions": reports.mart_revisions,
     "filled_hourly_series": reports.filled_hourly_series,
     "wind_pressure_daily": landings.wind_pressure_daily,
+    # surveys of the raw table
+    "neighbour_outliers": surveys.neighbour_outliers,
+    "series_breaks": surveys.series_breaks,
+    "period_profile": profiles.period_profile,
+    "answer_agreement": surveys.answer_agreement,
+    "compact_raw_table": surveys.compact_raw_table,
+    # fetching
+    "fetch_archive": fetch.fetch_archive,
+    "fetch_backfill_range": fetch.fetch_backfill_range,
+    "archive_to_mart": fetch.archive_to_mart,
     # request planning
     "plan_requests": requests.plan_requests,
     "daily_requests": requests.daily_requests,
@@ -74,6 +85,7 @@ JOBS = {
     "notebook_export_csv": exports.notebook_export_csv,
     "csv_chunked_load": exports.csv_chunked_load,
     # streaming
+    "overdue_requests": overdue.overdue_requests,
     "daily_ingest_stream": streaming.daily_ingest_stream,
     "streaming_monthly_mart": streaming.streaming_monthly_mart,
     "streaming_rejects_monitor": streaming.streaming_rejects_monitor,

@@ -49,11 +49,15 @@ def dedup_latest(
 ) -> DataFrame:
     """One row per ``(*keys, time_col)``: the one with the highest ``order_col``.
 
+    Where rows still know their place ``hour_index`` in a load that holds an
+    hour twice, the later one counts.
+
     Planned as a shuffle on ``(keys, hour)`` with a per-partition top-1
     (``WindowGroupLimit``) before the exchange, so repeated loads of a hot
     location are thinned map-side and the hour key spreads them evenly.
     """
-    w = Window.partitionBy(*keys, time_col).orderBy(F.col(order_col).desc())
+    order = [F.col(c).desc() for c in (order_col, "hour_index") if c in rows.columns]
+    w = Window.partitionBy(*keys, time_col).orderBy(*order)
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 

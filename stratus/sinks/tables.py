@@ -8,9 +8,12 @@ null-filled or silently dropped.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -79,9 +82,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 class VersionedTable:
     """A table whose content is switched between immutable versions.
 
-    Each write goes to a fresh ``v-<id>`` folder; a one-line pointer names
-    the current version.  A rewrite therefore never overwrites the folder it
-    reads from, and readers see either the old or the new version.
+    Each write goes to a fresh ``v-<id>`` folder, and only then a line naming
+    it is added to the list of versions, of which the newest counts.  A
+    rewrite therefore never overwrites the folder it reads from, nothing is
+    ever deleted, and after a failure readers still see the old version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -89,14 +93,14 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     @property
-    def _pointer(self) -> str:
-        return f"{self.root}/_current"
+    def _versions(self) -> str:
+        return f"{self.root}/_versions"
 
     def current(self) -> str | None:
-        if not path_exists(self.spark, self._pointer):
+        if not path_exists(self.spark, self._versions):
             return None
-        row = self.spark.read.text(self._pointer).first()
-        return f"{self.root}/{row[0]}" if row else None
+        newest = self.spark.read.text(self._versions).agg(F.max("value")).first()[0]
+        return f"{self.root}/{newest.split()[1]}" if newest else None
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         version = self.current()
@@ -105,11 +109,10 @@ class VersionedTable:
         return read_back(self.spark, version, schema)
 
     def write(self, df: DataFrame) -> str:
-        import uuid
-
         name = f"v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}")
-        self.spark.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(self._pointer)
+        line = f"{time.time_ns():020d} {name}"
+        self.spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("append").text(self._versions)
         return f"{self.root}/{name}"
 
 

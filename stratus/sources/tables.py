@@ -77,6 +77,7 @@ SCHEMAS = {
     "api_responses": RESPONSES_SCHEMA,
     "positional_blocks": BLOCKS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
+    "archive_replies": "request_id long, attempt long, status int, body string",
 }
 
 
@@ -119,3 +120,7 @@ def positional_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines")
+
+
+def archive_replies(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "archive_replies")

@@ -8,34 +8,22 @@ exactly-once results across restarts.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.operators import decode, marts, staging
-from stratus.plans.fact_store import stored_mart
+from stratus.operators import decode
 from stratus.plans.loads import DECODED_COLUMNS, daily_triage, raw_rows, split_triaged
-from stratus.schemas import MART_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from stratus.schemas import MART_COLUMNS, MART_SCHEMA
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import (
-    overwrite_partitions,
-    path_exists,
-    read_back,
-    rebalanced_for_partitioned_write,
-    remove_own_folder,
-    replace_table,
-)
+from stratus.sinks.tables import read_back, replace_table
 from stratus.sources import tables
+from stratus.streaming.months import changed_months
 from stratus.streaming.sources import stream_table
 
-MONTH = "month"
-STORED_RAW = T.StructType([*RAW_SCHEMA.fields, T.StructField(MONTH, T.StringType())])
-
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
+def run_query(query_builder, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     query = writer.start()
@@ -72,7 +60,7 @@ def run_daily_ingest_stream(
         landed = read_back(spark, f"{target}/loads/batch_id={batch_id}")
         replace_table(raw_rows(landed), f"{target}/observations/batch_id={batch_id}")
 
-    return _run(responses.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_query(responses.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
 
 def daily_ingest_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -93,50 +81,20 @@ def landed_stream_rows(spark: SparkSession, target: str) -> DataFrame:
 # --- live monthly mart -------------------------------------------------------------------
 
 
-def merge_latest_hours(spark: SparkSession, batch: DataFrame, store: str, mart: str, work: str) -> None:
-    """Fold one batch of raw rows into the latest-valid-row store and refresh touched mart months.
-
-    The store keeps, per location and hour, the valid row with the highest
-    load stamp, partitioned by UTC month.  A batch touches only its months:
-    those partitions are merged by highest stamp (so a late, older load never
-    replaces a newer one), rewritten through a side folder, and the same
-    months of the mart are re-aggregated.  Merging a batch twice changes
-    nothing.
-    """
-    latest = staging.dedup_observations(batch).select(*RAW_COLUMNS, F.date_format("date", "yyyy-MM").alias(MONTH))
-    side_new = f"{work}/new-{uuid.uuid4().hex[:8]}"
-    replace_table(latest, side_new)
-    latest = read_back(spark, side_new, STORED_RAW)
-    if path_exists(spark, store):
-        months = latest.select(MONTH).distinct()
-        stored = read_back(spark, store, STORED_RAW).join(months, MONTH, "left_semi")
-        candidates = stored.unionByName(latest)
-    else:
-        candidates = latest
-    merged = staging.dedup_latest(candidates)
-    side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
-    replace_table(merged, side)
-    merged = read_back(spark, side, STORED_RAW)
-    overwrite_partitions(rebalanced_for_partitioned_write(merged, MONTH), store, [MONTH])
-    month_mart = (
-        marts.dm_monthly_weather(staging.project_staging(merged.drop(MONTH)))
-        .select(*MART_COLUMNS, F.date_format("date_month", "yyyy-MM").alias(MONTH))
-        .hint("rebalance", MONTH)
-    )
-    overwrite_partitions(month_mart, mart, [MONTH])
-    remove_own_folder(spark, side_new)
-    remove_own_folder(spark, side)
-
-
 def run_monthly_mart_stream(spark: SparkSession, raw_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
+    """Keep the monthly mart current under ``target``: each batch adds the rows of the months it changes."""
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_hours(spark, batch, f"{target}/latest_hours", f"{target}/dm_monthly_weather", f"{target}/work/{batch_id}")
+        replace_table(batch, f"{target}/dm_monthly_weather/batch_id={batch_id}")
 
-    return _run(raw_stream.writeStream.foreachBatch(each_batch), checkpoint, available_now)
+    return run_query(changed_months(raw_stream).writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, available_now)
 
 
 def read_live_mart(spark: SparkSession, target: str) -> DataFrame:
-    return stored_mart(spark, f"{target}/dm_monthly_weather")
+    """The newest row of every location and month."""
+    rows = read_back(spark, f"{target}/dm_monthly_weather", T.StructType([*MART_SCHEMA.fields, T.StructField("batch_id", T.LongType())]))
+    newest = rows.groupBy("location_id", "date_month").agg(F.max_by(F.struct(*MART_COLUMNS[2:]), "batch_id").alias("row"))
+    return newest.select("location_id", "date_month", "row.*")
 
 
 def streaming_monthly_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -183,7 +141,7 @@ def run_rejects_monitor(
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
-        return _run(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
+        return run_query(counts.writeStream.outputMode("complete").foreachBatch(each_batch), checkpoint, available_now)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 

@@ -1,6 +1,8 @@
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from stratus.operators import staging
 from stratus.plans import models
 from stratus.streaming import jobs
 from stratus.streaming.sources import stream_files
@@ -69,6 +71,26 @@ def test_live_mart_equals_batch_mart(spark, odd, tmp_path):
     assert_same(jobs.read_live_mart(spark, target), odd, models.MONTHLY_MART_ROWS_SQL)
 
 
+def test_a_revised_hour_changes_one_month(spark, odd, tmp_path):
+    landing, target = tmp_path / "landing", str(tmp_path / "mart")
+    landing.mkdir()
+    raw = spark.read.parquet(f"{odd}/observations.parquet")
+    run = lambda: jobs.run_monthly_mart_stream(spark, stream_files(spark, f"{landing}/*", "observations"), target, f"{target}/_checkpoint")
+    raw.write.parquet(f"{landing}/all")
+    run()
+    before = {r[:2]: r for r in jobs.read_live_mart(spark, target).collect()}
+    hour = staging.dedup_observations(raw).orderBy("location_id", "date").limit(1)
+    later = hour.withColumns({"ingest_seq": F.col("ingest_seq") + 1, "rain": F.lit(1000.0)})
+    older = hour.withColumns({"ingest_seq": F.col("ingest_seq") - 1, "rain": F.lit(9999.0)})
+    later.union(older).union(hour).write.parquet(f"{landing}/revised")
+    run()
+    newest = max(int(p.name.split("=")[1]) for p in (tmp_path / "mart/dm_monthly_weather").glob("batch_id=*"))
+    changed = spark.read.parquet(f"{target}/dm_monthly_weather/batch_id={newest}").collect()
+    assert len(changed) == 1 and changed[0].total_rain - before[changed[0][:2]].total_rain == 1000 - (hour.first().rain or 0)
+    after = {r[:2]: r for r in jobs.read_live_mart(spark, target).collect()}
+    assert {k for k in before if before[k] != after[k]} == {changed[0][:2]} and len(after) == len(before)
+
+
 def test_rejects_monitor_counts(spark, odd, tmp_path):
     got = jobs.streaming_rejects_monitor(spark, odd, str(tmp_path / "monitor"))
     con = duckdb.connect()
