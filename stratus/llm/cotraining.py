@@ -188,7 +188,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, rounds: int = 2, sur
     probability 1.
     """
     labels = labels.filter("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    rows = stored(document_features(documents).join(labels, "doc_id", "left"), "document-features")
+    # Labels grow with the corpus, so they are never sent to every executor.
+    rows = stored(document_features(documents).join(labels.hint("merge"), "doc_id", "left"), "document-features")
     order = F.xxhash64("doc_id")
     chosen = (F.pmod(order, F.lit(4)) == 0) & F.col("label").isNotNull()
     kinds = {r[0]: r for r in rows.filter("label is not null").groupBy(chosen).agg(F.count("*"), F.count_distinct("label")).collect()}

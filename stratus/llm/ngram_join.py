@@ -28,6 +28,7 @@ from stratus.llm.words import hash_words, mix, shingles, text_blocks
 FAMILY_BLOCK = 128
 #: N-grams whose fragments are matched in one task.
 NGRAMS_PER_BUCKET = 3_000_000
+MEMBERS = "ngram_set long, families array<struct<hub:long,blocks:long>>, ngrams binary"
 #: N-grams of a family whose overlaps are counted at once.
 COUNTED_NGRAMS = 4096
 
@@ -94,6 +95,22 @@ def fragment_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def packed_keys(sets: list[np.ndarray], ids: np.ndarray, percent: int, buckets: int) -> pa.RecordBatch:
+    """The keys of sets and the sets they belong to, in one row for each bucket of keys."""
+    keys, owners = fragment_keys(sets, percent)
+    bucket = (keys % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    filled, begin = np.unique(bucket[order], return_index=True)
+    parts = np.split(order, begin[1:]) if len(filled) else []
+    columns = [[x[p].tobytes() for p in parts] for x in (keys, ids[owners])]
+    return pa.record_batch([pa.array(filled, pa.int64()), *(pa.array(c, pa.binary()) for c in columns)], names=["bucket", "keys", "sets"])
+
+
+def packed_ngrams(sets: list[np.ndarray]) -> pa.Array:
+    """The upper 48 bits of all n-grams of each set."""
+    return pa.array([s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in sets], pa.binary())
+
+
 def _meetings(table: pa.Table) -> pa.Table:
     """Every set that shares a key, with the smallest set under that key as its hub."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), dtype=np.uint64)
@@ -154,6 +171,24 @@ def _largest_families(families: DataFrame) -> DataFrame:
     return families.join(found.join(sizes, ["hub", "n"]).select("hub"), "hub", "left_anti")
 
 
+def meeting_families(packed: DataFrame) -> DataFrame:
+    """The `families` each `ngram_set` belongs to, and into how many blocks each is cut."""
+    met = packed.groupBy("bucket").applyInArrow(_meetings, "hub long, ngram_set long").distinct()
+    met = stored(met, "families")
+    met = stored(_largest_families(met.unionByName(met.select("hub", F.col("hub").alias("ngram_set")).distinct())), "large-families")
+    blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
+    return met.join(blocks, "hub").groupBy("ngram_set").agg(F.collect_list(F.struct("hub", "blocks")).alias("families"))
+
+
+def family_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between similar sets, `a` and `b`, that hold their groups together."""
+    members = members.select("ngram_set", "ngrams", F.inline("families"))
+    own = F.pmod(F.xxhash64("ngram_set"), F.col("blocks"))
+    members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = members.select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "ngram_set", "ngrams")
+    return members.groupBy("hub", "i", "j").applyInArrow(lambda table: _links(table, percent), "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates of every document: `doc_id`, `n_shingles`, `component_id`.
 
@@ -179,48 +214,23 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             sets, ids = ngram_sets(block, size)
-            keys, owners = fragment_keys(sets, percent)
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            filled, begin = np.unique(bucket[order], return_index=True)
-            parts = np.split(order, begin[1:]) if len(filled) else []
-            yield pa.record_batch(
-                [
-                    pa.array(filled, pa.int64()),
-                    pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                    pa.array([ids[owners[p]].tobytes() for p in parts], pa.binary()),
-                ],
-                names=["bucket", "keys", "sets"],
-            )
+            yield packed_keys(sets, ids, percent, buckets)
 
     # Keys are cut once for each distinct set, so copies of a text never fill a group.
     known = described.filter("n_shingles > 0 and doc_id is not null")
     shown = stored(known.groupBy("ngram_set").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "distinct-sets")
     copies = known.join(shown.filter("n > 1").select("ngram_set", F.col("doc_id").alias("first")), "ngram_set").filter("doc_id <> first")
     packed = documents.filter("doc_id is not null").join(copies.select("doc_id"), "doc_id", "left_anti").mapInArrow(cut, "bucket long, keys binary, sets binary")
-    met = packed.groupBy("bucket").applyInArrow(_meetings, "hub long, ngram_set long").distinct()
-    met = stored(met, "families")
-    met = stored(_largest_families(met.unionByName(met.select("hub", F.col("hub").alias("ngram_set")).distinct())), "large-families")
-    blocks = met.groupBy("hub").agg(F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks"))
-    families = met.join(blocks, "hub").groupBy("ngram_set").agg(F.collect_list(F.struct("hub", "blocks")).alias("families"))
+    families = meeting_families(packed)
     members = documents.join(shown.drop("n").join(families, "ngram_set"), "doc_id")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             sets, _ = ngram_sets(block, size)
-            ngrams = pa.array([s.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for s in sets], pa.binary())
-            yield pa.record_batch([block.column("ngram_set"), block.column("families"), ngrams], names=["ngram_set", "families", "ngrams"])
-
-    members = members.select("text", "ngram_set", "families").mapInArrow(
-        gather, "ngram_set long, families array<struct<hub:long,blocks:long>>, ngrams binary"
-    )
-    members = members.select("ngram_set", "ngrams", F.inline("families"))
-    own = F.pmod(F.xxhash64("ngram_set"), F.col("blocks"))
-    members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = members.select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "ngram_set", "ngrams")
-    links = members.groupBy("hub", "i", "j").applyInArrow(lambda table: _links(table, percent), "a long, b long")
+            yield pa.record_batch([block.column("ngram_set"), block.column("families"), packed_ngrams(sets)], names=["ngram_set", "families", "ngrams"])
 
-    roots = components(links).withColumnRenamed("node", "ngram_set")
+    members = members.select("text", "ngram_set", "families").mapInArrow(gather, MEMBERS)
+    roots = components(family_links(members, percent)).withColumnRenamed("node", "ngram_set")
     grouped = described.join(roots, "ngram_set", "left").withColumn("root", F.coalesce("root", "ngram_set"))
     grouped = stored(grouped.select("doc_id", "n_shingles", "root"), "grouped-documents")
     least = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -3,6 +3,10 @@
 Very common words mark the spots of a text. The content words that follow each of them form a
 short chain, and the set of these chains is the fingerprint. Fingerprints are compared by the
 Jaccard similarity of their sets; sets whose sizes differ too much are told apart unread.
+
+To find similar ones in a whole corpus, fingerprints are partitioned by the size of their sets. Only
+those in the same or a neighbouring partition that agree in a whole range of signatures meet, so a
+signature that very many texts share brings none of them together by itself.
 """
 
 from __future__ import annotations
@@ -17,6 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.llm.components import components
+from stratus.llm.ngram_join import MEMBERS, NGRAMS_PER_BUCKET, family_links, meeting_families, packed_keys, packed_ngrams
+from stratus.llm.storage import stored
 from stratus.llm.words import BLOCK_BYTES, block_bytes, hash_words, mix, range_hashes, text_blocks
 
 #: Very common words of English, German, French and Spanish.
@@ -92,3 +99,35 @@ def _jaccard(first: str, second: str, least: float) -> float:
     a, b = (np.frombuffer(b64decode(x), dtype=np.uint32) for x in (first, second))
     both = len(a) + len(b) - len(np.union1d(a, b))
     return both / (len(a) + len(b) - both)
+
+
+def similar_fingerprints(marked: DataFrame, column: str = "fingerprint", percent: int = 80) -> DataFrame:
+    """Group documents whose fingerprints are alike: `doc_id`, `group_id`.
+
+    Two link when the Jaccard similarity of their signature sets is `percent` or more; `group_id` is
+    the smallest `doc_id` reachable over links. Equal fingerprints are compared once, however many
+    documents share them. Rows that repeat stay; a null fingerprint links with nothing.
+    """
+    rows = stored(marked.select("doc_id", F.xxhash64(column).alias("ngram_set"), F.col(column).alias("signs")), "fingerprints")
+    distinct = stored(rows.filter("signs is not null").dropDuplicates(["ngram_set"]).select("ngram_set", "signs"), "distinct-fingerprints")
+    total = distinct.agg(F.sum(F.length("signs"))).first()[0] or 0
+    buckets = 1 + total * 3 // 16 // NGRAMS_PER_BUCKET
+
+    def sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.frombuffer(b64decode(x), dtype=np.uint32).astype(np.uint64) << np.uint64(32) for x in batch.column("signs").to_pylist()]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield packed_keys(sets(batch), batch.column("ngram_set").to_numpy(), percent, buckets)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([batch.column("ngram_set"), batch.column("families"), packed_ngrams(sets(batch))], names=["ngram_set", "families", "ngrams"])
+
+    families = meeting_families(distinct.mapInArrow(cut, "bucket long, keys binary, sets binary"))
+    members = distinct.join(families, "ngram_set").mapInArrow(gather, MEMBERS)
+    roots = components(family_links(members, percent)).withColumnRenamed("node", "ngram_set")
+    grouped = rows.join(roots, "ngram_set", "left").select("doc_id", "signs", F.coalesce("root", "ngram_set").alias("root"))
+    least = grouped.filter("signs is not null").groupBy("root").agg(F.min("doc_id").alias("group_id"))
+    group = F.when(F.col("signs").isNotNull(), F.col("group_id")).otherwise(F.col("doc_id"))
+    return grouped.join(least, "root", "left").select("doc_id", group.alias("group_id"))

@@ -1,8 +1,10 @@
 """Quality, fingerprints, source mixing and revisits on made-up rows."""
 
 import random
+from base64 import b64decode
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +13,7 @@ from stratus.llm.cotraining import quality_scores
 from stratus.llm.encoding import default_tokenizer
 from stratus.llm.mixing import count_tokens, mix_sources, temperature
 from stratus.llm.revisits import canonical_url, resolve_revisits
-from stratus.llm.spot_signatures import add_fingerprints, likeness
+from stratus.llm.spot_signatures import add_fingerprints, likeness, similar_fingerprints
 
 
 def test_classifier_on_held_out_labels(spark):
@@ -54,6 +56,30 @@ def test_fingerprints(spark):
     assert near == [pytest.approx(3 / 7), 1.0, 1.0, 0.0]
 
 
+def test_similar_fingerprints(spark):
+    # Made-up texts: families of near copies, all of them with one signature in common.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("bcdfghklm", k=6))
+    rows = []
+    for _ in range(25):
+        base = [word() for _ in range(rng.choice([8, 40, 150]))]
+        for _ in range(6):
+            copy = [word() if rng.random() < rng.choice([0, 0.03, 0.1]) else w for w in base]
+            rows.append((len(rows), "the shared phrase " + " ".join(f"{a} the {b}" for a, b in zip(copy[::2], copy[1::2]))))
+    rows += [(len(rows), None), (len(rows) + 1, ""), (len(rows) + 2, "")]
+    marked = add_fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), {"text": "fingerprint"})
+    signs = {r.doc_id: set(np.frombuffer(b64decode(r.fingerprint), np.uint32)) for r in marked.collect()}
+    for percent in (80, 60):
+        root = {i: i for i in signs}
+        while True:
+            near = {i: min(root[j] for j in signs if 100 * len(signs[i] & signs[j]) >= percent * len(signs[i] | signs[j])) for i in signs}
+            if near == root:
+                break
+            root = near
+        got = {r.doc_id: r.group_id for r in similar_fingerprints(marked, percent=percent).collect()}
+        assert got == root and 25 < len(set(root.values())) < 150
+
+
 def sources(spark):
     rows = [(i, "big" if i % 10 else None, i % 7) for i in range(3000)]
     return spark.createDataFrame(rows, "doc_id long, source string, n long")
