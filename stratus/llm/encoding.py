@@ -86,6 +86,10 @@ class WordEncoder:
         first = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
         return table, ends[first] // 4 if len(ids) else first
 
+    def forget(self) -> None:
+        """Free the remembered words, as a worker may live on without encoding again."""
+        self._known.clear()
+
 
 @cache
 def encoder(path: str) -> WordEncoder:

@@ -35,6 +35,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, name: str = "n_tokens") -
         for block in text_blocks(batches, "text", ENCODED_BYTES):
             ids = encoder(tokenizer).encode(block.column("text"))[1]
             yield pa.record_batch([*block.columns, pa.array(np.diff(ids), pa.int64())], names=[*block.schema.names, name])
+        encoder(tokenizer).forget()
 
     return documents.mapInArrow(count, StructType([*documents.schema, StructField(name, LongType())]))
 

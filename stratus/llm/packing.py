@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents
+from stratus.llm.encoding import ENCODED_BYTES, default_tokenizer, encode_documents, encoder
 from stratus.llm.storage import stored
 from stratus.llm.words import text_blocks
 
@@ -117,6 +117,7 @@ def pack_texts(
                 yield (packed := together(waiting, next_id))
                 next_id += len(packed)
                 waiting = []
+        encoder(tokenizer).forget()
         if waiting:
             yield together(waiting, next_id)
 
