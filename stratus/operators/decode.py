@@ -127,15 +127,32 @@ def variable_rows(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def hourly_or_reason(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
-    """Hourly rows of accepted responses, and one row with its ``reason`` for each rejected one."""
+def arrays_or_reason(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Every response with its ``reason``, or with its instants and one array per measure."""
     fine = F.col("reason").isNull()
-    arrays = triaged.select(
+    return triaged.select(
         *id_cols,
         "reason",
         F.when(fine, utc_instants(F.col("timezone"))).alias("_times"),
         *[F.when(fine, P.measure_array(m)).alias(f"_a_{m}") for m in MEASURES],
     )
+
+
+def latest_or_rejected(answers: DataFrame, problem: str, order: Sequence[str]) -> DataFrame:
+    """Of each request's usable answers the one highest in ``order``, and every answer with a ``problem``."""
+    newest = [F.col(c).desc() for c in order]
+    w = Window.partitionBy("request_id").orderBy(F.col(problem).isNull().desc(), *newest)
+    ranked = answers.withColumn("_rank", F.row_number().over(w))
+    return ranked.filter((F.col("_rank") == 1) | F.col(problem).isNotNull()).drop("_rank")
+
+
+def hourly_or_reason(triaged: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Hourly rows of accepted responses, and one row with its ``reason`` for each rejected one."""
+    return entries_or_reason(arrays_or_reason(triaged, id_cols), id_cols)
+
+
+def entries_or_reason(arrays: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """One row for each instant of ``arrays_or_reason``; responses with a reason stay as one row."""
     rows = arrays.select(*id_cols, "reason", *[f"_a_{m}" for m in MEASURES], F.posexplode_outer("_times").alias("hour_index", "date"))
     return rows.filter("reason IS NOT NULL OR hour_index IS NOT NULL").select(
         *id_cols, "reason", "hour_index", "date", *[F.get(F.col(f"_a_{m}"), F.col("hour_index")).alias(m) for m in MEASURES]
@@ -190,11 +207,19 @@ def latest_valid_block(checked: DataFrame) -> DataFrame:
 
 
 def explode_blocks(checked: DataFrame, id_cols: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per time step; a measure comes from the array at its position in the request's list."""
-    steps = F.when(F.col("_steps") > 0, F.sequence(F.lit(0), F.col("_steps") - 1)).otherwise(
+    """One row per time step; a measure comes from the array at its position in the request's list.
+
+    With ``reason`` among the id columns, a block that has one stays as a single row without a step.
+    """
+    usable = F.col("problem").isNull() & (F.col("_steps") > 0)
+    steps = F.when(usable, F.sequence(F.lit(0), F.col("_steps") - 1)).otherwise(
         F.array().cast("array<int>")
     )
-    exploded = checked.select(*id_cols, "hourly", "variables", "time_start", "interval_seconds", F.explode(steps).alias("hour_index"))
+    with_rejects = "reason" in id_cols
+    step = (F.explode_outer if with_rejects else F.explode)(steps).alias("hour_index")
+    exploded = checked.select(*id_cols, "hourly", "variables", "time_start", "interval_seconds", step)
+    if with_rejects:
+        exploded = exploded.filter("reason IS NOT NULL OR hour_index IS NOT NULL")
     cols = []
     for m in measures:
         pos = F.array_position("hourly", m).cast("int")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import nan_to_null
+from stratus.operators import staging
 from stratus.schemas import MEASURES
 
 
@@ -129,23 +130,18 @@ def hours_per_day(raw: DataFrame) -> DataFrame:
 def incomplete_days(raw: DataFrame) -> DataFrame:
     """Days with fewer than 24 distinct hours inside each location's observed span.
 
-    Days with no row at all are generated only for the gaps between observed
-    days (a window over one row per observed day), so the output, not the
+    Each observed day brings itself, if incomplete, and the empty days since
+    the one observed before it.  So raw is read once, and the output, not the
     whole calendar, bounds the rows created.
     """
-    per_day = hours_per_day(raw)
-    partial = per_day.filter(F.col("hours_present") < 24)
     w = Window.partitionBy("location_id").orderBy("day")
-    gaps = (
-        per_day.select("location_id", "day", F.lag("day").over(w).alias("_prev"))
-        .filter(F.datediff("day", "_prev") > 1)
-        .select(
-            "location_id",
-            F.explode(F.sequence(F.date_add("_prev", 1), F.date_sub("day", 1))).alias("day"),
-            F.lit(0).alias("hours_present"),
-        )
-    )
-    return partial.unionByName(gaps)
+    per_day = hours_per_day(raw).withColumn("_prev", F.lag("day").over(w))
+    day = lambda d, hours: F.struct(d.alias("day"), hours.alias("hours_present"))
+    own = F.when(F.col("hours_present") < 24, F.array(day(F.col("day"), F.col("hours_present"))))
+    gap = F.when(F.datediff("day", "_prev") > 1, F.sequence(F.date_add("_prev", 1), F.date_sub("day", 1)))
+    empty = F.transform(gap, lambda d: day(d, F.lit(0)))
+    none = F.array().cast("array<struct<day:date,hours_present:int>>")
+    return per_day.select("location_id", F.inline(F.concat(F.coalesce(own, none), F.coalesce(empty, none))))
 
 
 def gap_report(raw: DataFrame) -> DataFrame:
@@ -179,19 +175,25 @@ def revision_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def location_coverage(locations: DataFrame, raw: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per location: first/last raw hour, raw rows, distinct hours and staged hours."""
-    raw_stats = raw.groupBy("location_id").agg(
+def location_coverage(locations: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per location: first/last raw hour, raw rows, distinct hours and staged hours.
+
+    Staging keeps one row of every hour that has a valid one, so it need not
+    run: raw is read once and summed per hour, then per location.
+    """
+    per_hour = raw.groupBy("location_id", "date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(staging.is_valid()).alias("_staged")
+    )
+    stats = per_hour.groupBy("location_id").agg(
         F.min("date").alias("first_hour"),
         F.max("date").alias("last_hour"),
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.countDistinct("date").alias("distinct_hours"),
+        F.sum("_rows").alias("raw_rows"),
+        F.count("date").alias("distinct_hours"),
+        F.count_if("_staged").alias("staged_hours"),
     )
-    staged_stats = staged.groupBy("location_id").agg(F.count(F.lit(1)).alias("staged_hours"))
     return (
         locations.select("location_id")
-        .join(raw_stats, "location_id", "left")
-        .join(staged_stats, "location_id", "left")
+        .join(stats, "location_id", "left")
         .select(
             "location_id",
             "first_hour",
@@ -204,16 +206,17 @@ def location_coverage(locations: DataFrame, raw: DataFrame, staged: DataFrame) -
 
 
 def model_tests(fact: DataFrame, codes: DataFrame) -> DataFrame:
-    """The model data tests, one row each with its failure count."""
-    unique_pairs = (
-        fact.groupBy("location_id", "date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count(F.when(F.col("n") > 1, 1)).alias("unique_location_date"))
+    """The model data tests, one row each with its failure count; the fact is read once."""
+    per_hour = fact.groupBy("location_id", "date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("weather_code").isNotNull() & F.col("code").isNull()).alias("unknown"),
+        F.count_if((F.col("temperature") < -50) | (F.col("temperature") > 50)).alias("outside"),
     )
-    row_tests = fact.agg(
-        F.count(F.when(F.col("date").isNull(), 1)).alias("not_null_date"),
-        F.count(F.when(F.col("weather_code").isNotNull() & F.col("code").isNull(), 1)).alias("code_relationship"),
-        F.count(F.when((F.col("temperature") < -50) | (F.col("temperature") > 50), 1)).alias("temperature_range"),
+    row_tests = per_hour.agg(
+        F.count_if(F.col("n") > 1).alias("unique_location_date"),
+        F.coalesce(F.sum(F.when(F.col("date").isNull(), F.col("n"))), F.lit(0)).alias("not_null_date"),
+        F.coalesce(F.sum("unknown"), F.lit(0)).alias("code_relationship"),
+        F.coalesce(F.sum("outside"), F.lit(0)).alias("temperature_range"),
     )
     lookup = (
         codes.groupBy("code")
@@ -221,8 +224,7 @@ def model_tests(fact: DataFrame, codes: DataFrame) -> DataFrame:
         .agg(F.count(F.when(F.col("n") > 1, 1)).alias("unique_lookup_code"))
     )
     parts = [
-        (unique_pairs, ["unique_location_date"]),
-        (row_tests, ["not_null_date", "code_relationship", "temperature_range"]),
+        (row_tests, ["unique_location_date", "not_null_date", "code_relationship", "temperature_range"]),
         (lookup, ["unique_lookup_code"]),
     ]
     result = None

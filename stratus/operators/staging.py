@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import nan_to_null, utc_lit
@@ -26,19 +26,18 @@ def filter_valid(
     high: float = TEMPERATURE_MAX,
     valid_from: datetime = VALID_FROM,
 ) -> DataFrame:
-    """Rows with a non-null, non-NaN temperature inside ``[low, high]`` dated on or after ``valid_from``.
+    """Rows with a non-null, non-NaN temperature inside ``[low, high]`` dated on or after ``valid_from``."""
+    return raw.filter(is_valid(low, high, valid_from))
+
+
+def is_valid(low: float = TEMPERATURE_MIN, high: float = TEMPERATURE_MAX, valid_from: datetime = VALID_FROM) -> Column:
+    """The condition of ``filter_valid``.
 
     Written as plain comparisons so the bounds reach the Parquet scan as
     pushed filters.
     """
     t = F.col("temperature_2m")
-    return raw.filter(
-        t.isNotNull()
-        & (t >= F.lit(low))
-        & (t <= F.lit(high))
-        & ~F.isnan(t)
-        & (F.col("date") >= utc_lit(valid_from))
-    )
+    return t.isNotNull() & (t >= F.lit(low)) & (t <= F.lit(high)) & ~F.isnan(t) & (F.col("date") >= utc_lit(valid_from))
 
 
 def dedup_latest(

@@ -19,7 +19,7 @@ from stratus.plans.models import build_models
 from stratus.plans.requests import BACKFILL_END, BACKFILL_START
 from stratus.schemas import RAW_COLUMNS
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import path_exists, read_back, replace_table
+from stratus.sinks.tables import path_exists, read_back, replace_loads, replace_table
 from stratus.sources import archive, tables
 
 
@@ -117,10 +117,7 @@ def archive_to_mart(spark: SparkSession, folder: str, warehouse: str | None = No
     planned = requests.join(stamps, "request_id").select("request_id", "location_id", "hourly", "timezone", "ingest_seq")
     triaged = decode.triage(landed_replies(spark, f"{wh}/replies").join(planned, "request_id"))
     rows = decode.hourly_or_reason(triaged, ["request_id", "location_id", "ingest_seq"])
-    kind = F.when(F.col("reason").isNull(), "observations").otherwise("rejects").alias("landed")
-    rows.select("*", kind).write.mode("overwrite").partitionBy("landed").parquet(f"{wh}/loads")
-    loaded = read_back(spark, f"{wh}/loads", rows.schema).filter(F.col("landed") == "observations")
     # Two local times of one answer can be the same instant where clocks go forward; the later entry counts.
-    raw = loaded.select(*RAW_COLUMNS, "hour_index")
+    raw = replace_loads(rows, f"{wh}/loads").select(*RAW_COLUMNS, "hour_index")
     paths = build_models(spark, raw, tables.condition_codes(spark, folder), f"{wh}/models")
     return stored_mart(spark, paths["dm_monthly_weather"])

@@ -15,7 +15,7 @@ from stratus.operators import analytics, decode, staging
 from stratus.operators.stamps import load_stamps
 from stratus.schemas import MEASURES
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import read_back
+from stratus.sinks.tables import read_back, with_landing
 from stratus.sources import tables
 from stratus.sources.files import read_response_files
 
@@ -27,8 +27,7 @@ UNKNOWN_REQUEST = "unknown_request"
 def _land(rows: DataFrame, target: str, table: str) -> DataFrame:
     """Append rows to ``landed=<table>`` and rejects to ``landed=rejects``; returns this load's rows."""
     load = uuid.uuid4().hex[:12]
-    kind = F.when(F.col("reason").isNull(), F.lit(table)).otherwise(F.lit("rejects"))
-    rows = rows.select("*", kind.alias("landed"), F.lit(load).alias("load"))
+    rows = with_landing(rows, table).withColumn("load", F.lit(load))
     rows.write.mode("append").partitionBy("landed", "load").parquet(target)
     return read_back(rows.sparkSession, target, rows.schema).filter((F.col("landed") == table) & (F.col("load") == load))
 

@@ -9,10 +9,10 @@ frame is the stored table, not a recomputation.
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import date
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,27 +26,25 @@ from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import (
     VersionedTable,
     append_rows,
-    create_empty,
     path_exists,
     read_back,
+    replace_loads,
     replace_table,
+    with_landing,
 )
 from stratus.sources import tables
 
 log = logging.getLogger(__name__)
 
-REJECT_SCHEMA = T.StructType(
+DAILY_LOADS = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
         T.StructField("request_id", T.LongType()),
         T.StructField("reason", T.StringType()),
-    ]
-)
-BLOCK_REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("block_id", T.LongType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("reason", T.StringType()),
+        T.StructField("hour_index", T.IntegerType()),
+        *RAW_SCHEMA.fields,
+        T.StructField("landed", T.StringType()),
+        T.StructField("run_date", T.StringType()),
     ]
 )
 DECODED_COLUMNS = ["hour_index", "date", *MEASURES]
@@ -62,15 +60,6 @@ def _warehouse(spark: SparkSession, job: str, warehouse: str | None) -> str:
     return warehouse.rstrip("/") if warehouse else new_run_dir(spark, job)
 
 
-def raw_rows(decoded: DataFrame) -> DataFrame:
-    """Decoded rows in the raw table's columns, sorted by location and hour within each file.
-
-    The sort is local to each task (no shuffle); it tightens the Parquet
-    row-group statistics so date-range and location filters skip row groups.
-    """
-    return decoded.select(*RAW_COLUMNS).sortWithinPartitions("location_id", "date")
-
-
 # --- positional backfill -----------------------------------------------------------------
 
 
@@ -80,41 +69,32 @@ def checked_backfill_blocks(blocks: DataFrame, requests: DataFrame) -> DataFrame
     return decode.check_blocks(blocks, hourly_requests, ["hourly", "location_id"])
 
 
-def positional_backfill_rows(
-    blocks: DataFrame, requests: DataFrame, checked: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Decoded rows and block rejects of the hourly backfill requests.
+def positional_backfill_rows(blocks: DataFrame, requests: DataFrame, rejects: bool = False) -> DataFrame:
+    """Decoded rows of the hourly backfill requests.
 
     Of a request's valid blocks only the highest ``block_id`` counts; the
-    block id is also the load stamp of its rows.
+    block id is also the load stamp of its rows.  With ``rejects``, each
+    invalid block adds one row that holds its ``reason``.
     """
-    checked = checked if checked is not None else checked_backfill_blocks(blocks, requests)
-    rejects = checked.filter(F.col("problem").isNotNull()).select(
-        "block_id", "request_id", F.col("problem").alias("reason")
-    )
-    chosen = decode.latest_valid_block(checked)
-    rows = decode.explode_blocks(chosen, ["request_id", "location_id", "block_id"])
-    rows = rows.select(
-        "request_id", "location_id", F.col("block_id").alias("ingest_seq"), *DECODED_COLUMNS
-    )
-    return rows, rejects
+    checked = checked_backfill_blocks(blocks, requests).withColumn("reason", F.col("problem"))
+    if rejects:
+        chosen = decode.latest_or_rejected(checked, "problem", ["block_id"])
+    else:
+        chosen = decode.latest_valid_block(checked)
+    rows = decode.explode_blocks(chosen, ["request_id", "location_id", "block_id", "reason"])
+    return rows.withColumn("ingest_seq", F.col("block_id"))
 
 
 def backfill_positional(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Decode positional blocks of hourly backfills and replace the raw table with their rows."""
+    """Decode positional blocks of hourly backfills and replace the raw table with their rows.
+
+    The warehouse holds the raw table under ``loads/landed=observations`` and
+    invalid blocks with their reason under ``loads/landed=rejects``.
+    """
     use_utc(spark)
     wh = _warehouse(spark, "backfill_positional", warehouse)
     blocks, requests = tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder)
-    # Checked once and kept (memory, then disk) for the rejects and the rows.
-    checked = checked_backfill_blocks(blocks, requests).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, rejects = positional_backfill_rows(blocks, requests, checked)
-        replace_table(rejects, f"{wh}/block_rejects")
-        replace_table(rows, f"{wh}/loads/positional")
-    finally:
-        checked.unpersist()
-    loaded = read_back(spark, f"{wh}/loads/positional")
-    replace_table(raw_rows(loaded), f"{wh}/observations")
+    loaded = replace_loads(positional_backfill_rows(blocks, requests, rejects=True), f"{wh}/loads")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
@@ -141,14 +121,14 @@ def resume_positional_backfill(
     blocks: DataFrame,
     requests: DataFrame,
     target: str,
-    chunks: int = 4,
+    chunk_requests: int = 100_000,
     max_chunks: int | None = None,
 ) -> DataFrame:
     """Write the positional backfill into ``target`` in chunks that a rerun can resume.
 
-    Each chunk covers a ``request_id`` range (bounds from approximate
-    quantiles of the pending ids, so the range filter also reaches the Parquet
-    scan) and is written to its own folder.  Only after that write succeeds
+    Each chunk covers a ``request_id`` range of about ``chunk_requests``
+    requests (bounds from approximate quantiles of the pending ids, so the
+    range filter also reaches the Parquet scan) and is written to its own folder.  Only after that write succeeds
     are the requests it holds recorded in the ledger; a folder that no ledger
     row names is ignored, so a crash mid-write neither duplicates nor loses a
     request.  A rerun skips every request already in the ledger and takes up
@@ -161,16 +141,15 @@ def resume_positional_backfill(
     pending = hourly_requests.select("request_id")
     if done is not None:
         pending = pending.join(done.select("request_id"), "request_id", "left_anti")
-    probs = [i / chunks for i in range(1, chunks)]
-    stats = pending.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("request_id").alias("lo"),
-        F.max("request_id").alias("hi"),
-        F.percentile_approx("request_id", probs, 10_000).alias("cuts") if probs else F.array().alias("cuts"),
-    ).first()
+    stats = pending.agg(F.count(F.lit(1)).alias("n"), F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+    chunks = -(-stats["n"] // chunk_requests)
+    cuts = []
+    if chunks > 1:
+        shares = [i / chunks for i in range(1, chunks)]
+        cuts = pending.agg(F.percentile_approx("request_id", shares, max(10_000, 10 * chunks))).first()[0]
     written = 0
     if stats["n"]:
-        edges = sorted({stats["lo"], *[int(c) for c in (stats["cuts"] or [])], stats["hi"] + 1})
+        edges = sorted({stats["lo"], *cuts, stats["hi"] + 1})
         for lo, hi in zip(edges[:-1], edges[1:]):
             if max_chunks is not None and written >= max_chunks:
                 raise BackfillInterrupted(f"stopped after {written} chunks")
@@ -178,9 +157,7 @@ def resume_positional_backfill(
             chunk_requests = hourly_requests.filter(in_range).join(
                 pending.filter(in_range), "request_id", "left_semi"
             )
-            rows, _ = positional_backfill_rows(blocks.filter(in_range), chunk_requests)
-            import uuid
-
+            rows = positional_backfill_rows(blocks.filter(in_range), chunk_requests)
             part = f"part-{uuid.uuid4().hex[:12]}"
             replace_table(rows.select("request_id", "location_id", *DECODED_COLUMNS), f"{target}/{part}")
             done_now = read_back(spark, f"{target}/{part}", BACKFILL_SCHEMA).select("request_id").distinct()
@@ -217,97 +194,68 @@ def backfill_triage(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return decode.triage(asked.join(load_stamps(responses), ["response_id", "landed_at"]))
 
 
-def json_backfill_rows(
-    responses: DataFrame, requests: DataFrame, triaged: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of the latest accepted response per backfill request, and the rejected responses."""
-    triaged = triaged if triaged is not None else backfill_triage(responses, requests)
-    rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
-    arrays = decode.accepted_arrays(triaged, ["request_id", "location_id", "response_id", "landed_at", "ingest_seq"])
-    w = Window.partitionBy("request_id").orderBy(F.col("landed_at").desc(), F.col("response_id").desc())
-    latest = arrays.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
-    rows = decode.explode_arrays(latest, ["request_id", "location_id", "ingest_seq"])
-    return rows, rejects
+def json_backfill_rows(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows of the latest accepted response per backfill request, and one row with its ``reason`` per rejected one."""
+    ids = ["request_id", "location_id", "response_id", "landed_at", "ingest_seq"]
+    arrays = decode.arrays_or_reason(backfill_triage(responses, requests), ids)
+    return decode.entries_or_reason(decode.latest_or_rejected(arrays, "reason", ["landed_at", "response_id"]), ids)
 
 
 def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
-    """Decode JSON responses of backfill requests and replace the raw table with their rows."""
+    """Decode JSON responses of backfill requests and replace the raw table with their rows.
+
+    The warehouse is laid out as for ``backfill_positional``.
+    """
     use_utc(spark)
     wh = _warehouse(spark, "backfill_json", warehouse)
     responses, requests = tables.api_responses(spark, folder), tables.fetch_requests(spark, folder)
-    # Triaged once and kept (memory, then disk) for the rejects and the rows.
-    triaged = backfill_triage(responses, requests).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, rejects = json_backfill_rows(responses, requests, triaged)
-        replace_table(rejects, f"{wh}/rejects")
-        replace_table(rows, f"{wh}/loads/json")
-    finally:
-        triaged.unpersist()
-    loaded = read_back(spark, f"{wh}/loads/json")
-    replace_table(raw_rows(loaded), f"{wh}/observations")
+    loaded = replace_loads(json_backfill_rows(responses, requests), f"{wh}/loads")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
 
-def daily_triage(responses: DataFrame, requests: DataFrame, run_date: date | str | None, batch: int = 0) -> DataFrame:
-    """Triaged responses of one run date's requests (all run dates when ``None``), with load stamps."""
+def daily_rows(
+    responses: DataFrame, requests: DataFrame, run_date: date | str | None, batch: int = 0, known: DataFrame | None = None
+) -> DataFrame:
+    """Stamped hourly rows of one run date's responses (all run dates when ``None``).
+
+    A rejected response is one row with its ``reason``.  Nothing is
+    deduplicated: a retried request landed twice yields both responses' rows,
+    with different load stamps.  Responses in ``known`` are left out unparsed.
+    """
     daily = requests.filter(F.col("run_date").isNotNull())
     if run_date is not None:
         daily = daily.filter(F.col("run_date") == F.lit(date.fromisoformat(str(run_date))))
     asked = decode.with_requests(responses, daily, ["hourly", "timezone", "location_id"])
-    return decode.triage(asked.join(load_stamps(responses, batch), ["response_id", "landed_at"]))
-
-
-def split_triaged(triaged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Hourly rows of the accepted responses (stamped per response) and the rejected responses.
-
-    Nothing is deduplicated: a retried request landed twice yields both
-    responses' rows, with different load stamps.
-    """
-    rejects = decode.rejected(triaged).select("response_id", "request_id", "reason")
-    rows = decode.explode_accepted(triaged, ["response_id", "location_id", "ingest_seq"])
-    return rows, rejects
+    if known is not None:
+        asked = asked.join(known, "response_id", "left_anti")
+    triaged = decode.triage(asked.join(load_stamps(responses, batch), ["response_id", "landed_at"]))
+    return decode.hourly_or_reason(triaged, ["response_id", "request_id", "location_id", "ingest_seq"])
 
 
 def latest_run_date(requests: DataFrame) -> date:
     return requests.agg(F.max("run_date")).first()[0]
 
 
-def ingest_day(
-    spark: SparkSession,
-    responses: DataFrame,
-    requests: DataFrame,
-    run_date: date | str,
-    raw_path: str,
-    rejects_path: str,
-    loads_path: str,
-) -> DataFrame:
-    """Append one run date's accepted rows to the raw table and its rejects to the rejects table.
+def ingest_day(spark: SparkSession, responses: DataFrame, requests: DataFrame, run_date: date | str, target: str) -> DataFrame:
+    """Append one run date's hourly rows and its rejects to the table of loads at ``target``.
 
-    The decoded rows land first (with their response id and entry index);
-    the raw append is then a checked projection of that landing, so the
-    payloads are parsed once.  Responses that an earlier run has appended
-    keep their stamps and are left out, so a rerun adds only what has landed
-    since.  Returns the landed rows of this run.
+    Both leave in one write and are told apart by the partition ``landed``.
+    Responses that an earlier run has loaded keep their stamps and are left
+    out, so a rerun adds only what has landed since.  Returns all raw rows of
+    the run date.
     """
-    # The day's triaged responses feed both the rejects and the rows; they are
-    # kept (memory, then disk) so each payload is parsed once.
-    triaged = daily_triage(responses, requests, run_date).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, rejects = split_triaged(triaged)
-        if path_exists(spark, rejects_path):
-            known = read_back(spark, rejects_path, REJECT_SCHEMA).select("response_id")
-            rejects = rejects.join(known, "response_id", "left_anti")
-        append_rows(rejects, REJECT_SCHEMA, rejects_path)
-        landing = f"{loads_path}/run_date={run_date}"
-        replace_table(rows, landing)
-    finally:
-        triaged.unpersist()
-    landed = read_back(spark, landing)
-    if not path_exists(spark, raw_path):
-        create_empty(spark, RAW_SCHEMA, raw_path)
-    known = read_back(spark, raw_path, RAW_SCHEMA).select("ingest_seq").distinct()
-    append_rows(raw_rows(landed.join(known, "ingest_seq", "left_anti")), RAW_SCHEMA, raw_path)
-    return landed
+    day, known = str(run_date), None
+    if path_exists(spark, target):
+        known = read_back(spark, target, DAILY_LOADS).filter(F.col("run_date") == day).select("response_id").distinct()
+    rows = with_landing(daily_rows(responses, requests, run_date, known=known)).withColumn("run_date", F.lit(day))
+    rows = rows.sortWithinPartitions("landed", "run_date", "location_id", "date")
+    append_rows(rows, DAILY_LOADS, target, partition_by=["landed", "run_date"])
+    return loaded_rows(spark, target).filter(F.col("run_date") == day)
+
+
+def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The raw rows in a table of daily loads."""
+    return read_back(spark, target, DAILY_LOADS).filter(F.col("landed") == "observations")
 
 
 def daily_ingest(spark: SparkSession, folder: str, run_date: date | str | None = None, warehouse: str | None = None) -> DataFrame:
@@ -316,10 +264,7 @@ def daily_ingest(spark: SparkSession, folder: str, run_date: date | str | None =
     wh = _warehouse(spark, "daily_ingest", warehouse)
     requests = tables.fetch_requests(spark, folder)
     run_date = run_date or latest_run_date(requests)
-    landed = ingest_day(
-        spark, tables.api_responses(spark, folder), requests, run_date,
-        f"{wh}/observations", f"{wh}/rejects", f"{wh}/loads",
-    )
+    landed = ingest_day(spark, tables.api_responses(spark, folder), requests, run_date, f"{wh}/loads")
     return landed.select("response_id", "location_id", *DECODED_COLUMNS)
 
 
@@ -353,11 +298,8 @@ def daily_update(
     }
     if incremental and not path_exists(spark, paths["fact_weather_data"]):
         build_models(spark, history, codes, f"{wh}/models")
-    landed = ingest_day(
-        spark, tables.api_responses(spark, folder), requests, run_date,
-        f"{wh}/increments", f"{wh}/rejects", f"{wh}/loads",
-    )
-    raw = history.unionByName(read_back(spark, f"{wh}/increments", RAW_SCHEMA))
+    landed = ingest_day(spark, tables.api_responses(spark, folder), requests, run_date, f"{wh}/loads")
+    raw = history.unionByName(loaded_rows(spark, f"{wh}/loads").select(RAW_COLUMNS))
     if incremental:
         hours = landed.select("location_id", "date").distinct()
         merge_into_fact(

@@ -163,8 +163,7 @@ def revision_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_coverage(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    raw = tables.observations(spark, folder)
-    return quality.location_coverage(tables.locations(spark, folder), raw, staging.stg_weather_data(raw))
+    return quality.location_coverage(tables.locations(spark, folder), tables.observations(spark, folder))
 
 
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,9 +26,9 @@ def single_city_setup(
     blocks, requests = tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder)
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
     if location_id is None:
-        rows, _ = positional_backfill_rows(blocks, requests)
+        rows = positional_backfill_rows(blocks, requests)
         location_id = staging.filter_valid(rows).agg(F.min("location_id")).first()[0]
-    rows, _ = positional_backfill_rows(blocks, requests.filter(F.col("location_id") == F.lit(location_id)))
+    rows = positional_backfill_rows(blocks, requests.filter(F.col("location_id") == F.lit(location_id)))
 
     def table(name: str, content: DataFrame) -> DataFrame:
         replace_table(content, f"{wh}/{name}")

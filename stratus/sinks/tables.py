@@ -41,14 +41,32 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def with_landing(rows: DataFrame, table: str = "observations") -> DataFrame:
+    """Say in ``landed`` where each row of a load belongs: to ``table``, or with a ``reason`` to the rejects."""
+    return rows.select("*", F.when(F.col("reason").isNull(), F.lit(table)).otherwise(F.lit("rejects")).alias("landed"))
+
+
+def replace_loads(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a load's raw table and its rejects in one write, so that nothing is decoded twice.
+
+    Raw rows lie under ``landed=observations``, ordered by location and hour within each file so that
+    filters skip row groups; rejects lie under ``landed=rejects``.  Returns the raw rows as stored.
+    """
+    rows = with_landing(rows)
+    replace_table(rows.sortWithinPartitions("landed", "location_id", "date"), path, ["landed"])
+    return read_back(rows.sparkSession, path, rows.schema).filter(F.col("landed") == "observations")
+
+
 def create_empty(spark: SparkSession, schema: T.StructType, path: str) -> None:
     """Create (or reset) the table at ``path`` with no rows but the declared schema."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
-def append_rows(df: DataFrame, schema: T.StructType, path: str, max_records_per_file: int | None = None) -> None:
+def append_rows(
+    df: DataFrame, schema: T.StructType, path: str, max_records_per_file: int | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Append ``df`` to the table at ``path`` under its declared ``schema``."""
-    writer = check_schema(df, schema).write.mode("append")
+    writer = check_schema(df, schema).write.mode("append").partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)

@@ -8,16 +8,15 @@ exactly-once results across restarts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus.operators import decode
-from stratus.plans.loads import DECODED_COLUMNS, daily_triage, raw_rows, split_triaged
+from stratus.plans.loads import DAILY_LOADS, DECODED_COLUMNS, daily_rows
 from stratus.schemas import MART_COLUMNS, MART_SCHEMA
 from stratus.session import new_run_dir, use_utc
-from stratus.sinks.tables import read_back, replace_table
+from stratus.sinks.tables import read_back, replace_loads, replace_table
 from stratus.sources import tables
 from stratus.streaming.months import changed_months
 from stratus.streaming.sources import stream_table
@@ -43,22 +42,14 @@ def run_daily_ingest_stream(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Decode daily responses as they land; append rows to raw and rejects to their table.
+    """Decode daily responses as they land; each batch adds its raw rows and its rejects to ``loads``.
 
     ``responses`` is a streaming frame; ``requests`` a static one (a
     stream-static join per micro-batch).
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        triaged = daily_triage(batch, requests, None, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            rows, rejects = split_triaged(triaged)
-            replace_table(rows, f"{target}/loads/batch_id={batch_id}")
-            replace_table(rejects, f"{target}/rejects/batch_id={batch_id}")
-        finally:
-            triaged.unpersist()
-        landed = read_back(spark, f"{target}/loads/batch_id={batch_id}")
-        replace_table(raw_rows(landed), f"{target}/observations/batch_id={batch_id}")
+        replace_loads(daily_rows(batch, requests, None, batch_id), f"{target}/loads/batch_id={batch_id}")
 
     return run_query(responses.writeStream.foreachBatch(each_batch), checkpoint, available_now)
 
@@ -75,7 +66,8 @@ def daily_ingest_stream(spark: SparkSession, folder: str, target: str | None = N
 
 
 def landed_stream_rows(spark: SparkSession, target: str) -> DataFrame:
-    return read_back(spark, f"{target}/loads").select("response_id", "location_id", *DECODED_COLUMNS)
+    loads = read_back(spark, f"{target}/loads", T.StructType([*DAILY_LOADS.fields[:-1], T.StructField("batch_id", T.LongType())]))
+    return loads.filter(F.col("landed") == "observations").select("response_id", "location_id", *DECODED_COLUMNS)
 
 
 # --- live monthly mart -------------------------------------------------------------------

@@ -98,6 +98,6 @@ def test_later_run_dates_get_higher_stamps(spark, sf0001, tmp_path):
     highest = []
     for day in (days[0], days[-1]):
         loads.daily_update(spark, sf0001, day, f"{tmp_path}/wh")
-        added = spark.read.parquet(f"{tmp_path}/wh/loads/run_date={day}")
+        added = spark.read.parquet(f"{tmp_path}/wh/loads/landed=observations/run_date={day}")
         highest.append(added.agg(F.min("ingest_seq"), F.max("ingest_seq")).first())
     assert highest[1][0] > highest[0][1]

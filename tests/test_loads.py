@@ -4,10 +4,13 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.operators import codes as code_ops
 from stratus.operators.stamps import load_stamps
 from stratus.plans import ingest, loads, models
 from stratus.plans.sqltext import FACT_SQL
 from stratus.schemas import RAW_COLUMNS
+from stratus.sinks.tables import SchemaMismatchError, append_rows, replace_loads
+from stratus.sources import tables
 from tests import brute
 from tests.oracle import TABLES, _norm, _same, _sort_key, assert_same
 
@@ -28,21 +31,38 @@ def test_backfill_positional_and_resume(spark, request, folder_fixture):
 
 
 def test_resume_skips_recorded_requests(spark, odd, tmp_path):
-    from stratus.sources import tables
-
     target = str(tmp_path / "backfill")
     blocks, requests = tables.positional_blocks(spark, odd), tables.fetch_requests(spark, odd)
     with pytest.raises(loads.BackfillInterrupted):
-        loads.resume_positional_backfill(spark, blocks, requests, target, chunks=4, max_chunks=1)
+        loads.resume_positional_backfill(spark, blocks, requests, target, chunk_requests=60, max_chunks=1)
     first = spark.read.parquet(f"{target}/_ledger").count()
-    full = loads.resume_positional_backfill(spark, blocks, requests, target, chunks=4)
+    full = loads.resume_positional_backfill(spark, blocks, requests, target, chunk_requests=60)
     ledger = spark.read.parquet(f"{target}/_ledger")
     assert ledger.count() == ledger.select("request_id").distinct().count() > first
     # a third run finds nothing pending and changes nothing
-    again = loads.resume_positional_backfill(spark, blocks, requests, target, chunks=4)
+    again = loads.resume_positional_backfill(spark, blocks, requests, target, chunk_requests=60)
     _compare(full.collect(), again.collect())
 
 
+def test_backfills_land_rows_and_rejects_in_one_write(spark, odd, tmp_path):
+    requests = tables.fetch_requests(spark, odd)
+    # Blocks broken for this test: every third one lacks its last variable.
+    shorter = F.when(F.col("block_id") % 3 == 0, F.expr("slice(variables, 1, size(variables) - 1)")).otherwise(F.col("variables"))
+    blocks = tables.positional_blocks(spark, odd).withColumn("variables", shorter)
+    hourly = blocks.join(requests.filter("temporal_resolution IS NULL").select("request_id"), "request_id")
+    raw = replace_loads(loads.positional_backfill_rows(blocks, requests, rejects=True), f"{tmp_path}/blocks")
+    _compare(raw.select("block_id", "date").collect(), loads.positional_backfill_rows(blocks, requests).select("block_id", "date").collect())
+    rejected = spark.read.parquet(f"{tmp_path}/blocks/landed=rejects").select("block_id", "reason").collect()
+    broken = [r.block_id for r in hourly.filter("block_id % 3 = 0").collect()]
+    assert broken and sorted(map(tuple, rejected)) == sorted((b, "variable_count") for b in broken)
+
+    loads.backfill_json(spark, odd, str(tmp_path / "json"))
+    rejected = spark.read.schema("response_id long, reason string").parquet(f"{tmp_path}/json/loads").filter("reason IS NOT NULL")
+    backfills = requests.filter("temporal_resolution IS NULL AND run_date IS NULL").select("request_id")
+    expected = ingest.triage_responses(spark, odd).filter("reason IS NOT NULL").join(backfills, "request_id")
+    assert sorted(map(tuple, rejected.collect())) == sorted((r.response_id, r.reason) for r in expected.collect())
+
+
 def test_backfill_json_matches_python_decoder(spark, odd):
     got = loads.backfill_json(spark, odd)
     con = duckdb.connect()
@@ -81,14 +101,13 @@ def test_daily_ingest_appends_checked_rows(spark, odd, tmp_path):
     want = [r for r in brute.json_hourly_rows(odd) if r[0] in ids]
     rows = got.collect()
     _compare(rows, [(r[0], loc, *r[1:]) for r in want for loc in [next(x.location_id for x in rows if x.response_id == r[0])]])
-    raw = spark.read.parquet(f"{wh}/observations")
-    assert raw.columns == RAW_COLUMNS and raw.count() == len(want)
+    raw = spark.read.parquet(f"{wh}/loads/landed=observations")
+    assert set(RAW_COLUMNS) <= set(raw.columns) and raw.count() == len(want)
+    rejected = spark.read.schema(loads.DAILY_LOADS).parquet(f"{wh}/loads").filter("landed = 'rejects'").collect()
+    assert {r.response_id for r in rejected} == ids - {r[0] for r in want} and all(r.reason for r in rejected)
     # a frame with an extra column is refused instead of being silently trimmed
-    from stratus.schemas import RAW_SCHEMA
-    from stratus.sinks.tables import SchemaMismatchError, append_rows
-
     with pytest.raises(SchemaMismatchError):
-        append_rows(raw.withColumn("extra", F.lit(1)), RAW_SCHEMA, f"{wh}/observations")
+        append_rows(loads.loaded_rows(spark, f"{wh}/loads").withColumn("extra", F.lit(1)), loads.DAILY_LOADS, f"{wh}/loads")
 
 
 def test_daily_update_matches_mart_over_appended_rows(spark, odd, tmp_path):
@@ -132,9 +151,6 @@ def test_outlier_cleanup_and_upsert(spark, request, folder_fixture, tmp_path):
     assert_same(merged, folder, FACT_SQL)
     assert_same(spark.read.parquet(f"{wh}/dm_monthly_weather.parquet").drop("month"), folder, models.MONTHLY_MART_ROWS_SQL)
     # merging the same newer loads again changes neither table
-    from stratus.operators import codes as code_ops
-    from stratus.sources import tables
-
     raw = tables.observations(spark, folder)
     watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
     codes = code_ops.validate_codes(tables.condition_codes(spark, folder))
@@ -167,7 +183,7 @@ def test_an_older_date_done_again_changes_nothing(spark, odd, tmp_path, incremen
     dates = [r[0] for r in spark.read.parquet(f"{odd}/fetch_requests.parquet").select("run_date").dropna().distinct().orderBy(F.desc("run_date")).limit(2).collect()]
     for run_date in reversed(dates):
         mart = loads.daily_update(spark, odd, run_date, wh, incremental)
-    before, rows = mart.collect(), spark.read.parquet(f"{wh}/increments").count()
+    before, rows = mart.collect(), spark.read.parquet(f"{wh}/loads").count()
     again = loads.daily_update(spark, odd, dates[1], wh, incremental)
     _compare(before, again.collect())
-    assert spark.read.parquet(f"{wh}/increments").count() == rows
+    assert spark.read.parquet(f"{wh}/loads").count() == rows

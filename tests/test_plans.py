@@ -29,3 +29,8 @@ def test_no_python_in_plan(spark, sf0001, job):
     plan = plan_text(job(spark, sf0001))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [quality.gap_report, quality.location_coverage, quality.model_tests, requests.refetch_gap_requests])
+def test_raw_table_is_read_once(spark, sf0001, job):
+    assert plan_text(job(spark, sf0001)).count("observations.parquet]") == 1
