@@ -2,8 +2,10 @@
 
 Features come from windows partitioned by location over daily or hourly
 staged rows (bounded per location by the length of the series); models are
-fitted by MLlib's distributed optimisers, and splits are by time or by a
-hash of the key, never by sampling on the driver.
+fitted by MLlib's distributed optimisers and judged on later hours or days
+than those they learned from.  Rows that a fit passes over several times are
+written to the session's shared folder first, so they are staged once and
+outlive any executor.
 """
 
 from __future__ import annotations
@@ -16,12 +18,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.columns import as_date
-from stratus.session import shared_dir
+from stratus.session import new_run_dir, shared_dir
+from stratus.sinks.tables import read_back, replace_table
 
 
 def daily_means(staged: DataFrame) -> DataFrame:
@@ -58,24 +60,28 @@ def forecast_features(daily: DataFrame) -> DataFrame:
     )
 
 
-def temperature_forecast(staged: DataFrame, cutoff: date | str) -> DataFrame:
+def temperature_forecast(staged: DataFrame, cutoff: date | str | None = None) -> DataFrame:
     """Next-day mean temperature per location, trained on days before ``cutoff``.
 
+    By default the last fifth of all daily means is forecast.
+
     A linear model on yesterday's mean, the day before, last week's mean,
     the season and the location's pre-cutoff mean.  Returns one row per
     evaluation day (on or after ``cutoff``) whose previous day has a mean.
     """
-    c = as_date(cutoff)
-    # One row per location-day (a few thousand per location); reused by the fit and the forecast.
-    daily = daily_means(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    daily = kept(daily_means(staged), "daily-means")
+    c = as_date(cutoff) if cutoff else share_point(daily, F.unix_date("day"))
+    if c is None:
+        return daily.select("location_id", "day", F.col("actual").alias("predicted"), "actual")
+    c = F.date_from_unix_date(F.lit(c)) if isinstance(c, int) else F.lit(c)
     feats = forecast_features(daily)
-    train = feats.filter(F.col("day") < F.lit(c))
+    train = feats.filter(F.col("day") < c)
     level = train.groupBy("location_id").agg(F.avg("actual").alias("level"))
     feats = feats.join(level, "location_id", "left").withColumn("level", F.coalesce("level", "week"))
-    train = feats.filter(F.col("day") < F.lit(c))
-    test = feats.filter(F.col("day") >= F.lit(c))
+    train = feats.filter(F.col("day") < c)
+    test = feats.filter(F.col("day") >= c)
     assembler = VectorAssembler(inputCols=["prev1", "prev2", "week", "doy_sin", "doy_cos", "level"], outputCol="features")
-    model = fit_on(Pipeline(stages=[assembler, LinearRegression(labelCol="actual", regParam=0.0)]), train)
+    model = Pipeline(stages=[assembler, LinearRegression(labelCol="actual", regParam=0.0)]).fit(train)
     return model.transform(test).select("location_id", "day", F.col("prediction").alias("predicted"), "actual")
 
 
@@ -87,27 +93,30 @@ def code_training_rows(staged: DataFrame, codes: DataFrame) -> DataFrame:
     return rows.dropna(subset=feats).select("location_id", "date", "weather_code", *feats)
 
 
-def fit_on(pipeline: Pipeline, train: DataFrame):
-    """Fit with the training rows persisted (memory, spilling to disk) for the optimiser's passes.
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that several passes need to the shared folder and read them back."""
+    path = new_run_dir(rows.sparkSession, name)
+    replace_table(rows, path)
+    return read_back(rows.sparkSession, path, rows.schema)
 
-    Persisted blocks are recomputed from lineage if an executor is lost.
-    """
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+
+def share_point(rows: DataFrame, value: Column, share: float = 0.8) -> int | None:
+    """The value below which about ``share`` of all rows lie (null without rows)."""
+    return rows.agg(F.percentile_approx(value, share, 10_000)).first()[0]
 
 
-def holdout(df: DataFrame, share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/test split by a hash of (location_id, date)."""
-    bucket = F.pmod(F.xxhash64("location_id", "date"), F.lit(1000))
-    cut = int(share * 1000)
-    return df.filter(bucket >= cut), df.filter(bucket < cut)
+def earlier_and_later(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split hourly rows by time: about four fifths to learn from, the latest fifth to judge by.
+
+    The hour before the split is in neither part, as what follows it belongs to the later one.
+    """
+    second = F.unix_seconds("date")
+    split = F.lit(share_point(rows, second))
+    return rows.filter(second < split - 3600), rows.filter(second >= split)
 
 
 def weather_code_classifier(staged: DataFrame, codes: DataFrame, trees: int = 20, depth: int = 7) -> DataFrame:
-    """Random-forest classifier of the condition code; returns held-out predictions.
+    """Random-forest classifier of the condition code; returns predictions for the latest fifth of hours.
 
     Codes are indexed to dense class numbers first, so the forest keeps
     statistics for the codes that occur rather than for every integer up to
@@ -115,12 +124,12 @@ def weather_code_classifier(staged: DataFrame, codes: DataFrame, trees: int = 20
     predicted_code, confidence (probability of the predicted class).
     """
     rows = code_training_rows(staged, codes).withColumn("code_label", F.col("weather_code").cast("int").cast("string"))
-    train, test = holdout(rows)
+    train, test = earlier_and_later(kept(rows, "coded-hours"))
     feats = ["temperature", "rain", "snowfall", "humidity", "precipitation"]
     indexer = StringIndexer(inputCol="code_label", outputCol="label", handleInvalid="keep", stringOrderType="alphabetAsc").fit(train)
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees, maxDepth=depth, seed=7)
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    model = fit_on(Pipeline(stages=[indexer, VectorAssembler(inputCols=feats, outputCol="features"), forest, to_code]), train)
+    model = Pipeline(stages=[indexer, VectorAssembler(inputCols=feats, outputCol="features"), forest, to_code]).fit(train)
     scored = model.transform(test)
     return scored.select(
         "location_id",
@@ -155,23 +164,19 @@ def nowcast_rows(staged: DataFrame) -> DataFrame:
 
 
 def rain_nowcast(staged: DataFrame) -> DataFrame:
-    """Logistic model of rain in the next hour; held-out hours with their probability.
+    """Logistic model of rain in the next hour; the latest fifth of hours with their probability.
 
     Columns: location_id, date, rain_probability, rained_next_hour.
     """
-    rows = nowcast_rows(staged)
-    train, test = holdout(rows)
+    train, test = earlier_and_later(kept(nowcast_rows(staged), "nowcast-hours"))
     feats = ["rain_now", "precip_now", "humidity_now", "temperature_now", "rain_prev", "humidity_change", "wet_code"]
-    model = fit_on(
-        Pipeline(
-            stages=[
-                VectorAssembler(inputCols=feats, outputCol="raw_features"),
-                StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
-                LogisticRegression(labelCol="label", featuresCol="features", maxIter=25),
-            ]
-        ),
-        train,
-    )
+    model = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=feats, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
+            LogisticRegression(labelCol="label", featuresCol="features", maxIter=25),
+        ]
+    ).fit(train)
     return model.transform(test).select(
         "location_id",
         "date",

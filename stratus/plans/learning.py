@@ -10,15 +10,12 @@ from stratus.operators import learn
 from stratus.plans.common import staged_rows
 from stratus.sources import tables
 
-# Forecasts are evaluated from this day on; earlier days train the model.
-FORECAST_CUTOFF = date(2023, 1, 1)
-
 
 def _staged(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
     return staged_rows(spark, folder, fact=fact)
 
 
-def temperature_forecast(spark: SparkSession, folder: str, cutoff: date = FORECAST_CUTOFF, fact: str | None = None) -> DataFrame:
+def temperature_forecast(spark: SparkSession, folder: str, cutoff: date | None = None, fact: str | None = None) -> DataFrame:
     return learn.temperature_forecast(_staged(spark, folder, fact), cutoff)
 
 

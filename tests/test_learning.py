@@ -20,7 +20,8 @@ def test_forecast_beats_persistence(spark, sf001):
     joined = got.join(persistence, ["location_id", "day"])
     assert joined.count() == got.count() > 0
     assert joined.filter(F.col("yesterday").isNull()).count() == 0
-    assert got.filter(F.col("day") < F.lit(learning.FORECAST_CUTOFF)).count() == 0
+    first = got.agg(F.min("day")).first()[0]
+    assert 0.7 < daily.filter(F.col("day") < F.lit(first)).count() / daily.count() < 0.9
     errors = joined.agg(
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model"),
         F.avg(F.abs(F.col("yesterday") - F.col("actual"))).alias("persistence"),
@@ -52,6 +53,13 @@ def test_nowcast_beats_base_rate(spark, sf001):
     assert model < baseline
 
 
+def test_models_are_judged_on_later_hours_than_they_learn_from(spark):
+    hours = spark.range(100).select(F.timestamp_seconds(F.col("id") * 3600).alias("date"))
+    earlier, later = (part.agg(F.count("*"), F.min("date"), F.max("date")).first() for part in learn.earlier_and_later(hours))
+    assert (later[1] - earlier[2]).total_seconds() == 2 * 3600
+    assert earlier[0] + later[0] == 99 and 20 <= later[0] <= 21
+
+
 def test_clusters_cover_every_observed_location_and_are_stable(spark, sf001):
     first = {r.location_id: r.cluster for r in learning.location_climate_clusters(spark, sf001).collect()}
     again = {r.location_id: r.cluster for r in learning.location_climate_clusters(spark, sf001).collect()}
