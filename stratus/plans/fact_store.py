@@ -65,9 +65,8 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
 
     New rows carry higher load stamps than any row behind the fact, so a
     new valid row replaces the stored one for its hour.  Only the months that
-    new rows touch are read, rewritten (through a side folder, never over the
-    folder being read) and re-aggregated into the mart.  Merging the same
-    rows twice leaves both tables unchanged.
+    new rows touch are read, rewritten once and re-aggregated into the mart.
+    Merging the same rows twice leaves both tables unchanged.
     """
     new_fact = code_ops.fact_weather_data(staging.stg_weather_data(new_raw), codes).select(*FACT_COLUMNS, month_key())
     new_side = f"{work}/new-{uuid.uuid4().hex[:8]}"
@@ -76,14 +75,11 @@ def merge_into_fact(spark: SparkSession, fact_path: str, mart_path: str, new_raw
     touched = new_fact.select(FACT_PARTITION).distinct()
     stored = read_back(spark, fact_path, STORED_FACT).join(touched, FACT_PARTITION, "left_semi")
     kept = stored.join(new_fact.select("location_id", "date"), ["location_id", "date"], "left_anti")
-    merged = kept.unionByName(new_fact)
-    side = f"{work}/merge-{uuid.uuid4().hex[:8]}"
-    replace_table(merged, side)
-    merged_back = clustered(read_back(spark, side, STORED_FACT))
-    overwrite_partitions(merged_back, fact_path, [FACT_PARTITION])
-    overwrite_partitions(mart_of(merged_back), mart_path, [FACT_PARTITION])
+    # The months can be read while they are rewritten: new files replace them only after every task is done.
+    overwrite_partitions(clustered(kept.unionByName(new_fact)), fact_path, [FACT_PARTITION])
+    merged = read_back(spark, fact_path, STORED_FACT).join(touched, FACT_PARTITION, "left_semi")
+    overwrite_partitions(mart_of(merged), mart_path, [FACT_PARTITION])
     remove_own_folder(spark, new_side)
-    remove_own_folder(spark, side)
 
 
 def stored_fact(spark: SparkSession, path: str, first_month: str | None = None, last_month: str | None = None) -> DataFrame:
