@@ -11,7 +11,8 @@ from stratus.operators import analytics, decode
 from stratus.plans import loads, models, reports
 from stratus.schemas import RAW_SCHEMA
 from stratus.sources import csv_lines, tables
-from stratus.streaming.jobs import merge_latest_hours, read_live_mart
+from stratus.streaming.jobs import read_live_mart, run_monthly_mart_stream
+from stratus.streaming.sources import stream_files
 
 
 def utc(*parts):
@@ -78,10 +79,11 @@ def test_models_without_valid_rows(spark, sf0001, tmp_path):
     folder = write_tables(spark, f"{tmp_path}/in", raw(spark, (1, 1, utc(2024, 1, 5), 99.0)), sf0001)
     assert models.refresh_models(spark, folder, f"{tmp_path}/models").count() == 0
     assert loads.upsert_fact(spark, folder, warehouse=f"{tmp_path}/upsert").count() == 0
-    paths = [f"{tmp_path}/live/{p}" for p in ("latest_hours", "dm_monthly_weather", "work")]
-    merge_latest_hours(spark, tables.observations(spark, folder), *paths)
-    merge_latest_hours(spark, raw(spark, (1, 2, utc(2024, 1, 5), 4.0)), *paths)
-    assert [r.avg_temperature for r in read_live_mart(spark, f"{tmp_path}/live").collect()] == [4.0]
+    live = f"{tmp_path}/live"
+    for load, temperature in enumerate([99.0, 4.0], start=1):
+        raw(spark, (1, load, utc(2024, 1, 5), temperature)).write.parquet(f"{tmp_path}/landing/{load}")
+        run_monthly_mart_stream(spark, stream_files(spark, f"{tmp_path}/landing/*", "observations"), live, f"{live}/_checkpoint")
+    assert [r.avg_temperature for r in read_live_mart(spark, live).collect()] == [4.0]
 
 
 def test_resumed_backfill_takes_up_late_blocks(spark, odd, tmp_path):
