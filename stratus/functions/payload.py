@@ -56,10 +56,16 @@ def body_fields() -> list[Column]:
     return [F.expr("try_parse_json(_body_text)").alias("_body")]
 
 
+def broken_part() -> Column:
+    """Which part of a payload is no JSON, or null."""
+    body = F.when(F.expr("_body_text IS NOT NULL AND _body IS NULL"), F.lit("body"))
+    return F.when(~F.col("_readable"), F.lit("envelope")).otherwise(body).alias("broken")
+
+
 def hourly_fields(variables: str = "hourly") -> list[Column]:
     """The ``hourly`` object as a map, the time axis, and one VARIANT array per requested variable."""
     return [
-        F.expr("try_variant_get(_body, '$.hourly', 'map<string,variant>')").alias("_hourly"),
+        F.expr("try_variant_get(body, '$.hourly', 'map<string,variant>')").alias("_hourly"),
     ]
 
 
@@ -89,9 +95,9 @@ def reason() -> Column:
     return F.expr(
         f"""
         CASE
-          WHEN NOT _readable THEN '{INVALID_JSON}'
+          WHEN broken = 'envelope' THEN '{INVALID_JSON}'
           WHEN status IS NULL OR status <> 200 THEN '{HTTP_ERROR}'
-          WHEN _body_text IS NOT NULL AND _body IS NULL THEN '{INVALID_JSON}'
+          WHEN broken = 'body' THEN '{INVALID_JSON}'
           WHEN _hourly IS NULL THEN '{MISSING_HOURLY}'
           WHEN _times_v IS NULL OR _arrays IS NULL OR exists(_arrays, a -> a IS NULL) THEN '{MISSING_VARIABLE}'
           WHEN exists(_arrays, a -> size(a) <> size(_times_v)) THEN '{LENGTH_MISMATCH}'

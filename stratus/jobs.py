@@ -72,6 +72,7 @@ JOBS = {
     "rejects_summary": ingest.rejects_summary,
     "pending_requests": ingest.pending_requests,
     "load_reconciliation": landings.load_reconciliation,
+    "answer_variables": landings.answer_variables,
     # loads
     "load_all_variables": landings.load_all_variables,
     "single_city_setup": single_city.single_city_setup,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import payload as P
 from stratus.functions.columns import nan_to_null
+from stratus.operators.answers import PARSED_COLUMNS, parse_answers
 from stratus.schemas import MEASURES
 
 POSITIONAL_MEASURES = [*MEASURES, "sunshine_duration"]
@@ -34,19 +35,17 @@ def with_requests(landed: DataFrame, requests: DataFrame, columns: Sequence[str]
 def triage(responses: DataFrame) -> DataFrame:
     """Add ``status``, ``reason`` and ``entries`` plus the parsed hourly arrays.
 
-    ``responses`` must carry ``payload`` and the request's ``hourly`` list.
-    The parse happens in stacked projections so each level is parsed once.
+    ``responses`` must carry the request's ``hourly`` list, and either ``payload``
+    or what ``parse_answers`` makes of it, as stored answers do.
     """
-    keep = [c for c in responses.columns if c != "payload"]
-    step1 = responses.select(*keep, *P.parse_envelope())
-    step2 = step1.select(*keep, *P.envelope_fields())
-    step3 = step2.select(*keep, "_readable", "status", "_body_text", *P.body_fields())
-    step4 = step3.select(*keep, "_readable", "status", "_body_text", "_body", *P.hourly_fields())
-    step5 = step4.select(*keep, "_readable", "status", "_body_text", "_body", "_hourly", *P.array_fields())
+    parsed = parse_answers(responses)
+    keep = [c for c in parsed.columns if c not in PARSED_COLUMNS]
+    objects = parsed.select(*keep, "broken", "status", *P.hourly_fields())
+    arrays = objects.select(*keep, "broken", "status", "_hourly", *P.array_fields())
     # ``_task`` (spark_partition_id, non-deterministic) keeps filters on
     # ``reason`` above this projection: pushed below it they would be
     # rewritten onto the raw payload and re-parse the JSON once per reference.
-    judged = step5.select(*keep, "status", "_hourly", "_times_v", P.reason(), F.spark_partition_id().alias("_task"))
+    judged = arrays.select(*keep, "status", "_hourly", "_times_v", P.reason(), F.spark_partition_id().alias("_task"))
     return judged.withColumn("entries", F.when(F.col("reason").isNull(), F.size("_times_v")))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from datetime import date
 
 from stratus.functions.columns import as_date
+from stratus.operators import answers as answer_ops
 from stratus.operators import codes as code_ops
 from stratus.operators import staging
 from stratus.plans.fact_store import stored_fact
@@ -14,6 +15,11 @@ from stratus.schemas import FACT_COLUMNS, STAGING_COLUMNS
 from stratus.session import use_utc
 from stratus.sources import tables
 
+def landed_answers(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
+    """Landed responses as text, or already parsed from the store of answers at ``answers``."""
+    return answer_ops.read_answers(spark, answers) if answers else tables.api_responses(spark, folder)
+
+
 def _months(start: date | str | None, end: date | str | None) -> tuple[str | None, str | None]:
     fmt = "%Y-%m"
     return (as_date(start).strftime(fmt) if start else None, as_date(end).strftime(fmt) if end else None)

@@ -1,4 +1,7 @@
-"""Read-only jobs over landed responses: triage, decoding, metadata, monitoring, pending work."""
+"""Read-only jobs over landed responses: triage, decoding, metadata, monitoring, pending work.
+
+Given the path of stored ``answers``, jobs over JSON responses read these instead of parsing the text again.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import decode
+from stratus.plans.common import landed_answers
 from stratus.schemas import MEASURES
 from stratus.session import use_utc
 from stratus.sources import tables
@@ -60,17 +64,17 @@ FROM positional_blocks
 """
 
 
-def triage_responses(spark: SparkSession, folder: str) -> DataFrame:
+def triage_responses(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     """Every landed JSON response: status, first failing check (null when accepted), entries."""
-    responses = tables.api_responses(spark, folder)
+    responses = landed_answers(spark, folder, answers)
     requests = tables.fetch_requests(spark, folder)
     triaged = decode.triage(decode.with_requests(responses, requests, ["hourly"], "left"))
     return decode.triage_report(triaged)
 
 
-def decode_json_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def decode_json_hourly(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     use_utc(spark)
-    return decode.decode_json_hourly(tables.api_responses(spark, folder), tables.fetch_requests(spark, folder))
+    return decode.decode_json_hourly(landed_answers(spark, folder, answers), tables.fetch_requests(spark, folder))
 
 
 def decode_positional(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,10 +85,10 @@ def response_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return decode.response_metadata(tables.positional_blocks(spark, folder))
 
 
-def rejects_summary(spark: SparkSession, folder: str) -> DataFrame:
+def rejects_summary(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     """Landed daily responses per run date and outcome (``ok`` or the failing check)."""
     requests = tables.fetch_requests(spark, folder).filter(F.col("run_date").isNotNull())
-    triaged = decode.triage(decode.with_requests(tables.api_responses(spark, folder), requests, ["hourly", "run_date"]))
+    triaged = decode.triage(decode.with_requests(landed_answers(spark, folder, answers), requests, ["hourly", "run_date"]))
     return (
         decode.outcome_of(triaged)
         .groupBy("run_date", "outcome")
@@ -99,8 +103,8 @@ def answered_requests(responses: DataFrame, blocks: DataFrame, requests: DataFra
     return by_json.unionByName(by_block)
 
 
-def pending_requests(spark: SparkSession, folder: str) -> DataFrame:
+def pending_requests(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     """Planned requests still lacking a usable answer; failed landings do not count as answers."""
     requests = tables.fetch_requests(spark, folder)
-    done = answered_requests(tables.api_responses(spark, folder), tables.positional_blocks(spark, folder), requests)
+    done = answered_requests(landed_answers(spark, folder, answers), tables.positional_blocks(spark, folder), requests)
     return requests.join(done, "request_id", "left_anti").select("request_id", "location_id", "start_date", "end_date")

@@ -1,7 +1,8 @@
 """Jobs over landed JSON responses beyond the seven modelled measures.
 
 A load parses each payload once and writes each row once: rows and rejects go to two folders of
-one write, told apart by the partition column ``landed``.
+one write, told apart by the partition column ``landed``. Given the path of stored ``answers``, jobs read
+these and parse nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import analytics, decode, staging
+from stratus.operators.answers import store_answers
 from stratus.operators.stamps import load_stamps
+from stratus.plans.common import landed_answers
 from stratus.schemas import MEASURES
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import read_back, with_landing
@@ -32,20 +35,22 @@ def _land(rows: DataFrame, target: str, table: str) -> DataFrame:
     return read_back(rows.sparkSession, target, rows.schema).filter((F.col("landed") == table) & (F.col("load") == load))
 
 
-def _triaged(spark: SparkSession, folder: str, requests: DataFrame | None = None) -> DataFrame:
+def _triaged(spark: SparkSession, folder: str, answers: str | None, requests: DataFrame | None = None) -> DataFrame:
     requests = tables.fetch_requests(spark, folder) if requests is None else requests
     columns = ["hourly", "timezone", "location_id"]
-    return decode.triage(decode.with_requests(tables.api_responses(spark, folder), requests, columns))
+    return decode.triage(decode.with_requests(landed_answers(spark, folder, answers), requests, columns))
 
 
-def load_all_variables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def load_all_variables(
+    spark: SparkSession, folder: str, warehouse: str | None = None, answers: str | None = None
+) -> DataFrame:
     """Every requested variable of every accepted response in one long table.
 
     The table lies under ``landed=variables`` of the warehouse, rejected responses with their reason
     under ``landed=rejects``.
     """
     use_utc(spark)
-    rows = decode.variable_rows(_triaged(spark, folder), ["response_id", "request_id", "location_id"])
+    rows = decode.variable_rows(_triaged(spark, folder, answers), ["response_id", "request_id", "location_id"])
     stored = _land(rows, warehouse or new_run_dir(spark, "all_variables"), "variables")
     return stored.select("response_id", "hour_index", "variable", "location_id", "date", "value")
 
@@ -71,11 +76,11 @@ def load_saved_files(spark: SparkSession, files: str, requests: DataFrame, wareh
     return stored.select("response_id", "location_id", "hour_index", "date", *MEASURES)
 
 
-def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def load_reconciliation(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     """Per accepted response: hours fetched, and those that the raw table lacks."""
     use_utc(spark)
     instants = F.array_distinct(decode.utc_instants(F.col("timezone")))
-    fetched = decode.accepted(_triaged(spark, folder)).select("response_id", "location_id", instants.alias("_times"))
+    fetched = decode.accepted(_triaged(spark, folder, answers)).select("response_id", "location_id", instants.alias("_times"))
     fetched = fetched.select("response_id", "location_id", F.explode_outer("_times").alias("date"))
     present = tables.observations(spark, folder).select("location_id", "date").distinct().withColumn("_present", F.lit(True))
     missing = F.when(F.col("_present").isNull(), F.col("date"))
@@ -86,13 +91,38 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def wind_pressure_daily(spark: SparkSession, folder: str) -> DataFrame:
+def wind_pressure_daily(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
     """Daily wind, cloud and air pressure per location from responses that carry these variables."""
     use_utc(spark)
     requests = tables.fetch_requests(spark, folder)
     asked = requests.filter(F.size(F.array_intersect("hourly", F.array(*map(F.lit, WIND_VARIABLES)))) == len(WIND_VARIABLES))
     hours = decode.explode_accepted(
-        _triaged(spark, folder, asked), ["response_id", "location_id", "landed_at"], measures=WIND_VARIABLES
+        _triaged(spark, folder, answers, asked), ["response_id", "location_id", "landed_at"], measures=WIND_VARIABLES
     )
     hours = hours.withColumn("_version", F.struct("landed_at", "response_id", "hour_index"))
     return analytics.wind_pressure_daily(staging.dedup_latest(hours, order_col="_version"))
+
+
+def answer_variables(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
+    """What usable answers hold of each variable, by the unit they state: hours, values and extremes.
+
+    A variable with two units means that the service has changed one, or that requests differ. New
+    responses are first added to the store at ``answers``, from which the report reads.
+    """
+    use_utc(spark)
+    stored = store_answers(spark, tables.api_responses(spark, folder), answers or new_run_dir(spark, "answers"))
+    units = F.expr("try_variant_get(body, '$.hourly_units', 'map<string,string>')").alias("_units")
+    asked = decode.with_requests(stored.select("*", units), tables.fetch_requests(spark, folder), ["hourly"])
+    usable = decode.accepted(decode.triage(asked))
+    named = usable.select("landed_at", "_units", "_hourly", F.explode(F.array_distinct("hourly")).alias("variable"))
+    values = F.expr("try_variant_get(try_element_at(_hourly, variable), '$', 'array<double>')").alias("_values")
+    held = named.select("variable", F.try_element_at("_units", "variable").alias("unit"), "landed_at", values)
+    return held.groupBy("variable", "unit").agg(
+        F.count("*").alias("answers"),
+        F.sum(F.size("_values")).cast("long").alias("hours"),
+        F.sum(F.size(F.array_compact("_values"))).cast("long").alias("filled_hours"),
+        F.min(F.array_min("_values")).alias("smallest"),
+        F.max(F.array_max("_values")).alias("largest"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )

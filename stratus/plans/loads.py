@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from stratus.operators import codes as code_ops
 from stratus.operators import decode, staging
 from stratus.operators.stamps import LEAST_STAMP, load_stamps
+from stratus.plans.common import landed_answers
 from stratus.plans.fact_store import merge_into_fact, stored_fact, stored_mart, write_fact, write_mart
 from stratus.plans.models import build_models
 from stratus.schemas import MEASURES, RAW_COLUMNS, RAW_SCHEMA
@@ -201,14 +202,17 @@ def json_backfill_rows(responses: DataFrame, requests: DataFrame) -> DataFrame:
     return decode.entries_or_reason(decode.latest_or_rejected(arrays, "reason", ["landed_at", "response_id"]), ids)
 
 
-def backfill_json(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+def backfill_json(
+    spark: SparkSession, folder: str, warehouse: str | None = None, answers: str | None = None
+) -> DataFrame:
     """Decode JSON responses of backfill requests and replace the raw table with their rows.
 
-    The warehouse is laid out as for ``backfill_positional``.
+    The warehouse is laid out as for ``backfill_positional``. Given the path of stored ``answers``,
+    these are read instead of the text.
     """
     use_utc(spark)
     wh = _warehouse(spark, "backfill_json", warehouse)
-    responses, requests = tables.api_responses(spark, folder), tables.fetch_requests(spark, folder)
+    responses, requests = landed_answers(spark, folder, answers), tables.fetch_requests(spark, folder)
     loaded = replace_loads(json_backfill_rows(responses, requests), f"{wh}/loads")
     return loaded.select("request_id", "location_id", *DECODED_COLUMNS)
 
@@ -258,13 +262,18 @@ def loaded_rows(spark: SparkSession, target: str) -> DataFrame:
     return read_back(spark, target, DAILY_LOADS).filter(F.col("landed") == "observations")
 
 
-def daily_ingest(spark: SparkSession, folder: str, run_date: date | str | None = None, warehouse: str | None = None) -> DataFrame:
-    """Decode one run date's responses (default: the latest run date) and append them to raw."""
+def daily_ingest(
+    spark: SparkSession, folder: str, run_date: date | str | None = None, warehouse: str | None = None, answers: str | None = None
+) -> DataFrame:
+    """Decode one run date's responses (default: the latest run date) and append them to raw.
+
+    Given the path of stored ``answers``, these are read instead of the text.
+    """
     use_utc(spark)
     wh = _warehouse(spark, "daily_ingest", warehouse)
     requests = tables.fetch_requests(spark, folder)
     run_date = run_date or latest_run_date(requests)
-    landed = ingest_day(spark, tables.api_responses(spark, folder), requests, run_date, f"{wh}/loads")
+    landed = ingest_day(spark, landed_answers(spark, folder, answers), requests, run_date, f"{wh}/loads")
     return landed.select("response_id", "location_id", *DECODED_COLUMNS)
 
 

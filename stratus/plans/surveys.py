@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.columns import nan_to_null
 from stratus.operators import breaks, decode, neighbours, staging
+from stratus.plans.common import landed_answers
 from stratus.schemas import RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
 from stratus.sinks.tables import VersionedTable
@@ -69,19 +70,22 @@ def compact_raw_table(spark: SparkSession, folder: str, warehouse: str | None =
     return table.read(RAW_SCHEMA)
 
 
-def answer_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours and temperatures of requests answered both as JSON and as a positional block."""
+def answer_agreement(spark: SparkSession, folder: str, answers: str | None = None) -> DataFrame:
+    """Hours and temperatures of requests answered both as JSON and as a positional block.
+
+    Given the path of stored ``answers``, these are read instead of the text.
+    """
     use_utc(spark)
     requests = tables.fetch_requests(spark, folder)
     blocks = decode.check_blocks(tables.positional_blocks(spark, folder), requests)
     blocks = decode.latest_valid_block(blocks)
     both = blocks.select("request_id").distinct()
-    landed = tables.api_responses(spark, folder).join(both, "request_id", "left_semi")
+    landed = landed_answers(spark, folder, answers).join(both, "request_id", "left_semi")
     triaged = decode.triage(decode.with_requests(landed, requests, ["hourly", "timezone"]))
-    answers = decode.accepted_arrays(triaged, ["request_id", "response_id", "landed_at"], measures=["temperature_2m"])
+    usable = decode.accepted_arrays(triaged, ["request_id", "response_id", "landed_at"], measures=["temperature_2m"])
     newest = Window.partitionBy("request_id").orderBy(F.desc("landed_at"), F.desc("response_id"))
-    answers = answers.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1")
-    json = decode.explode_arrays(answers, ["request_id"], ["temperature_2m"]).groupBy("request_id", "date")
+    usable = usable.withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1")
+    json = decode.explode_arrays(usable, ["request_id"], ["temperature_2m"]).groupBy("request_id", "date")
     json = json.agg(F.max_by(F.struct("temperature_2m"), "hour_index").alias("json"))
     block = decode.explode_blocks(blocks, ["request_id"], ["temperature_2m"])
     block = block.select("request_id", "date", F.struct(nan_to_null("temperature_2m").alias("temperature_2m")).alias("block"))
@@ -91,4 +95,4 @@ def answer_agreement(spark: SparkSession, folder: str) -> DataFrame:
     counts = json.join(block, ["request_id", "date"], "full").groupBy("request_id").agg(
         F.count("json").alias("json_hours"), F.count("block").alias("block_hours"), F.count_if(shared).alias("shared_hours"), F.count_if(differ).alias("differing_hours")
     )
-    return answers.select("request_id").join(counts, "request_id", "left").na.fill(0)
+    return usable.select("request_id").join(counts, "request_id", "left").na.fill(0)
