@@ -34,6 +34,7 @@ JOBS = {
     "temperature_extremes": reports.temperature_extremes,
     "humidity_scorecard": reports.humidity_scorecard,
     "daily_summary": reports.daily_summary,
+    "date_range_summary": reports.date_range_summary,
     "seasonal_summary": reports.seasonal_summary,
     "hourly_climatology": reports.hourly_climatology,
     "temperature_anomalies": reports.temperature_anomalies,

@@ -1,4 +1,7 @@
-"""Dashboard and climate-analytics jobs over the staged series."""
+"""Dashboard and climate-analytics jobs over the staged series.
+
+Trends, extremes and humidity can also be read from stored ``summaries`` by day, month and year.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratus.operators import analytics, marts, staging
+from stratus.operators import analytics, marts, periods, staging
 from stratus.plans.sqltext import FACT_SQL, STAGING_SQL, VALID_RAW_SQL, no_nan, utc_day, utc_trunc
 from stratus.plans.common import fact_rows, staged_rows
-from stratus.session import use_utc
+from stratus.session import new_run_dir, use_utc
 from stratus.sources import tables
 
 # Default dashboard window: calendar year 2020, both end days whole.
@@ -39,6 +42,12 @@ SELECT location_id, max(temperature) AS max_temperature, min(temperature) AS min
 FROM ({STAGING_SQL}) WHERE {_RANGE} GROUP BY 1
 """
 
+RANGE_SUMMARY_SQL = f"""
+SELECT location_id, count(*) AS hours, min(temperature) AS min_temperature, max(temperature) AS max_temperature,
+       avg(temperature) AS avg_temperature, avg(humidity) AS avg_humidity,
+       sum(rain) AS total_rain, sum(snowfall) AS total_snowfall, sum(precipitation) AS total_precipitation
+FROM ({STAGING_SQL}) WHERE {_RANGE} GROUP BY 1
+"""
 HUMIDITY_IN_RANGE_SQL = f"""
 SELECT location_id, avg(humidity) AS avg_humidity FROM ({STAGING_SQL}) WHERE {_RANGE} GROUP BY 1
 """
@@ -172,11 +181,17 @@ def _staged(spark: SparkSession, folder: str, fact: str | None = None) -> DataFr
     return staged_rows(spark, folder, fact=fact)
 
 
-def trend_monthly(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+def trend_monthly(spark: SparkSession, folder: str, fact: str | None = None, summaries: str | None = None) -> DataFrame:
+    if summaries:
+        use_utc(spark)
+        return periods.trend_of_level(periods.read_summaries(spark, summaries), "month")
     return marts.trend(_staged(spark, folder, fact), "month")
 
 
-def trend_yearly(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
+def trend_yearly(spark: SparkSession, folder: str, fact: str | None = None, summaries: str | None = None) -> DataFrame:
+    if summaries:
+        use_utc(spark)
+        return periods.trend_of_level(periods.read_summaries(spark, summaries), "year")
     return marts.trend(_staged(spark, folder, fact), "year")
 
 
@@ -193,17 +208,45 @@ def filter_date_range(
 
 
 def temperature_extremes(
-    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, fact: str | None = None
+    spark: SparkSession,
+    folder: str,
+    start: date = DASHBOARD_START,
+    end: date = DASHBOARD_END,
+    fact: str | None = None,
+    summaries: str | None = None,
 ) -> DataFrame:
+    if summaries:
+        return date_range_summary(spark, folder, start, end, summaries).select("location_id", "max_temperature", "min_temperature")
     return marts.temperature_extremes(staged_rows(spark, folder, start, end, fact), start, end)
 
 
 def humidity_scorecard(
-    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, fact: str | None = None
+    spark: SparkSession,
+    folder: str,
+    start: date = DASHBOARD_START,
+    end: date = DASHBOARD_END,
+    fact: str | None = None,
+    summaries: str | None = None,
 ) -> DataFrame:
+    if summaries:
+        return date_range_summary(spark, folder, start, end, summaries).select("location_id", "avg_humidity")
     return marts.humidity_scorecard(staged_rows(spark, folder, start, end, fact), start, end)
 
 
+def date_range_summary(
+    spark: SparkSession, folder: str, start: date = DASHBOARD_START, end: date = DASHBOARD_END, summaries: str | None = None
+) -> DataFrame:
+    """Hours, extremes, means and totals per location over any range of days, from stored summaries.
+
+    Without the path of stored ``summaries`` they are first made from the whole raw table.
+    """
+    use_utc(spark)
+    if summaries is None:
+        summaries = new_run_dir(spark, "period-summaries")
+        periods.write_summaries(_staged(spark, folder), summaries)
+    return periods.summarize_range(periods.read_summaries(spark, summaries), start, end)
+
+
 def daily_summary(spark: SparkSession, folder: str, fact: str | None = None) -> DataFrame:
     return marts.daily_summary(_staged(spark, folder, fact))
 
