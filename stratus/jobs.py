@@ -14,6 +14,7 @@ JOBS = {
     "fact_weather_data": models.fact_weather_data,
     "dm_monthly_weather": models.dm_monthly_weather,
     "refresh_models": models.refresh_models,
+    "bucketed_staging": models.bucketed_staging,
     # data quality
     "missing_data_check": quality.missing_data_check,
     "min_max_profile": quality.min_max_profile,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from stratus.plans.sqltext import (
 )
 from stratus.schemas import CODE_SCHEMA, MART_COLUMNS
 from stratus.session import new_run_dir, use_utc
+from stratus.sinks.buckets import append_bucketed
 from stratus.sinks.tables import read_back, replace_table
 from stratus.sources import tables
 
@@ -45,6 +47,21 @@ def dedup_observations(spark: SparkSession, folder: str) -> DataFrame:
     return staging.dedup_observations(tables.observations(spark, folder))
 
 
+def bucketed_staging(spark: SparkSession, folder: str, table: str | None = None, buckets: int | None = None) -> DataFrame:
+    """Staging model over a raw table kept in buckets by location and hour, so that it needs no shuffle.
+
+    The raw rows are first stored as the catalog table ``table`` unless it exists; later loads are added
+    with ``append_bucketed``. By default there are as many buckets as shuffle partitions.
+    """
+    use_utc(spark)
+    table = table or f"observations_{uuid.uuid4().hex[:12]}"
+    if not spark.catalog.tableExists(table):
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        path = f"{new_run_dir(spark, 'buckets')}/observations"
+        append_bucketed(tables.observations(spark, folder), table, path, ["location_id", "date"], buckets)
+    return staging.project_staging(staging.dedup_observations(spark.table(table)), keep_nan=True)
+
+
 def fact_weather_data(spark: SparkSession, folder: str) -> DataFrame:
     """Fact model: staging plus condition descriptions; refuses a lookup with repeated codes."""
     use_utc(spark)
