@@ -5,8 +5,10 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from stratus.plans import landings, single_city
+from stratus.operators import staging
+from stratus.plans import landings, loads, single_city
 from stratus.plans.ingest import POSITIONAL_BACKFILL_SQL
 from stratus.sources import tables
 from tests.brute import load, local_to_utc, triage_one
@@ -138,3 +140,13 @@ SELECT request_id, block_id FROM positional_blocks JOIN fetch_requests USING (re
 WHERE len(variables) = len(hourly) AND coalesce(list_bool_and(list_transform(variables, lambda a:
   len(a) = greatest(0, ceil((time_end - time_start) / interval_seconds)))), true)
 """
+
+
+def test_first_city_equals_decoded_one(spark, sf001, odd):
+    for folder in (sf001, odd):
+        blocks, requests = tables.positional_blocks(spark, folder), tables.fetch_requests(spark, folder)
+        rows = staging.filter_valid(loads.positional_backfill_rows(blocks, requests))
+        cities = sorted(r[0] for r in rows.select("location_id").distinct().collect())
+        for skipped in range(len(cities) + 1):
+            rest = requests.filter(~F.col("location_id").isin(cities[:skipped]))
+            assert single_city.first_city(blocks, rest) == (cities[skipped] if skipped < len(cities) else None)
