@@ -53,10 +53,12 @@ def store_answers(spark: SparkSession, responses: DataFrame, path: str) -> DataF
     if path_exists(spark, path):
         known = read_answers(spark, path).select("response_id")
         missing = responses.select("response_id", "landed_at").join(known, "response_id", "left_anti")
-        span = missing.agg(F.count("*").alias("n"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last")).first()
+        landed = F.unix_micros("landed_at")
+        span = missing.agg(F.count("*").alias("n"), F.min(landed).alias("first"), F.max(landed).alias("last")).first()
         if not span["n"]:
             return read_answers(spark, path)
-        in_span = F.col("landed_at").between(F.lit(span["first"]), F.lit(span["last"]))
+        first, last = (F.timestamp_micros(F.lit(span[c]).cast("long")) for c in ("first", "last"))
+        in_span = F.col("landed_at").between(first, last) | F.col("landed_at").isNull()
         responses = responses.filter(in_span).join(known, "response_id", "left_anti")
     append_rows(parse_answers(responses), ANSWERS_SCHEMA, path)
     return read_answers(spark, path)

@@ -66,6 +66,9 @@ def test_store_takes_up_what_is_missing(spark, odd, tmp_path):
         stored = store_answers(spark, responses, path)
         assert sorted(r[0] for r in stored.select("response_id").collect()) == ids
     same_rows(ingest.triage_responses(spark, odd, path), ingest.triage_responses(spark, odd))
+    undated = responses.limit(1).withColumns({"response_id": F.lit(-1).cast("long"), "landed_at": F.lit(None).cast("timestamp")})
+    for _ in range(2):
+        assert store_answers(spark, undated, path).count() == len(ids) + 1
 
 
 def test_variables_and_units(spark, sf001, odd):
