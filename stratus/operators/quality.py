@@ -90,32 +90,25 @@ def duplicate_report(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     """Location-hours held by two or more raw rows, and whether those rows disagree.
 
     Two rows disagree when some measure differs, with null equal to null and
-    NaN equal to NaN.  Per measure that is: smallest and largest value differ
-    (Spark orders NaN above every number and treats NaN = NaN), or the group
-    mixes null and non-null values.
+    NaN equal to NaN.  Rows are told apart by a 64-bit hash of their measures
+    and of which of them are null, so one number stands for all of them.
 
     Copies are first collapsed per (location, hour, load) with map-side
     partial aggregation, so even a group of copies holding a large share of
     all rows leaves each task as one row; the per-hour aggregate then runs on
     those few rows.
     """
-    per_load_aggs = [F.count(F.lit(1)).alias("_copies")]
-    for m in measures:
-        per_load_aggs += [F.min(m).alias(f"_min_{m}"), F.max(m).alias(f"_max_{m}"), F.count(m).alias(f"_n_{m}")]
-    per_load = raw.groupBy("location_id", "date", "ingest_seq").agg(*per_load_aggs)
-    aggs = [F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("loads")]
-    for m in measures:
-        aggs += [F.min(f"_min_{m}").alias(f"_min_{m}"), F.max(f"_max_{m}").alias(f"_max_{m}"), F.sum(f"_n_{m}").alias(f"_n_{m}")]
-    grouped = per_load.groupBy("location_id", "date").agg(*aggs).filter(F.col("copies") >= 2)
-    differs = [
-        (~F.col(f"_min_{m}").eqNullSafe(F.col(f"_max_{m}")))
-        | ((F.col(f"_n_{m}") > 0) & (F.col(f"_n_{m}") < F.col("copies")))
-        for m in measures
-    ]
-    conflicting = differs[0]
-    for d in differs[1:]:
-        conflicting = conflicting | d
-    return grouped.select("location_id", "date", "copies", "loads", conflicting.alias("conflicting"))
+    nulls = F.array(*(F.isnull(m) for m in measures))
+    hashed = raw.select("location_id", "date", "ingest_seq", F.xxhash64(nulls, *measures).alias("_hash"))
+    per_load = hashed.groupBy("location_id", "date", "ingest_seq").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("_hash").alias("_low"), F.max("_hash").alias("_high")
+    )
+    grouped = per_load.groupBy("location_id", "date").agg(
+        F.sum("_copies").alias("copies"),
+        F.count(F.lit(1)).alias("loads"),
+        (F.min("_low") != F.max("_high")).alias("conflicting"),
+    )
+    return grouped.filter(F.col("copies") >= 2)
 
 
 def hours_per_day(raw: DataFrame) -> DataFrame:
