@@ -20,7 +20,7 @@ from stratus.operators import codes as code_ops
 from stratus.operators import decode, staging
 from stratus.operators.stamps import LEAST_STAMP, load_stamps
 from stratus.plans.common import landed_answers
-from stratus.plans.fact_store import merge_into_fact, stored_fact, stored_mart, write_fact, write_mart
+from stratus.plans.fact_store import by_hour, merge_into_fact, stored_fact, stored_mart, write_fact, write_mart
 from stratus.plans.models import build_models
 from stratus.schemas import MEASURES, RAW_COLUMNS, RAW_SCHEMA
 from stratus.session import new_run_dir, use_utc
@@ -364,7 +364,8 @@ def upsert_fact(spark: SparkSession, folder: str, watermark: int | None = None,
         watermark = raw.agg(F.percentile_approx("ingest_seq", 0.8, 10_000)).first()[0]
     fact_path, mart_path = f"{wh}/fact_weather_data.parquet", f"{wh}/dm_monthly_weather.parquet"
     old = raw.filter(F.col("ingest_seq") <= watermark)
-    write_fact(code_ops.fact_weather_data(staging.stg_weather_data(old), codes), fact_path)
+    staged = staging.stg_weather_data(by_hour(staging.filter_valid(old)))
+    write_fact(code_ops.fact_weather_data(staged, codes), fact_path, dealt=True)
     write_mart(spark, stored_fact(spark, fact_path), mart_path)
     newer = raw.filter(F.col("ingest_seq") > watermark)
     merge_into_fact(spark, fact_path, mart_path, newer, codes, f"{wh}/work")

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.operators import quality
+from stratus.operators import quality, staging
+from stratus.plans.fact_store import by_hour
 from stratus.schemas import MEASURES, RAW_SCHEMA
 
 
@@ -24,3 +25,9 @@ def test_duplicate_report_ships_one_number_for_all_measures(spark):
         report = quality.duplicate_report(raw_rows(spark, rows))
         assert report.first().conflicting is conflicting
     assert report._jdf.queryExecution().optimizedPlan().toString().count("min(") == 2
+
+
+def test_rows_dealt_out_by_hour_are_staged_without_another_shuffle(spark):
+    staged = staging.stg_weather_data(by_hour(raw_rows(spark, [(1, 2.0, 0.0), (2, 3.0, 0.0)])))
+    assert staged.first().temperature == 3.0
+    assert staged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
