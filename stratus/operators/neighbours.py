@@ -66,7 +66,7 @@ def middle(values: str) -> Column:
     return (at((n - 1) / 2) + at(n / 2)) / 2
 
 
-def neighbour_outliers(hours: DataFrame, places: DataFrame, limit: float = 15.0, least_neighbours: int = 3) -> DataFrame:
+def neighbour_outliers(hours: DataFrame, places: DataFrame, limit: float = 15.0, least_neighbours: int = 3, count: int = 5) -> DataFrame:
     """Hours whose temperature departs from that of the places around by more than ``limit`` degrees.
 
     ``hours`` has one row per ``location_id`` and ``date``. A place is held against the median of its
@@ -77,12 +77,22 @@ def neighbour_outliers(hours: DataFrame, places: DataFrame, limit: float = 15.0,
     path = new_run_dir(spark, "hourly-temperatures")
     replace_table(hours.select("location_id", "date", "temperature_2m"), path)
     hours = read_back(spark, path, "location_id long, date timestamp, temperature_2m double")
-    nearest = nearest_places(places.join(hours.select("location_id").distinct(), "location_id", "left_semi"))
-    around = hours.withColumnRenamed("location_id", "neighbour_id").join(nearest.drop("km"), "neighbour_id")
-    around = around.groupBy("location_id", "date").agg(F.sort_array(F.collect_list("temperature_2m")).alias("around"))
-    around = around.filter(F.size("around") >= least_neighbours).select("location_id", "date", middle("around").alias("neighbour_median"))
+    nearest = nearest_places(places.join(hours.select("location_id").distinct(), "location_id", "left_semi"), count)
+    order = Window.partitionBy("location_id").orderBy("km", "neighbour_id")
+    seen = nearest.select("location_id", "neighbour_id", F.row_number().over(order).alias("rank"))
+    own = nearest.select("location_id", F.col("location_id").alias("neighbour_id"), F.lit(0).alias("rank")).distinct()
+    path = new_run_dir(spark, "seen-places")
+    replace_table(seen.unionByName(own), path)
+    seen = read_back(spark, path, "location_id long, neighbour_id long, rank int")
+    # All places of an hour lie together before each is handed to those around, so no copy is shuffled.
+    around = hours.withColumnRenamed("location_id", "neighbour_id").repartition("date").join(seen, "neighbour_id")
+    ranked = [F.max(F.when(F.col("rank") == k, F.col("temperature_2m"))).alias(f"_{k}") for k in range(count + 1)]
+    around = around.groupBy("location_id", "date").agg(*ranked).filter("_0 is not null")
+    values = F.sort_array(F.array_compact(F.array(*(f"_{k}" for k in range(1, count + 1)))))
+    around = around.select("location_id", "date", F.col("_0").alias("temperature_2m"), values.alias("around"))
+    around = around.filter(F.size("around") >= least_neighbours).withColumn("neighbour_median", middle("around")).drop("around")
     path = new_run_dir(spark, "compared-hours")
-    replace_table(hours.join(around, ["location_id", "date"]), path)
+    replace_table(around, path)
     compared = read_back(spark, path, "location_id long, date timestamp, temperature_2m double, neighbour_median double")
     difference = F.col("temperature_2m") - F.col("neighbour_median")
     usual = compared.groupBy("location_id").agg(F.median(difference).alias("usual"))

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.operators import quality, staging
+from stratus.operators import neighbours, quality, staging
 from stratus.plans.fact_store import by_hour
 from stratus.schemas import MEASURES, RAW_SCHEMA
 
@@ -31,3 +31,13 @@ def test_rows_dealt_out_by_hour_are_staged_without_another_shuffle(spark):
     staged = staging.stg_weather_data(by_hour(raw_rows(spark, [(1, 2.0, 0.0), (2, 3.0, 0.0)])))
     assert staged.first().temperature == 3.0
     assert staged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange ") == 1
+
+
+def test_neighbours_counted_may_be_fewer(spark):
+    # Made-up places in a row; the last one is hot for one hour, and only its nearest place is asked.
+    places = spark.createDataFrame([(1, 50.0, 0.1), (2, 50.0, 0.2), (3, 50.0, 0.4)], "location_id long, latitude double, longitude double")
+    hours = [(i, h, 40.0 if (i, h) == (3, 5) else 10.0) for i in range(1, 4) for h in range(9)]
+    hours = spark.createDataFrame(hours, "location_id long, h int, temperature_2m double")
+    hours = hours.select("location_id", F.timestamp_seconds(F.col("h") * 3600).alias("date"), "temperature_2m")
+    found = neighbours.neighbour_outliers(hours, places, least_neighbours=1, count=1).collect()
+    assert [(r.location_id, r.neighbour_median, r.departure) for r in found] == [(3, 10.0, 30.0)]
