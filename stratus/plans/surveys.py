@@ -64,7 +64,9 @@ def compact_raw_table(spark: SparkSession, folder: str, warehouse: str | None =
     """
     # Ranges of place and hour also keep copies together, so one shuffle does for both.
     near = tables.observations(spark, folder).repartitionByRange("location_id", "date")
-    tidy = near.dropDuplicates(["location_id", "date", "ingest_seq"]).sortWithinPartitions("location_id", "date", "ingest_seq")
+    # The sort that lays the rows down also brings copies together, so no table of all keys is held.
+    copies = Window.partitionBy("location_id", "date", "ingest_seq").orderBy("ingest_seq")
+    tidy = near.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").sortWithinPartitions("location_id", "date", "ingest_seq")
     table = VersionedTable(spark, f"{warehouse or new_run_dir(spark, 'compact')}/observations")
     table.write(tidy.select(*RAW_COLUMNS))
     return table.read(RAW_SCHEMA)
