@@ -1,6 +1,7 @@
 """Loads and reports over landed responses, against plain-Python decoding."""
 
 import json
+import re
 from collections import defaultdict
 
 import duckdb
@@ -150,3 +151,23 @@ def test_first_city_equals_decoded_one(spark, sf001, odd):
         for skipped in range(len(cities) + 1):
             rest = requests.filter(~F.col("location_id").isin(cities[:skipped]))
             assert single_city.first_city(blocks, rest) == (cities[skipped] if skipped < len(cities) else None)
+
+
+def test_reconciliation_looks_hours_up_by_day(spark, tmp_path):
+    # A made-up answer whose last two times lie half an hour apart; the raw table holds one of them, twice.
+    times = ["2024-05-01T10:00", "2024-05-01T11:00", "2024-05-01T11:30"]
+    payload = json.dumps({"status": 200, "body": json.dumps({"hourly": {"time": times, "rain": [0.0, 0.1, 0.2]}})})
+    made = {
+        "fetch_requests": ([(1, 7, ["rain"], "UTC")], "request_id long, location_id long, hourly array<string>, timezone string"),
+        "api_responses": ([(5, 1, payload)], "response_id long, request_id long, payload string"),
+        "observations": ([(7, times[2]), (7, times[2]), (8, times[0])], "location_id long, date string"),
+    }
+    for name, (rows, schema) in made.items():
+        table = spark.createDataFrame(rows, schema)
+        if name == "observations":
+            table = table.withColumn("date", F.col("date").cast("timestamp"))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = landings.load_reconciliation(spark, str(tmp_path))
+    assert [(r.response_id, r.hours, r.missing_hours, str(r.first_missing)) for r in found.collect()] == [(5, 3, 2, "2024-05-01 10:00:00")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "bit_or(" in plan and not re.search(r"Aggregate \[location_id#\d+L, date#", plan)
