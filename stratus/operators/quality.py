@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.columns import nan_to_null
+from stratus.functions.columns import hour_bit, nan_to_null
 from stratus.operators import staging
 from stratus.schemas import MEASURES
 
@@ -112,11 +112,14 @@ def duplicate_report(raw: DataFrame, measures: Sequence[str] = MEASURES) -> Data
 
 
 def hours_per_day(raw: DataFrame) -> DataFrame:
-    """Distinct UTC hours per location and UTC day (repeats count once)."""
-    return (
-        raw.select("location_id", F.date_trunc("hour", "date").alias("hour"))
-        .groupBy("location_id", F.to_date("hour").alias("day"))
-        .agg(F.countDistinct("hour").cast("int").alias("hours_present"))
+    """Distinct UTC hours per location and UTC day (repeats count once).
+
+    The hours of a day are the bits of one number, so a task holds one entry for each day it meets
+    and not one for each hour.
+    """
+    hours = F.bit_count(F.bit_or(hour_bit("date")))
+    return raw.groupBy("location_id", F.to_date("date").alias("day")).agg(
+        F.coalesce(hours, F.lit(0)).alias("hours_present")
     )
 
 

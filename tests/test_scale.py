@@ -27,6 +27,15 @@ def test_duplicate_report_ships_one_number_for_all_measures(spark):
     assert report._jdf.queryExecution().optimizedPlan().toString().count("min(") == 2
 
 
+def test_hours_of_a_day_are_counted_in_one_entry(spark):
+    rows = raw_rows(spark, [(1, 2.0, 0.0), (2, 3.0, 0.0)])
+    later = rows.withColumn("date", F.col("date") + F.expr("INTERVAL 90 MINUTES"))
+    days = quality.hours_per_day(rows.union(later))
+    assert [r.hours_present for r in days.collect()] == [2]
+    # One aggregate before the shuffle and one after it, both by day.
+    assert days._jdf.queryExecution().sparkPlan().toString().count("HashAggregate(") == 2
+
+
 def test_rows_dealt_out_by_hour_are_staged_without_another_shuffle(spark):
     staged = staging.stg_weather_data(by_hour(raw_rows(spark, [(1, 2.0, 0.0), (2, 3.0, 0.0)])))
     assert staged.first().temperature == 3.0
