@@ -25,6 +25,9 @@ from stratus.functions.columns import as_date
 from stratus.session import new_run_dir, shared_dir
 from stratus.sinks.tables import read_back, replace_table
 
+#: Rows in a file of a kept table.
+FILE_ROWS = 250_000
+
 
 def daily_means(staged: DataFrame) -> DataFrame:
     return staged.groupBy("location_id", F.to_date("date").alias("day")).agg(F.avg("temperature").alias("actual"))
@@ -94,9 +97,13 @@ def code_training_rows(staged: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def kept(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows that several passes need to the shared folder and read them back."""
+    """Write rows that several passes need to the shared folder and read them back.
+
+    Files are small by rows too: a model caches what a task scans at full width, however well it
+    compresses on disk, and a task scans a few files at most.
+    """
     path = new_run_dir(rows.sparkSession, name)
-    replace_table(rows, path)
+    replace_table(rows, path, max_records_per_file=FILE_ROWS)
     return read_back(rows.sparkSession, path, rows.schema)
 
 

@@ -60,6 +60,13 @@ def test_models_are_judged_on_later_hours_than_they_learn_from(spark):
     assert earlier[0] + later[0] == 99 and 20 <= later[0] <= 21
 
 
+def test_kept_rows_are_dealt_out_by_number_however_small_they_are_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(learn, "FILE_ROWS", 100, raising=False)
+    rows = learn.kept(spark.range(1600, numPartitions=1).select(F.lit(0.0).alias("x")), "same-values")
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 1600 and max(tasks) <= 400
+
+
 def test_clusters_cover_every_observed_location_and_are_stable(spark, sf001):
     first = {r.location_id: r.cluster for r in learning.location_climate_clusters(spark, sf001).collect()}
     again = {r.location_id: r.cluster for r in learning.location_climate_clusters(spark, sf001).collect()}
